@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -28,6 +29,14 @@ def _normalize(df: pd.DataFrame, cols, keys) -> pd.DataFrame:
     return out
 
 
+def _text(v):
+    if v is None or (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v)):
+        return None
+    if isinstance(v, (datetime.date, pd.Timestamp, np.datetime64)):
+        return pd.Timestamp(v).isoformat()
+    return str(v)
+
+
 def assert_same(spark_df, expected: pd.DataFrame, keys=None, rtol=1e-9, atol=1e-9):
     got = spark_df.toPandas()
     cols = list(got.columns)
@@ -42,9 +51,7 @@ def assert_same(spark_df, expected: pd.DataFrame, keys=None, rtol=1e-9, atol=1e-
             ok = np.isclose(gv, ev, rtol=rtol, atol=atol, equal_nan=True)
             assert ok.all(), f"column {c}: {int((~ok).sum())} mismatches, e.g. {gv[~ok][:5]} vs {ev[~ok][:5]}"
         else:
-            gl = [None if pd.isna(v) else v for v in gc.tolist()]
-            el = [None if pd.isna(v) else v for v in ec.tolist()]
-            gl = [str(v) if v is not None else None for v in gl]
-            el = [str(v) if v is not None else None for v in el]
+            gl = [_text(v) for v in gc.tolist()]
+            el = [_text(v) for v in ec.tolist()]
             bad = [(a, b) for a, b in zip(gl, el) if a != b]
             assert not bad, f"column {c}: {len(bad)} mismatches, e.g. {bad[:5]}"
