@@ -52,6 +52,11 @@ class TableStore:
          .partitionBy(*by).parquet(self.path(name)))
         return self.read(name)
 
+    def replace_partitioned(self, df: DataFrame, name: str, by: list[str]) -> DataFrame:
+        """Replace table ``name`` as a whole, laid out in folders by ``by``."""
+        df.write.mode("overwrite").partitionBy(*by).parquet(self.path(name))
+        return self.read(name)
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
