@@ -43,7 +43,7 @@ def parse_date(col, formats=("yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd")) -> Column:
     out = None
     for fmt in formats:
         guard = c.rlike(strict[fmt]) if fmt in strict else F.lit(True)
-        parsed = F.when(guard, F.try_to_date(c, F.lit(fmt)))
+        parsed = F.when(guard, F.try_to_date(c, fmt))
         out = parsed if out is None else F.coalesce(out, parsed)
     return out
 

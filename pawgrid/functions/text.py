@@ -121,7 +121,7 @@ def normalize_phone(col) -> Column:
 
 def parse_integer_text(col) -> Column:
     """Number text with optional thousands commas to long; anything else -> 0."""
-    return F.coalesce(F.try_cast(F.regexp_replace(F.trim(_c(col)), ",", ""), "long"), F.lit(0).cast("long"))
+    return F.coalesce(F.regexp_replace(F.trim(_c(col)), ",", "").try_cast("long"), F.lit(0).cast("long"))
 
 
 def is_null_like(col, tokens: Sequence[str] = NULL_TOKENS) -> Column:
