@@ -147,18 +147,3 @@ def search_summary(hits: DataFrame, radius_m: int = SEARCH_RADIUS_M, step_m: int
 def search_run_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Search points used and hits returned per run, city and keyword."""
     return search_summary(Tables(spark, root).search_hits)
-
-
-def review_keyword_filter(details: DataFrame, keyword: str) -> DataFrame:
-    """Detail rows whose review texts mention ``keyword``, one row per matching text.
-
-    Review texts are read from the ``reviews`` column when present (a list repr
-    or an array of strings); otherwise from the place name and types.
-    """
-    if "reviews" in details.columns:
-        col = details.schema["reviews"].dataType
-        texts = F.col("reviews") if col.typeName() == "array" else payload.parse_list("reviews")
-    else:
-        texts = F.array_compact(F.array(F.col("name"), F.col("types")))
-    return (details.select("place_id", "fetched_at", F.explode_outer(texts).alias("text"))
-            .filter(F.col("text").contains(keyword)))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pawgrid.functions import hours, payload, text
 from pawgrid.operators import filters, lookups
-from pawgrid.operators.common import first_by, union_all
-from pawgrid.plans.discovery import assign_ids, continue_ids, discover
+from pawgrid.operators.common import first_by
+from pawgrid.plans.discovery import assign_ids, continue_ids_by_kind, discover
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
 
@@ -44,39 +44,47 @@ def _detail_fields(d: DataFrame) -> DataFrame:
         "longitude", "latitude", "map_url", "website", F.col("fetched_at").alias("update_time"))
 
 
-def curate_search_stores(places: DataFrame, details: DataFrame, existing: DataFrame, districts: DataFrame
-                         ) -> DataFrame:
-    """Salon, restaurant and supplies stores from discovered places and their latest details.
+def search_store_rows(places: DataFrame, details: DataFrame, districts: DataFrame) -> DataFrame:
+    """Salon, restaurant and supplies store rows, without ids, from discovered places and their latest details.
 
     Places without details drop; closure names drop; rows without an address
-    drop; the district comes from the address. Ids: a place already in the
-    store table keeps its id, new places continue after the highest id of
-    their kind.
+    drop; the district comes from the address.
     """
     kind = text.literal_map({k: v[0] for k, v in SEARCH_KINDS.items()})
     p = places.select("place_id", F.try_element_at(kind, F.col("keyword")).alias("category_id")).filter(
         F.col("category_id").isNotNull())
     latest = lookups.latest_details(details.filter(F.col("address").isNotNull()))
     latest = filters.exclude_keywords(latest, "name")
-    rows = _with_district(_detail_fields(latest).join(p, "place_id", "inner"), "raw_address", districts)
-    out = []
-    for _, (cat, prefix, _) in SEARCH_KINDS.items():
-        mine = rows.filter(F.col("category_id") == cat)
-        ids_ = continue_ids(existing.select("place_id", "id"), mine.select("place_id"), prefix)
-        out.append(mine.join(ids_, "place_id", "inner"))
-    return union_all(*out).select(*STORE_COLUMNS)
+    return _with_district(_detail_fields(latest).join(p, "place_id", "inner"), "raw_address", districts)
+
+
+def with_continued_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
+    """Store rows with ids: a place already in the store table keeps its id, new places continue
+    after the highest id of their kind."""
+    prefixes = {cat: prefix for cat, prefix, _ in SEARCH_KINDS.values()}
+    ids_ = continue_ids_by_kind(existing.select("place_id", "id"), rows.select("place_id", "category_id"),
+                                prefixes, "category_id")
+    return rows.join(ids_, ["place_id", "category_id"], "inner").select(*STORE_COLUMNS)
+
+
+def curate_search_stores(places: DataFrame, details: DataFrame, existing: DataFrame, districts: DataFrame
+                         ) -> DataFrame:
+    """Salon, restaurant and supplies stores with ids (see search_store_rows and with_continued_ids)."""
+    return with_continued_ids(search_store_rows(places, details, districts), existing)
 
 
 def store_curation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Clean salon, restaurant and supplies tables; each kind's stored table is replaced."""
+    """Clean salon, restaurant and supplies stores, stored as one table partitioned by category.
+
+    The id-less rows are written first, so numbering and the final join
+    read them back instead of recomputing discovery and detail cleaning.
+    """
     t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
     places = discover(t.search_hits, t.city_bounds)
-    curated = store.replace(curate_search_stores(places, t.place_details, t.pet_stores, t.districts),
-                            "stores_search_curated")
-    for _, (cat, _, suffix) in SEARCH_KINDS.items():
-        store.replace(curated.filter(F.col("category_id") == cat), f"stores_{suffix}")
-    return curated
+    rows = store.replace(search_store_rows(places, t.place_details, t.districts), "stores_search_rows")
+    curated = with_continued_ids(rows, t.pet_stores)
+    return store.replace_partitioned(curated, "stores_search", ["category_id"]).select(*STORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- register-based stores

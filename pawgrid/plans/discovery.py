@@ -113,12 +113,38 @@ def continue_ids(existing: DataFrame, candidates: DataFrame, prefix: str, key: s
     New keys are candidates with no existing row (any kind) of the same key,
     numbered in key order.
     """
-    mine = existing.filter(F.col("id").startswith(prefix))
-    top = ids.highest_number(mine, prefix)
-    new = candidates.select(key).distinct().join(existing.select(key), key, "left_anti")
-    numbered = ids.number_rows(new, [key]).join(F.broadcast(top), how="left")
-    fresh = numbered.select(key, ids.format_id(prefix, F.col("highest") + F.col("position")).alias("id"))
-    return mine.select(key, "id").unionByName(fresh)
+    kinds = candidates.select(key).withColumn("_kind", F.lit(prefix))
+    out = continue_ids_by_kind(existing, kinds, {prefix: prefix}, "_kind", key)
+    return out.select(key, "id")
+
+
+def continue_ids_by_kind(existing: DataFrame, candidates: DataFrame, prefixes: dict, kind_col: str,
+                         key: str = "place_id") -> DataFrame:
+    """Ids for several kinds at once: (key, kind, id).
+
+    ``prefixes`` maps each kind to its id prefix. Existing ids of a kind's
+    prefix are kept. Candidate keys with no existing row (any kind) are new
+    and numbered per kind in key order, after the kind's highest existing
+    number. All kinds share one distributed numbering pass: rows are
+    numbered in (kind, key) order and each kind's first position is
+    subtracted, so no kind is gathered into one task.
+    """
+    spark = candidates.sparkSession
+    kind_type = candidates.schema[kind_col].dataType.simpleString()
+    table = F.broadcast(spark.createDataFrame(list(prefixes.items()), f"{kind_col} {kind_type}, _prefix string"))
+    parsed = existing.select(key, "id", F.regexp_extract("id", r"^([A-Za-z]+)([0-9]+)$", 1).alias("_prefix"),
+                             F.regexp_extract("id", r"^([A-Za-z]+)([0-9]+)$", 2).alias("_num"))
+    mine = parsed.join(table, "_prefix", "inner")
+    top = mine.groupBy(kind_col).agg(F.max(F.col("_num").cast("long")).alias("_top"))
+    new = (candidates.select(key, kind_col).dropDuplicates([key, kind_col])
+           .join(existing.select(key), key, "left_anti"))
+    numbered = ids.number_rows(new, [kind_col, key])
+    starts = numbered.groupBy(kind_col).agg(F.min("position").alias("_start"))
+    fresh = (numbered.join(F.broadcast(starts), kind_col).join(table, kind_col)
+             .join(F.broadcast(top), kind_col, "left"))
+    number = F.coalesce(F.col("_top"), F.lit(0)) + F.col("position") - F.col("_start") + F.lit(1)
+    fresh = fresh.select(key, kind_col, F.format_string("%s%04d", F.col("_prefix"), number).alias("id"))
+    return mine.select(key, kind_col, "id").unionByName(fresh)
 
 
 # Store kinds numbered by continuing their id sequence, and their category ids.

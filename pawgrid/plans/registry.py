@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pawgrid.functions import payload, text
 from pawgrid.operators.common import broadcast_checked, last_by
+from pawgrid.sources import files
 from pawgrid.sources.store import TableStore
-from pawgrid.sources.tables import Tables
+from pawgrid.sources.tables import SCHEMAS, Tables
 
 REGISTRY_CITY_CODES = ["A", "V", "C", "S", "U", "W"]
 ANIMALS = [0, 1]
@@ -55,6 +57,22 @@ def attach_districts(rows: DataFrame, districts: DataFrame) -> DataFrame:
 OUTPUT_COLUMNS = ["area_id", "loc_id", "date", "animal", "regis_count", "removal_count", "update_date"]
 
 
+# Fields of one record inside a delivered API page, and the request fields stamped onto it.
+RECORD_SCHEMA = T.StructType([f for f in SCHEMAS["registry_raw"].fields
+                              if f.name not in ("animal", "date", "city", "update_date")])
+REQUEST_COLUMNS = ["animal", "date", "city", "update_date"]
+
+
+def rows_from_envelopes(envelopes: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Delivered rows (the registry_raw shape) from API envelopes.
+
+    Each envelope is the answer to one request; its city, animal, date and
+    update date are stamped on the records it carries. No-data pages give no rows.
+    """
+    rows = files.unwrap_envelope(envelopes, RECORD_SCHEMA, payload_col, keep=REQUEST_COLUMNS)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["registry_raw"].fields])
+
+
 def registry_daily(raw: DataFrame, districts: DataFrame) -> tuple[DataFrame, DataFrame]:
     good, bad = parse_registry(raw)
     return attach_districts(latest_rows(good), districts).select(*OUTPUT_COLUMNS), bad
