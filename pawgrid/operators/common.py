@@ -20,18 +20,31 @@ def broadcast_checked(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return df
 
 
-def dimension_product(left: DataFrame, right: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Every row of ``left`` with every row of ``right``, for two small dimensions.
+def dimension_grid(left: DataFrame, right: DataFrame, key: str, max_values: int = 10_000) -> DataFrame:
+    """Every row of ``left`` once for each distinct ``key`` of ``right``.
 
     Used where the output grain is defined as dimension x dimension (for
-    example district x category). Both sides are size-checked first; the
-    product of larger inputs is refused rather than silently exploded.
+    example district x category). The right side's keys are read once as a
+    scalar subquery (a sorted array) and exploded onto each left row, so no
+    join is planned. More than ``max_values`` keys fail the query instead of
+    silently multiplying the left side.
     """
-    n_left = left.limit(max_rows + 1).count()
-    n_right = right.limit(max_rows + 1).count()
-    if n_left * n_right > max_rows:
-        raise ValueError(f"dimension product of {n_left} x {n_right} rows exceeds {max_rows}")
-    return left.crossJoin(F.broadcast(right))
+    keys = right.select(F.array_sort(F.collect_set(F.col(key)))).scalar()
+    guarded = F.when(F.size(keys) > F.lit(max_values),
+                     F.raise_error(F.lit(f"more than {max_values} distinct {key} values"))).otherwise(keys)
+    return left.select(*left.columns, F.explode(guarded).alias(key))
+
+
+def attach_scalars(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """Put the columns of a one-row global aggregate on every row of ``df``.
+
+    ``stats`` must be an ungrouped aggregate (exactly one row). It is read as
+    a scalar subquery, computed once, so the rows of ``df`` are neither
+    joined nor shuffled.
+    """
+    packed = stats.select(F.struct(*[F.col(c) for c in stats.columns])).scalar()
+    return df.withColumn("_scalars", packed).select(
+        *[F.col(c) for c in df.columns], *[F.col(f"_scalars.{c}").alias(c) for c in stats.columns])
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

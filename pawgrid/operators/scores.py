@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawgrid.operators.common import city_code, dimension_product, round_half_even
+from pawgrid.operators.common import attach_scalars, city_code, dimension_grid, round_half_even
 from pawgrid.operators.quantiles import group_quantiles
 
 # Category weights of the convenience index: 1 hospital, 2 restaurant,
@@ -73,7 +73,7 @@ def category_stats(stores: DataFrame, profile: str = "frame", districts: DataFra
     if profile == "frame":
         return stores.groupBy("loc_id", "category_id").agg(
             F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
-    grid = dimension_product(districts.select("loc_id"), categories.select("category_id"))
+    grid = dimension_grid(districts.select("loc_id"), categories, "category_id")
     agg = stores.groupBy("loc_id", "category_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.coalesce(F.col("rating"), F.lit(0.0))).alias("mean_rating"))
     return (grid.join(agg, ["loc_id", "category_id"], "left")
@@ -238,18 +238,9 @@ def convenience_index_view(norms: DataFrame, weights: dict[int, float] = CATEGOR
 # ---------------------------------------------------------------- attraction (SAI)
 
 
-def attach_global(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Put the columns of a one-row global aggregate on every row of ``df``.
-
-    ``stats`` must be an ungrouped aggregate (exactly one row), so the join is
-    a broadcast of one row: no shuffle, no growth with the data.
-    """
-    return df.join(F.broadcast(stats), how="left")
-
-
 def _minmax(df: DataFrame, col: str) -> DataFrame:
     """Add ``col``'s min and max over the whole table as columns _min/_max."""
-    return attach_global(df, df.agg(F.min(col).alias("_min"), F.max(col).alias("_max")))
+    return attach_scalars(df, df.agg(F.min(col).alias("_min"), F.max(col).alias("_max")))
 
 
 def _scaled(col: str, equal_value: float | None):
@@ -336,7 +327,7 @@ def attraction_index_view(districts: DataFrame, regis: DataFrame, stores: DataFr
     sat_stats = sat.agg(F.min("s").alias("min_sat"), F.max("s").alias("max_sat"))
     mp_stats = mp.agg(F.min("mp").alias("min_mp"), F.max("mp").alias("max_mp"))
     maturity = city_scores.groupBy("loc_id").agg(F.avg(F.col("score") / F.lit(10.0)).alias("maturity"))
-    j = attach_global(attach_global(mp, mp_stats).join(counts, "loc_id", "left")
+    j = attach_scalars(attach_scalars(mp, mp_stats).join(counts, "loc_id", "left")
                       .join(maturity, "loc_id", "left"), sat_stats)
     mp_norm = F.try_divide(F.col("mp") - F.col("min_mp"), F.col("max_mp") - F.col("min_mp"))
     sat_raw = F.try_divide(F.col("category_count"), F.col("sum_pet") / F.lit(10000.0))
@@ -360,7 +351,7 @@ def market_quadrants(pci: DataFrame, sai: DataFrame) -> DataFrame:
     a = sai.groupBy("loc_id").agg(F.avg("sai10").alias("attraction"))
     j = pci.select("loc_id", "pci").join(a, "loc_id", "inner")
     med = j.agg(F.percentile("pci", 0.5).alias("med_pci"), F.percentile("attraction", 0.5).alias("med_a"))
-    k = attach_global(j, med)
+    k = attach_scalars(j, med)
     hp, ha = F.col("pci") >= F.col("med_pci"), F.col("attraction") >= F.col("med_a")
     label = (F.when(hp & ha, F.lit("mature")).when(hp, F.lit("saturated"))
              .when(ha, F.lit("growth")).otherwise(F.lit("low_activity")))

@@ -43,15 +43,15 @@ def vet_block_records(pages: DataFrame, page_col: str = "page_id", html_col: str
     return fold_records(blocks, names).select("page", "record_no", *names, "complete")
 
 
-def reviews_mentioning(pages: DataFrame, keyword: str = REVIEW_KEYWORD, key_col: str = "place_id",
+def reviews_mentioning(pages: DataFrame, keyword: str = REVIEW_KEYWORD, key_cols: Sequence[str] = ("place_id",),
                        html_col: str = "html", css_class: str = REVIEW_TEXT_CLASS) -> DataFrame:
-    """Review texts holding ``keyword``: (key, review_no, review) with review_no the 0-based page position.
+    """Review texts holding ``keyword``: (keys..., review_no, review), review_no the 0-based position on its page.
 
     A review's text is its text pieces joined without a separator, so markup
     inside a word does not hide the keyword.
     """
     texts = html.element_texts(html_col, css_class, sep="")
-    reviews = pages.select(key_col, F.posexplode(texts).alias("review_no", "review"))
+    reviews = pages.select(*key_cols, F.posexplode(texts).alias("review_no", "review"))
     return reviews.filter(F.contains(F.col("review"), F.lit(keyword)))
 
 
