@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Dimension tables (districts, categories, boundary indexes) are broadcast only
 # after their row count is checked against this bound; above it the join is
 # left to Catalyst and AQE, which measure the shuffled side at run time.
-DIMENSION_ROW_LIMIT = 1_000_000
+DIMENSION_ROW_LIMIT = 200_000
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:

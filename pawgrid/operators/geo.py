@@ -27,7 +27,7 @@ from pawgrid.operators.common import broadcast_checked
 EARTH_RADIUS_M = 6371000.0
 METERS_PER_DEGREE = 111000.0
 DEFAULT_BAND_DEG = 0.01
-GRID_POINT_LIMIT = 5_000_000   # grid points per run; above this the join is left to AQE
+GRID_POINT_LIMIT = 1_000_000   # grid point keys (nine per point) broadcast at most; above, a shuffle join
 
 
 # ---------------------------------------------------------------- boundaries

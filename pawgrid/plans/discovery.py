@@ -59,7 +59,8 @@ def discover(hits: DataFrame, bounds: DataFrame) -> DataFrame:
     never gathers in one task.
     """
     h = hits.withColumn("_ts", payload.parse_timestamp("update_time"))
-    first = first_by(h, ["city", "place_id"], ["_ts"])
+    first = first_by(h, ["city", "place_id"], ["_ts"],
+                     ["name", "keyword", "buss_status", "geometry", "run_date", "_ts"])
     p = payload.parse_point("geometry")
     pts = keep_operational(first).withColumns({"latitude": p["lat"], "longitude": p["lng"]})
     pts = pts.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
