@@ -22,6 +22,16 @@ def _namespace_for(root: str) -> str:
     return re.sub(r"[^0-9A-Za-z_.-]", "_", base)
 
 
+def _rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows grouped by partition values before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a partition value that
+    holds a large share of the rows over several tasks and merge small ones,
+    so each folder gets few, evenly sized files instead of one file per task.
+    """
+    return df.hint("rebalance", *by)
+
+
 class TableStore:
     """Parquet tables under ``<base>/<namespace>/<name>``."""
 
@@ -48,13 +58,13 @@ class TableStore:
 
         Dynamic partition overwrite makes a rerun of the same input idempotent.
         """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_rebalanced(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*by).parquet(self.path(name)))
         return self.read(name)
 
     def replace_partitioned(self, df: DataFrame, name: str, by: list[str]) -> DataFrame:
         """Replace table ``name`` as a whole, laid out in folders by ``by``."""
-        df.write.mode("overwrite").partitionBy(*by).parquet(self.path(name))
+        _rebalanced(df, by).write.mode("overwrite").partitionBy(*by).parquet(self.path(name))
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> None:
