@@ -132,3 +132,17 @@ def union_all(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def union_pairs(frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """Union neighbouring frames two by two (first with second, third with fourth, ...), by name.
+
+    Deliveries come as (dog, cat) frames per city in order; each pair becomes one frame.
+    An odd frame out is left without a partner and dropped, as pairing stops at the shorter half.
+    """
+    return [a.unionByName(b, allowMissingColumns=True) for a, b in zip(frames[0::2], frames[1::2])]
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order: a top-n sort, not a full sort."""
+    return df.orderBy(*order_by).limit(n)

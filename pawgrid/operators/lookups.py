@@ -56,3 +56,12 @@ def pending_lookups(requests: DataFrame, answered: DataFrame, key: str = "place_
     """Distinct request keys that have no answer yet (exact, case-sensitive)."""
     wanted = requests.select(key).filter(F.col(key).isNotNull()).distinct()
     return wanted.join(answered.select(key), key, "left_anti")
+
+
+def attach_category(df: DataFrame, categories: DataFrame, name_col: str = "category") -> DataFrame:
+    """Category id from a category name (left join on category_name); the name columns are dropped.
+
+    The category table is a small dimension, broadcast after its size is checked.
+    """
+    dims = broadcast_checked(categories.select(F.col("category_name").alias("_cname"), "category_id"))
+    return df.join(dims, F.col(name_col) == F.col("_cname"), "left").drop("_cname", name_col)
