@@ -102,3 +102,32 @@ SELECT run_date, city, keyword, CAST(3000 AS INTEGER) AS search_radius, CAST(300
        count(DISTINCT (point_lat, point_lng)) AS coord_count, count(*) AS data_count,
        count(DISTINCT place_id) AS place_count
 FROM search_hits GROUP BY run_date, city, keyword"""
+
+FIRST_LOOKUP_MATCH_SQL = """
+SELECT source_query, place_id, name FROM (
+  SELECT source_query, place_id, name,
+         row_number() OVER (PARTITION BY source_query
+                            ORDER BY result_rank NULLS FIRST, place_id NULLS FIRST, name NULLS FIRST) AS rn
+  FROM place_details WHERE source_query IS NOT NULL)
+WHERE rn = 1"""
+
+# Null-like counts of every store column in table order (text also counts nan, none, empty, 無此資訊),
+# then store counts per category.
+_PROFILE_TEXT = ["id", "name", "buss_status", "loc_id", "address", "phone", "map_url", "website", "place_id"]
+_PROFILE_COLUMNS = ["id", "name", "buss_status", "loc_id", "address", "phone", "op_hours", "category_id", "rating",
+                    "rating_total", "newest_review", "longitude", "latitude", "map_url", "website", "place_id",
+                    "update_time"]
+
+
+def _profile_count(c: str) -> str:
+    if c in _PROFILE_TEXT:
+        cond = f"{c} IS NULL OR lower(trim({c})) IN ('nan', 'none', '', '無此資訊')"
+    else:
+        cond = f"{c} IS NULL"
+    return f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS nulls FROM pet_stores"
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    [_profile_count(c) for c in _PROFILE_COLUMNS]
+    + ["SELECT 'category_id=' || CAST(category_id AS VARCHAR) AS column_name, CAST(count(*) AS BIGINT) AS nulls "
+       "FROM pet_stores GROUP BY category_id"])

@@ -11,3 +11,9 @@ gj AS (SELECT *, unnest(range(0, CAST(ceil((max_lng - min_lng) / dlng) AS BIGINT
 SELECT city, CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j, min_lat + i * dlat AS lat, min_lng + j * dlng AS lng
 FROM gj WHERE min_lat + i * dlat < max_lat AND min_lng + j * dlng < max_lng"""
 
+
+# Hospitals (category 1) numbered in city, district, place_id order: hp + at least four digits.
+STORE_IDS_ASSIGN_SQL = """
+SELECT s.id, printf('hp%04d', row_number() OVER (ORDER BY d.city, d.district, s.place_id)) AS new_id
+FROM pet_stores s JOIN districts d ON s.loc_id = d.loc_id
+WHERE s.category_id = 1"""

@@ -26,6 +26,8 @@ SQL_CASES = [
     (C.assign_category_24h_job, Q.ASSIGN_CATEGORY_24H_SQL, ["id"]),
     (C.pending_detail_lookups_job, Q.PENDING_DETAIL_LOOKUPS_SQL, ["place_id"]),
     (C.search_run_summary_job, Q.SEARCH_RUN_SUMMARY_SQL, ["run_date", "city", "keyword"]),
+    (C.first_lookup_match_job, Q.FIRST_LOOKUP_MATCH_SQL, ["source_query"]),
+    (C.column_profile_job, Q.COLUMN_PROFILE_SQL, ["column_name"]),
 ]
 
 

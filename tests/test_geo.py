@@ -18,6 +18,12 @@ def test_grid_matches_sql(spark, root_mid):
                 keys=["city", "i", "j"])
 
 
+@pytest.mark.parametrize("which", ["root_mid", "root_odd"])
+def test_store_ids_assign_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(D.store_ids_assign_job(spark, root), duck(root, Q.STORE_IDS_ASSIGN_SQL), keys=["id"])
+
+
 def test_points_within_match_brute_force(spark, root_mid):
     polys = bounds_to_python(spark.read.parquet(f"{root_mid}/city_bounds.parquet").collect())
     grid = D.search_grid_points_job(spark, root_mid).collect()
