@@ -102,17 +102,20 @@ def region_of(address_col) -> tuple:
     return cd["city"], cd["district"]
 
 
-def matched_register(register: DataFrame, details: DataFrame, name_col: str, address_col: str) -> DataFrame:
+def matched_register(register: DataFrame, details: DataFrame, name_col: str, address_col: str,
+                     latest: DataFrame | None = None) -> DataFrame:
     """Register rows with their first lookup result, kept only when regions agree.
 
     The match's address must name a city and district, equal to those of the
-    register address.
+    register address. ``latest`` may pass already computed latest details.
     """
     reg = register.withColumn("source_query", lookup_key(name_col, address_col))
     rc, rd = region_of(address_col)
     reg = reg.withColumns({"reg_city": rc, "reg_district": rd})
     first = lookups.first_lookup_match(details).select("source_query", "place_id")
-    latest = lookups.latest_details(details).select("place_id", F.col("address").alias("match_address"))
+    if latest is None:
+        latest = lookups.latest_details(details.select("place_id", "fetched_at", "address"))
+    latest = latest.select("place_id", F.col("address").alias("match_address"))
     m = reg.join(first, "source_query", "inner").join(latest, "place_id", "inner")
     mc, md = region_of("match_address")
     m = m.withColumns({"match_city": mc, "match_district": md})
@@ -134,10 +137,10 @@ def register_region_check_job(spark: SparkSession, root: str) -> DataFrame:
 def curate_register(register: DataFrame, details: DataFrame, districts: DataFrame, name_col: str,
                     address_col: str, category: int, prefix: str, phone_col: str | None = None) -> DataFrame:
     """Store rows for register entries matched to an operating, same-region place."""
-    m = matched_register(register.dropDuplicates(), details, name_col, address_col)
+    latest = lookups.latest_details(details)
+    m = matched_register(register.dropDuplicates(), details, name_col, address_col, latest)
     m = first_by(m, ["place_id"], ["source_query"], ["reg_city", "reg_district"] +
                  ([phone_col] if phone_col else []))
-    latest = lookups.latest_details(details)
     rows = filters.keep_operational(_detail_fields(latest), "buss_status").join(m, "place_id", "inner")
     if phone_col:
         rows = rows.withColumn("phone", F.coalesce("phone", text.normalize_phone(text.strip_label(phone_col))))
