@@ -36,13 +36,6 @@ def format_id(prefix: str, number, width: int = 4):
     return F.format_string(f"{prefix}%0{width}d", number.cast("long") if hasattr(number, "cast") else F.lit(number))
 
 
-def highest_number(ids: DataFrame, prefix: str, col: str = "id") -> DataFrame:
-    """One row: the largest number after ``prefix`` among ids of that prefix (0 if none)."""
-    num = F.regexp_extract(F.col(col), f"^{prefix}([0-9]+)$", 1)
-    return ids.select(F.when(num != "", num.cast("long")).alias("_num")).agg(
-        F.coalesce(F.max("_num"), F.lit(0)).cast("long").alias("highest"))
-
-
 def fill_down(df: DataFrame, col: str, partition: Sequence[str], order: Sequence[str], out: str | None = None
               ) -> DataFrame:
     """Each row takes the last non-null ``col`` at or above it within its partition."""

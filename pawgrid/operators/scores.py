@@ -29,11 +29,6 @@ FULL_WEEK_HOURS = 168.0
 SAI_EXPONENTS = (0.4, 0.3, 0.3)  # potential, space, maturity
 
 
-def weights_frame(spark, weights: dict[int, float] = CATEGORY_WEIGHTS) -> DataFrame:
-    rows = sorted(weights.items())
-    return spark.createDataFrame(rows, "category_id int, weight double")
-
-
 def weight_of(category_col: str = "category_id", weights: dict[int, float] = CATEGORY_WEIGHTS):
     """Category weight as a column expression (a literal map lookup, no join)."""
     m = F.create_map(*[x for k, v in sorted(weights.items()) for x in (F.lit(k), F.lit(v))])

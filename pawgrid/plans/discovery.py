@@ -148,10 +148,6 @@ def continue_ids_by_kind(existing: DataFrame, candidates: DataFrame, prefixes: d
     return mine.select(key, kind_col, "id").unionByName(fresh)
 
 
-# Store kinds numbered by continuing their id sequence, and their category ids.
-CONTINUED_PREFIXES = {"sal": 4, "res": 2, "supl": 5}
-
-
 def store_ids_continue_job(spark: SparkSession, root: str, prefix: str = "sal") -> DataFrame:
     """Ids for newly discovered stores continuing after the highest existing id of their kind."""
     t = Tables(spark, root)

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from pawgrid.operators import geo
 from pawgrid.plans import discovery as D

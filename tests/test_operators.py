@@ -1,7 +1,14 @@
 """Small operators on hand-made rows."""
 
-from pawgrid.operators.common import preview, union_pairs
+import pytest
+
+from pawgrid.functions.html import visible_text
+from pawgrid.functions.payload import parse_list
+from pawgrid.operators.common import (conform, drop_strict, preview, rename_positional, rename_synonyms, stamp,
+                                      union_all, union_pairs)
+from pawgrid.operators.filters import require
 from pawgrid.operators.lookups import attach_category
+from pawgrid.operators.quantiles import attach_group_quantiles
 
 
 def test_attach_category_left_join(spark):
@@ -23,3 +30,40 @@ def test_union_pairs(spark):
 def test_preview_orders_then_limits(spark):
     df = spark.createDataFrame([(i, (i * 7) % 10) for i in range(10)], "id int, v int")
     assert [r.id for r in preview(df, 3, ["v", "id"]).collect()] == [0, 3, 6]
+
+
+def test_conform_rename_and_drop(spark):
+    df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
+    assert conform(df, ["z", "x"]).columns == ["z", "x"]
+    with pytest.raises(ValueError):
+        conform(df, ["x", "w"])
+    assert drop_strict(df, ["y"]).columns == ["x", "z"]
+    with pytest.raises(ValueError):
+        drop_strict(df, ["w"])
+    assert rename_positional(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
+    with pytest.raises(ValueError):
+        rename_positional(df, ["a"])
+    assert rename_synonyms(df, {"y": "name", "q": "unused"}).columns == ["x", "name", "z"]
+    assert stamp(df, city="A", animal=0).select("city", "animal").first() == ("A", 0)
+
+
+def test_union_all_and_require(spark):
+    a = spark.createDataFrame([(1, "p")], "x int, y string")
+    b = spark.createDataFrame([("q",)], "y string")
+    u = union_all(a, b)
+    assert sorted(map(tuple, u.collect()), key=str) == [(1, "p"), (None, "q")]
+    assert [tuple(r) for r in require(u, ["x"]).collect()] == [(1, "p")]
+
+
+def test_group_quantiles_attached(spark):
+    df = spark.createDataFrame([("a", v) for v in (1, 2, 3, 10)] + [("b", 5)], "g string, v long")
+    got = {(r.g, r.v): r.p75 for r in attach_group_quantiles(df, ["g"], "v", {"p75": 0.75}).collect()}
+    assert got[("a", 1)] == 4.75 and got[("b", 5)] == 5.0
+
+
+def test_parse_list_and_visible_text(spark):
+    df = spark.createDataFrame([("['星期一: 休息', \"星期二: 10:00 – 18:00\"]",
+                                 "<p>甲 <b>乙</b></p><script>x</script><!-- c -->丙 &amp; 丁")],
+                               "l string, h string")
+    r = df.select(parse_list("l").alias("l"), visible_text("h").alias("t")).first()
+    assert r.l == ["星期一: 休息", "星期二: 10:00 – 18:00"] and r.t == "甲 乙 丙 & 丁"
