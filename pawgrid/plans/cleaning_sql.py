@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning jobs, used as an independent check."""
+"""Independent SQL (DuckDB dialect) stating what the cleaning jobs return, used to check them."""
 
 from pawgrid.functions.chinese import SIMPLIFIED, TRADITIONAL
 

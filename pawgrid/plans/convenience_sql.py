@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scoring jobs, used as an independent check.
+"""Independent SQL (DuckDB dialect) stating what the scoring jobs return, used to check them.
 
 Each constant is a complete query over the input tables registered as views
 under their table names. Shared stages are CTE fragments composed below.

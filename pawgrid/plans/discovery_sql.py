@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the search grid, used as an independent check."""
+"""Independent SQL (DuckDB dialect) stating what the search grid and id jobs return, used to check them."""
 
 SEARCH_GRID_POINTS_SQL = """
 WITH pts AS (SELECT name AS city, unnest(flatten(flatten(polygons))) AS p FROM city_bounds),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the census jobs, used as an independent check."""
+"""Independent SQL (DuckDB dialect) stating what the census jobs return, used to check them."""
 
 _CELLS = """cells AS (
   SELECT replace(sheet, '台', '臺') AS city,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the registration jobs, used as an independent check."""
+"""Independent SQL (DuckDB dialect) stating what the registration jobs return, used to check them."""
 
 _LATEST = """p AS (
   SELECT AreaID, AreaName, city AS city_code, fld02, fld03, trim(animal) AS a,
