@@ -11,10 +11,11 @@ _NORMALIZED = f"""replace(replace(replace(replace(replace(replace(replace(replac
 
 NORMALIZE_ADDRESSES_SQL = f"SELECT place_id, fetched_at, {_NORMALIZED} AS address FROM place_details"
 
-ADDRESS_CITY_DISTRICT_SQL = f"""
-WITH n AS (SELECT place_id, fetched_at, {_NORMALIZED} AS a FROM place_details),
+# City and district read from the normalized address; pre holds its first three characters.
+_CITY_DISTRICT_CTE = f"""
+n AS (SELECT place_id, fetched_at, {_NORMALIZED} AS a FROM place_details),
 m AS (
-  SELECT place_id, fetched_at,
+  SELECT place_id, fetched_at, substr(a, 1, 3) AS pre,
          nullif(regexp_extract(a, '([^\\d\\s]{{2}}市)([^\\d\\s]{{1,3}}區)', 1), '') AS a_city,
          nullif(regexp_extract(a, '([^\\d\\s]{{2}}市)([^\\d\\s]{{1,3}}區)', 2), '') AS a_dist,
          regexp_matches(a, '([^\\d\\s]{{2}}區)([^\\d\\s]{{2}}市)') AS b_hit,
@@ -23,13 +24,34 @@ m AS (
          nullif(regexp_extract(a, '灣([^\\d\\s]{{1,2}}區)', 1), '') AS c_dist
   FROM n),
 r AS (
-  SELECT place_id, fetched_at,
+  SELECT place_id, fetched_at, pre,
          CASE WHEN b_hit THEN b_city ELSE a_city END AS city,
          coalesce(c_dist, CASE WHEN b_hit THEN b_dist ELSE a_dist END) AS d
-  FROM m)
-SELECT place_id, fetched_at, city,
-       replace(regexp_replace(replace(d, '路竹', chr(1)), '[路街巷弄段道]', '', 'g'), chr(1), '路竹') AS district
-FROM r"""
+  FROM m),
+cd AS (
+  SELECT place_id, fetched_at, pre, city,
+         replace(regexp_replace(replace(d, '路竹', chr(1)), '[路街巷弄段道]', '', 'g'), chr(1), '路竹') AS district
+  FROM r)"""
+
+ADDRESS_CITY_DISTRICT_SQL = f"WITH {_CITY_DISTRICT_CTE}\nSELECT place_id, fetched_at, city, district FROM cd"
+
+# Cityless 北區/南區 take their city from the postcode or drop; match on (city, district),
+# else on a district name that occurs once; unmatched rows drop.
+DISTRICT_ASSIGNMENT_SQL = f"""
+WITH {_CITY_DISTRICT_CTE},
+s AS (
+  SELECT place_id, fetched_at, district,
+         (city IS NULL AND district IN ('北區', '南區')) AS shared,
+         CASE WHEN city IS NULL AND district IN ('北區', '南區') THEN
+              CASE WHEN pre IN ('704', '702') THEN '臺南市' WHEN pre IN ('404', '402') THEN '臺中市' END
+              ELSE city END AS city
+  FROM cd),
+k AS (SELECT * FROM s WHERE NOT (shared AND city IS NULL)),
+u AS (SELECT district, min(loc_id) AS loc FROM districts GROUP BY district HAVING count(*) = 1)
+SELECT k.place_id, k.fetched_at, coalesce(d.loc_id, u.loc) AS loc_id
+FROM k LEFT JOIN districts d ON k.city = d.city AND k.district = d.district
+       LEFT JOIN u ON k.district = u.district
+WHERE coalesce(d.loc_id, u.loc) IS NOT NULL"""
 
 NORMALIZE_PHONES_SQL = """
 WITH d AS (SELECT place_id, fetched_at, nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS p FROM place_details),

@@ -15,6 +15,7 @@ from .oracle import assert_same, duck
 SQL_CASES = [
     (C.normalize_addresses_job, Q.NORMALIZE_ADDRESSES_SQL, ["place_id", "fetched_at"]),
     (C.address_city_district_job, Q.ADDRESS_CITY_DISTRICT_SQL, ["place_id", "fetched_at"]),
+    (C.district_assignment_job, Q.DISTRICT_ASSIGNMENT_SQL, ["place_id", "fetched_at", "loc_id"]),
     (C.normalize_phones_job, Q.NORMALIZE_PHONES_SQL, ["place_id", "fetched_at"]),
     (C.newest_review_dates_job, Q.NEWEST_REVIEW_DATES_SQL, ["place_id", "fetched_at"]),
     (C.parse_search_geometry_job, Q.PARSE_SEARCH_GEOMETRY_SQL, None),

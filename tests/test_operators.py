@@ -1,6 +1,7 @@
 """Small operators on hand-made rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pawgrid.functions.html import visible_text
 from pawgrid.functions.payload import parse_list
@@ -9,6 +10,7 @@ from pawgrid.operators.common import (conform, drop_strict, preview, rename_posi
 from pawgrid.operators.filters import require
 from pawgrid.operators.lookups import attach_category
 from pawgrid.operators.quantiles import attach_group_quantiles
+from pawgrid.operators.scores import availability, bayes_rating, robust_scale
 
 
 def test_attach_category_left_join(spark):
@@ -67,3 +69,18 @@ def test_parse_list_and_visible_text(spark):
                                "l string, h string")
     r = df.select(parse_list("l").alias("l"), visible_text("h").alias("t")).first()
     assert r.l == ["星期一: 休息", "星期二: 10:00 – 18:00"] and r.t == "甲 乙 丙 & 丁"
+
+
+def test_store_score_example(spark):
+    df = spark.createDataFrame([(4.0, 10.0, 3.0, 30.0, 84.0)], "r double, v double, c double, m double, h double")
+    score = bayes_rating(F.col("r"), F.col("v"), F.col("c"), F.col("m")) * availability("h")
+    assert abs(df.select(score.alias("s")).first().s - 0.4875) < 1e-12
+
+
+def test_single_district_scaling_group_is_half(spark):
+    raw = spark.createDataFrame([("TPE001", 1, 3.0), ("NTP001", 1, 1.0), ("NTP002", 1, 5.0)],
+                                "loc_id string, category_id int, raw double")
+    got = {r.loc_id: (r.norm_city, r.norm_all) for r in robust_scale(raw).collect()}
+    # TPE has one district in its (city, category) group: 0.5 within city; across cities P10/P90 apply.
+    assert got["TPE001"][0] == 0.5
+    assert got["NTP001"] == (0.5, 0.5) and got["NTP002"] == (9.5, 9.5)
