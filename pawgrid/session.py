@@ -48,3 +48,32 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None) -> str | No
         if target:
             spark.sparkContext.setCheckpointDir(target)
     return checkpoint_dir(spark)
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    The initial shuffle partition count is set so that each partition holds
+    about ``target_partition_bytes`` of input (at least two waves of tasks);
+    adaptive execution then merges small partitions toward the same size and
+    splits skewed join and rebalance partitions, so a key holding a large
+    share of the rows is spread over several tasks. Scan splits use the same
+    size, so a task's input fits comfortably in executor memory.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on the session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -125,6 +125,26 @@ def test_discovery_matches_brute_force(spark, request, which):
     assert all(got[k] == sure[k] for k in sure if k not in unsure)
 
 
+@pytest.mark.parametrize("which", ["root_mid", "root_odd"])
+def test_hits_with_details_latest_fetch(spark, request, which):
+    root = request.getfixturevalue(which)
+    places = {r.place_id: r.name for r in D.store_discovery_job(spark, root).collect()}
+    latest = {}
+    for d in spark.read.parquet(f"{root}/place_details.parquet").collect():
+        if d.place_id in places and (d.place_id not in latest or d.fetched_at > latest[d.place_id].fetched_at):
+            latest[d.place_id] = d
+    got = {r.place_id: r for r in D.hits_with_details_job(spark, root).collect()}
+    assert set(got) == set(places)
+    for pid, r in got.items():
+        d = latest.get(pid)
+        assert r.name == places[pid] and r.has_details == (d is not None)
+        if d is None:
+            assert (r.detail_name, r.address, r.rating, r.fetched_at) == (None, None, None, None)
+        else:
+            assert (r.detail_name, r.address, r.phone, r.rating_total, r.fetched_at) == (
+                d.name, d.address, d.phone, d.rating_total, d.fetched_at)
+
+
 def test_continue_ids(spark):
     existing = spark.createDataFrame([("p1", "sal0007"), ("p2", "sal0012"), ("p3", "res0099")],
                                      "place_id string, id string")

@@ -11,6 +11,7 @@ from pawgrid.operators.filters import require
 from pawgrid.operators.lookups import attach_category
 from pawgrid.operators.quantiles import attach_group_quantiles
 from pawgrid.operators.scores import availability, bayes_rating, robust_scale
+from pawgrid.session import scale_settings
 
 
 def test_attach_category_left_join(spark):
@@ -84,3 +85,11 @@ def test_single_district_scaling_group_is_half(spark):
     # TPE has one district in its (city, category) group: 0.5 within city; across cities P10/P90 apply.
     assert got["TPE001"][0] == 0.5
     assert got["NTP001"] == (0.5, 0.5) and got["NTP002"] == (9.5, 9.5)
+
+
+def test_scale_settings():
+    small = scale_settings(10 * 1024 ** 2, cores=8)
+    big = scale_settings(100 * 1024 ** 4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
