@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pawgrid.plans.registry import attach_districts, latest_rows, parse_registry
 from pawgrid.sources.store import TableStore
-from pawgrid.sources.tables import SCHEMAS, Tables
+from pawgrid.sources.tables import SCHEMAS, Tables, table_path
 
 LATEST = "registry_latest"
 TOTALS = "registry_totals"
@@ -64,10 +64,25 @@ def current_totals(store: TableStore) -> DataFrame:
     return store.read(TOTALS).select(*TOTAL_COLUMNS)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def registry_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the registration table as a stream and return the current district daily totals."""
+    """Ingest the registration table as a stream and return the current district daily totals.
+
+    The table may be one Parquet file or a folder of delivery files; new
+    files added to the folder are picked up by the next run.
+    """
     store = TableStore.for_input(spark, root)
-    q = start_ingest(spark, root, Tables(spark, root).districts, store, pattern="registry_raw.parquet")
+    table = table_path(root, "registry_raw")
+    if _is_directory(spark, table):
+        q = start_ingest(spark, table, Tables(spark, root).districts, store)
+    else:
+        q = start_ingest(spark, root, Tables(spark, root).districts, store, pattern="registry_raw.parquet")
     q.awaitTermination()
     return current_totals(store)
 

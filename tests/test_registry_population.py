@@ -97,3 +97,12 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, root_odd):
     q.awaitTermination()
     assert_same(S.current_totals(store), duck(root_odd, RQ.REGISTRY_STREAM_INGEST_SQL),
                 keys=["loc_id", "date", "animal"])
+
+
+def test_stream_job_reads_a_folder_of_delivery_files(spark, root_odd):
+    root = tempfile.mkdtemp(prefix="pawgrid-folder-root-")
+    spark.read.parquet(f"{root_odd}/districts.parquet").write.parquet(os.path.join(root, "districts.parquet"))
+    spark.read.parquet(f"{root_odd}/registry_raw.parquet").repartition(3).write.parquet(
+        os.path.join(root, "registry_raw.parquet"))
+    assert_same(S.registry_stream_ingest_job(spark, root), duck(root_odd, RQ.REGISTRY_STREAM_INGEST_SQL),
+                keys=["loc_id", "date", "animal"])
