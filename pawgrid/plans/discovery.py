@@ -171,3 +171,16 @@ def store_ids_assign_job(spark: SparkSession, root: str, category: int = 1) -> D
     t = Tables(spark, root)
     stores = t.pet_stores.filter(F.col("category_id") == category).select("id", "loc_id", "place_id")
     return assign_ids(stores, t.districts, ASSIGNED_PREFIXES[category]).select("id", "new_id")
+
+
+def places_from_payloads(responses: DataFrame, payload_col: str = "payload", name_col: str = "name",
+                         place_id_col: str = "place_id") -> DataFrame:
+    """One store-detail row per fetched place-details response (see payload.flatten_place_details)."""
+    f = payload.flatten_place_details(payload_col, name_col, place_id_col)
+    extra = [c for c in responses.columns if c not in (payload_col, name_col, place_id_col)]
+    return responses.select(f.alias("_f"), *extra).select("_f.*", *extra)
+
+
+def hits_from_payloads(responses: DataFrame, keys: list[str], payload_col: str = "payload") -> DataFrame:
+    """One row per hit of each nearby-search response, with the response's request keys."""
+    return responses.select(*keys, F.inline(payload.flatten_search_results(payload_col)))
