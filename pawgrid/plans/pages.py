@@ -72,3 +72,24 @@ def listing_fields(pages: DataFrame, url_col: str = "url", html_col: str = "html
     return pages.select(url_col, f["name"].alias("name"), f["address"].alias("address"),
                         f["phone"].alias("phone"), f["rating"].alias("rating"),
                         f["rating_count"].alias("rating_count"), f["pet_rules"].alias("pet_rules"))
+
+
+# Class of the table listing shelters on a saved page.
+SHELTER_TABLE_CLASS = "table-hover"
+
+
+def shelter_table_rows(pages: DataFrame, url_col: str = "url", html_col: str = "html",
+                       css_class: str = SHELTER_TABLE_CLASS) -> DataFrame:
+    """One row per shelter in the listing table of each saved page.
+
+    serial_number and org_name are the first two cells' text; url, address
+    and phone_number come from the third (contact) cell.
+    """
+    rows = pages.select(url_col, F.posexplode(html.table_rows(html_col, css_class)).alias("row_no", "_cells"))
+    contact = html.contact_fields(F.element_at("_cells", 3))
+    return rows.select(
+        F.col(url_col).alias("page_url"), "row_no",
+        html.tag_text(F.element_at("_cells", 1), "").alias("serial_number"),
+        html.tag_text(F.element_at("_cells", 2), "").alias("org_name"),
+        contact["url"].alias("url"), contact["address"].alias("address"),
+        contact["phone_number"].alias("phone_number"))
