@@ -201,3 +201,24 @@ def shelter_curation_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
     return store.replace(curate_shelters(t.shelter_register, t.place_details, t.districts), "stores_shelter")
+
+
+def store_fact_table(search: DataFrame, hospitals: DataFrame, hotels: DataFrame, shelters: DataFrame) -> DataFrame:
+    """All curated stores of the six kinds (and 24-hour hospitals) in one table, by column name.
+
+    Ids carry their kind's prefix, so they stay unique across kinds; a place
+    found as two kinds keeps one row per kind.
+    """
+    frames = [f.select(*STORE_COLUMNS) for f in (search, hospitals, hotels, shelters)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def store_fact_union_job(spark: SparkSession, root: str) -> DataFrame:
+    """Curate every store kind and replace the stored store fact table with their union."""
+    store = TableStore.for_input(spark, root)
+    union = store_fact_table(store_curation_job(spark, root), hospital_register_curation_job(spark, root),
+                             hotel_register_curation_job(spark, root), shelter_curation_job(spark, root))
+    return store.replace(union, "store_facts")

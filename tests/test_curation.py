@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pawgrid.functions.text import CLOSURE_WORDS
 from pawgrid.plans import curation as C
 from pawgrid.plans.discovery import discover
+from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
 
 DETAIL_SCHEMA = T.StructType([
@@ -156,3 +157,15 @@ def test_shelter_curation_properties(spark, request, which):
     assert _dense(pdf["id"], "sh")
     in_six = t.shelter_register.filter(F.translate("CityName", "台", "臺").isin(list(C.SIX_CITIES))).count()
     assert len(pdf) <= in_six
+
+
+@pytest.mark.parametrize("which", ["root_mid", "root_odd"])
+def test_store_fact_union_holds_every_kind(spark, request, which):
+    root = request.getfixturevalue(which)
+    pdf = C.store_fact_union_job(spark, root).toPandas()
+    store = TableStore.for_input(spark, root)
+    parts = [store.read(n) for n in ("stores_search", "stores_hospital", "stores_hotel", "stores_shelter")]
+    assert list(pdf.columns) == C.STORE_COLUMNS
+    assert len(pdf) == sum(p.count() for p in parts)
+    assert pdf["id"].is_unique
+    assert {int(c) for c in pdf["category_id"]} >= {1, 2, 3, 4, 5, 6}
