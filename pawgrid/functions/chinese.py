@@ -1,16 +1,17 @@
 """Simplified -> traditional characters for Taiwanese place names and addresses.
 
-Only characters with a single traditional form are listed, so a plain
-character translation is exact. 后 is handled separately (后里 is a real
-district name). 台 is left alone; 台 -> 臺 is a separate, explicit step.
+Only characters with a single traditional form in addresses are listed, so
+a plain character translation is exact there (复 is always 復 in place names
+such as 復興區 and 光復路). 后 is handled separately (后里 is a real district
+name). 台 is left alone; 台 -> 臺 is a separate, explicit step.
 """
 
 # Simplified forms and their traditional forms, pairwise, as they appear in addresses:
 # 区區 园園 东東 兴興 湾灣 号號 丰豐 乐樂 华華 凤鳳 龙龍 长長 桥橋 阳陽 镇鎮 云雲
 # plus common address characters: 国國 门門 县縣 乡鄉 丽麗 义義 兰蘭 庄莊 宁寧 广廣
 # 汉漢 罗羅 陈陳 莲蓮 宝寶 万萬 楼樓 层層 馆館 医醫 宠寵 动動 诊診 养養 货貨 爱愛
-# 猫貓 车車 场場 业業 边邊 岛島 冈岡 岭嶺 庙廟 厂廠 线線 农農 渔漁 盐鹽 邻鄰 湿濕
-SIMPLIFIED = "区园东兴湾号丰乐华凤龙长桥阳镇云国门县乡丽义兰庄宁广汉罗陈莲宝万楼层馆医宠动诊养货爱猫车场业边岛冈岭庙厂线农渔盐邻湿"
-TRADITIONAL = "區園東興灣號豐樂華鳳龍長橋陽鎮雲國門縣鄉麗義蘭莊寧廣漢羅陳蓮寶萬樓層館醫寵動診養貨愛貓車場業邊島岡嶺廟廠線農漁鹽鄰濕"
+# 猫貓 车車 场場 业業 边邊 岛島 冈岡 岭嶺 庙廟 厂廠 线線 农農 渔漁 盐鹽 邻鄰 湿濕 复復
+SIMPLIFIED = "区园东兴湾号丰乐华凤龙长桥阳镇云国门县乡丽义兰庄宁广汉罗陈莲宝万楼层馆医宠动诊养货爱猫车场业边岛冈岭庙厂线农渔盐邻湿复"
+TRADITIONAL = "區園東興灣號豐樂華鳳龍長橋陽鎮雲國門縣鄉麗義蘭莊寧廣漢羅陳蓮寶萬樓層館醫寵動診養貨愛貓車場業邊島岡嶺廟廠線農漁鹽鄰濕復"
 
 assert len(SIMPLIFIED) == len(TRADITIONAL)

@@ -102,7 +102,7 @@ def test_weekly_hours_examples(spark):
 
 def test_address_examples(spark):
     raw = ["336台灣桃园市兴坑区36號", "大安區臺北市某路1號", "后里區中山路", "臺灣路竹區中山路", None,
-           "台中市霧峯區中正路", "403台中市西區民權路"]
+           "台中市霧峯區中正路", "403台中市西區民權路", "336台灣桃园市复兴区36號"]
     got = _one(spark, F.struct(text.normalize_address("v").alias("a"),
                                text.city_district(text.normalize_address("v")).alias("cd")), raw)
     assert got[0].a == "336臺灣桃園市興坑區36號"
@@ -113,6 +113,7 @@ def test_address_examples(spark):
     assert got[4].a is None and got[4].cd.city is None
     assert (got[5].cd.city, got[5].cd.district) == ("臺中市", "霧峰區")
     assert (got[6].cd.city, got[6].cd.district) == ("臺中市", "西區")
+    assert (got[7].cd.city, got[7].cd.district) == ("桃園市", "復興區")
 
 
 def test_phone_examples(spark):
