@@ -124,6 +124,12 @@ def parse_integer_text(col) -> Column:
     return F.coalesce(F.regexp_replace(F.trim(_c(col)), ",", "").try_cast("long"), F.lit(0).cast("long"))
 
 
+def parse_decimal_text(col, places: int = 3) -> Column:
+    """Number text with optional thousands commas to a double rounded to ``places``; anything else -> 0."""
+    value = F.regexp_replace(F.trim(_c(col)), ",", "").try_cast("double")
+    return F.round(F.coalesce(value, F.lit(0.0)), places)
+
+
 def is_null_like(col, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null, or text that trimmed and lower-cased is one of ``tokens``."""
     c = _c(col)

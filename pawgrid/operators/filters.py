@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawgrid.functions.text import CLOSURE_WORDS, NO_INFO, has_any, nullify_tokens
@@ -58,3 +58,18 @@ def assign_category(df: DataFrame, category_col: str = "category_id", hours_col:
     is24 = (F.col(category_col) == 1) & (F.col(hours_col) == F.lit(168.0))
     return df.withColumn(category_col, F.when(F.coalesce(is24, F.lit(False)), F.lit(7))
                          .otherwise(F.col(category_col)).cast("int"))
+
+
+def drop_through_marker(df: DataFrame, col: str, marker: str, count: int, partition: Sequence[str],
+                        order: Sequence[str]) -> DataFrame:
+    """Keep only rows after the ``count``-th row whose ``col`` contains ``marker``, per ``partition``.
+
+    For sheets whose header block ends with a repeated total row (for
+    example the second 總計). A running count over each sheet's rows, in
+    ``order``, marks the cut; a sheet with fewer markers keeps no rows.
+    Sheets are bounded in size, so a window per sheet is small.
+    """
+    hit = F.coalesce(F.col(col).contains(marker), F.lit(False)).cast("int")
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    seen = F.sum(hit).over(w)
+    return df.withColumn("_seen", seen).filter(F.col("_seen") >= count).filter(hit == 0).drop("_seen")

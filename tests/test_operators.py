@@ -7,7 +7,8 @@ from pawgrid.functions.html import visible_text
 from pawgrid.functions.payload import parse_list
 from pawgrid.operators.common import (conform, drop_strict, preview, rename_positional, rename_synonyms, stamp,
                                       union_all, union_pairs)
-from pawgrid.operators.filters import require
+from pawgrid.functions.text import parse_decimal_text
+from pawgrid.operators.filters import drop_through_marker, require
 from pawgrid.operators.lookups import attach_category
 from pawgrid.operators.quantiles import attach_group_quantiles
 from pawgrid.operators.scores import availability, bayes_rating, robust_scale
@@ -93,3 +94,17 @@ def test_scale_settings():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_drop_through_second_total(spark):
+    rows = [("A", 0, "面積表"), ("A", 1, "總計"), ("A", 2, "說明"), ("A", 3, "總計 合計"), ("A", 4, "中正區"),
+            ("A", 5, None), ("A", 6, "大同區"), ("B", 0, "總計"), ("B", 1, "西區")]
+    df = spark.createDataFrame(rows, "sheet string, row_no int, location string")
+    got = sorted((r.sheet, r.row_no) for r in drop_through_marker(df, "location", "總計", 2, ["sheet"],
+                                                                  ["row_no"]).collect())
+    assert got == [("A", 4), ("A", 5), ("A", 6)]
+
+
+def test_parse_decimal_text(spark):
+    df = spark.createDataFrame([("1,234.5678",), (" 2.0004 ",), ("-",), (None,)], "v string")
+    assert [r.a for r in df.select(parse_decimal_text("v").alias("a")).collect()] == [1234.568, 2.0, 0.0, 0.0]
