@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from pawgrid.plans.discovery import hits_from_payloads, places_from_payloads
 from pawgrid.sources import files
 
 SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("phone", T.StringType()),
@@ -85,3 +86,28 @@ def test_register_views_layers(spark):
     files.register_views(spark, base_values=base)
     files.register_views(spark, per_key=spark.sql("SELECT k, avg(v) AS m FROM base_values GROUP BY k"))
     assert sorted(map(tuple, spark.sql("SELECT * FROM per_key").collect())) == [(1, 3.0), (2, 1.0)]
+
+
+def test_search_and_detail_responses(spark):
+    # Made-up API responses: three hits (one without a location), an error page and unreadable text.
+    search = spark.createDataFrame([
+        ("p1", '{"status": "OK", "results": [{"name": "甲", "place_id": "A", "business_status": "OPERATIONAL", '
+               '"geometry": {"location": {"lat": 25.0, "lng": 121.5}}}, {"name": "乙", "place_id": "B"}, '
+               '{"name": "丙", "place_id": "C", "business_status": "CLOSED_PERMANENTLY", '
+               '"geometry": {"location": {"lng": 120.1, "lat": 22.9}}}]}'),
+        ("p2", '{"status": "ZERO_RESULTS", "results": []}'),
+        ("p3", "<html>busy</html>"),
+    ], "point string, payload string")
+    got = sorted(tuple(r) for r in hits_from_payloads(search, ["point"]).collect())
+    assert got == [("p1", "丙", "C", "CLOSED_PERMANENTLY", 22.9, 120.1), ("p1", "乙", "B", None, None, None),
+                   ("p1", "甲", "A", "OPERATIONAL", 25.0, 121.5)]
+    details = spark.createDataFrame([
+        ("A", "甲店", '{"status": "OK", "result": {"name": "甲", "adr_address": "<span class=\\"street-address\\">'
+                      '中山路1號</span>, <span class=\\"locality\\">臺北市</span>", "formatted_phone_number": '
+                      '"02 1234 5678", "reviews": [{"time": 5}, {"time": 9}]}}'),
+        ("B", "乙店", '{"status": "NOT_FOUND"}'),
+    ], "place_id string, name string, payload string")
+    rows = {r.place_id: r for r in places_from_payloads(details).collect()}
+    assert (rows["A"].name, rows["A"].address, rows["A"].phone, rows["A"].review_times) == (
+        "甲", "中山路1號, 臺北市", "0212345678", [5, 9])
+    assert rows["B"].name == "乙店" and rows["B"].address is None and rows["B"].review_times is None
