@@ -4,11 +4,13 @@ Writing an intermediate table and reading it back is how long jobs cut their
 lineage: a lost executor then recomputes from the written table, not from the
 raw inputs. The store lives in a shared folder: ``pawgrid.store.dir`` when set,
 otherwise the session's ``spark.sql.warehouse.dir``. Each input folder gets its
-own namespace so tables computed from different inputs never mix.
+own namespace (base name plus a hash of the path), so tables computed from
+different inputs never mix.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -18,8 +20,10 @@ STORE_CONF = "pawgrid.store.dir"
 
 
 def _namespace_for(root: str) -> str:
-    base = os.path.basename(os.path.normpath(root)) or "default"
-    return re.sub(r"[^0-9A-Za-z_.-]", "_", base)
+    """Folder name for tables computed from ``root``: its base name plus a short hash of the full path."""
+    norm = os.path.normpath(root)
+    base = re.sub(r"[^0-9A-Za-z_.-]", "_", os.path.basename(norm) or "default")
+    return f"{base}-{hashlib.sha1(norm.encode('utf-8')).hexdigest()[:8]}"
 
 
 def _rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
