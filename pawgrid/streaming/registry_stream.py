@@ -53,7 +53,8 @@ def start_ingest(spark: SparkSession, source_dir: str, districts: DataFrame, sto
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_dir)
-    dims = districts.select("loc_id", "city", "district").cache()
+    # The district table is small and read again by each batch; nothing is cached across batches.
+    dims = districts.select("loc_id", "city", "district")
     writer = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, store, dims))
               .option("checkpointLocation", checkpoint or store.path("_streams/registry_ingest")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -163,3 +163,16 @@ def test_assign_ids_order_and_width(spark):
     assert got["s0"] == "hp0001" and got["s2"] == "hp0002"
     assert got["s1"] == "hp5026" and got["s10049"] == "hp10050"
     assert len(set(got.values())) == 10050
+
+
+def test_coverage_ellipses_are_closed_rings_on_the_radius(spark, root_mid):
+    rows = D.coverage_ellipses_job(spark, root_mid).collect()
+    inside = D.points_within_city_job(spark, root_mid).count()
+    assert len(rows) == inside > 0
+    for r in rows[:200]:
+        assert abs(r.radius_lat - 3000 / 111000) < 1e-12 and r.radius_lng > r.radius_lat
+        ring = r.footprint
+        assert len(ring) == 65 and abs(ring[0].lat - ring[-1].lat) < 1e-9 and abs(ring[0].lng - ring[-1].lng) < 1e-9
+        for p in ring:
+            u = ((p.lat - r.lat) / r.radius_lat) ** 2 + ((p.lng - r.lng) / r.radius_lng) ** 2
+            assert abs(u - 1.0) < 1e-9

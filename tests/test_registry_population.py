@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -106,3 +107,24 @@ def test_stream_job_reads_a_folder_of_delivery_files(spark, root_odd):
         os.path.join(root, "registry_raw.parquet"))
     assert_same(S.registry_stream_ingest_job(spark, root), duck(root_odd, RQ.REGISTRY_STREAM_INGEST_SQL),
                 keys=["loc_id", "date", "animal"])
+
+
+@pytest.mark.parametrize("which", ["root_mid", "root_odd"])
+def test_fill_down_city_headers_matches_scan(spark, request, which):
+    root = request.getfixturevalue(which)
+    cells = spark.read.parquet(f"{root}/population_sheet.parquet").dropDuplicates(["sheet", "row_no"]).collect()
+    header_row = re.compile(r"戶數|人口|^\s*[^\s\d]{2}[市縣]\s*$")
+    city_of = re.compile(r"^\s*([^\s\d]{2}[市縣])")
+    want = {}
+    for sheet in {c.sheet for c in cells}:
+        current = None
+        for c in sorted((c for c in cells if c.sheet == sheet), key=lambda c: c.row_no):
+            d = c.district
+            is_header = False
+            if d is not None and header_row.search(d):
+                m = city_of.match(d.replace("台", "臺"))
+                if m:
+                    current, is_header = m.group(1), True
+            want[(sheet, c.row_no)] = (current, is_header)
+    got = {(r.sheet, r.row_no): (r.city, r.is_header) for r in P.fill_down_city_headers_job(spark, root).collect()}
+    assert got == want
