@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pawgrid.operators import scores as S
-from pawgrid.plans.convenience import _frame_norms, convenience_index_job, view_norms
+from pawgrid.plans.convenience import CONVENIENCE_SCORE_TABLE, _frame_norms, convenience_index_job, view_norms
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
 
@@ -52,8 +52,14 @@ def attraction_index_view_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_quadrants_job(spark: SparkSession, root: str) -> DataFrame:
-    """Mature / saturated / growth / low-activity label per district."""
+    """Mature / saturated / growth / low-activity label per district.
+
+    The attraction index reuses the scaled category scores that the
+    convenience index job has just written, instead of computing them again.
+    """
+    t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
     pci = convenience_index_job(spark, root)
-    sai = attraction_index_job(spark, root)
+    norms = store.read(CONVENIENCE_SCORE_TABLE)
+    sai = store.replace(_attraction(t, norms), "attraction_index")
     return store.replace(S.market_quadrants(pci, sai), "market_quadrants")

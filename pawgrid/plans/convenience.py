@@ -74,6 +74,10 @@ def city_only_index_job(spark: SparkSession, root: str) -> DataFrame:
     return S.city_only_index(_frame_norms(Tables(spark, root)))
 
 
+# Stored district-category score table: loc_id, category_id, raw, norm_city, norm_all.
+CONVENIENCE_SCORE_TABLE = "convenience_score"
+
+
 def convenience_scores(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Compute and store the store-score and district-category score tables.
 
@@ -87,7 +91,7 @@ def convenience_scores(spark: SparkSession, root: str, store: TableStore | None
     raw = S.category_raw_scores(scores, S.net_pets(t.regis_daily, "frame"), "frame")
     norms = S.robust_scale(raw)
     category = raw.join(norms, ["loc_id", "category_id"], "inner")
-    return store.replace(category, "convenience_score")
+    return store.replace(category, CONVENIENCE_SCORE_TABLE)
 
 
 def convenience_index_job(spark: SparkSession, root: str) -> DataFrame:
