@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,12 +52,10 @@ class RowAudit:
         self._out = None
 
     def before(self, df: DataFrame) -> DataFrame:
-        from pyspark.sql import Observation
         self._in = Observation(f"{self.name}_in")
         return df.observe(self._in, F.count(F.lit(1)).alias("rows"))
 
     def after(self, df: DataFrame) -> DataFrame:
-        from pyspark.sql import Observation
         self._out = Observation(f"{self.name}_out")
         return df.observe(self._out, F.count(F.lit(1)).alias("rows"))
 
