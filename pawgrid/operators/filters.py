@@ -32,8 +32,9 @@ def licensed_boarding(df: DataFrame) -> DataFrame:
     exactly N; null busitem or state_flag drops the row.
     """
     item, flag = F.col("busitem"), F.col("state_flag")
-    keep = item.contains("C") & ~item.contains("A") & (flag == F.lit("N"))
-    return df.filter(F.coalesce(keep, F.lit(False)))
+    # A null condition drops the row, so no null guard is needed and the
+    # predicates stay simple enough to reach the Parquet scan.
+    return df.filter((flag == F.lit("N")) & item.contains("C") & ~item.contains("A"))
 
 
 def fill_defaults(df: DataFrame, text_cols: Sequence[str] = ("name", "business_status", "address", "phone",
