@@ -218,7 +218,7 @@ def city_only_index(norms: DataFrame, weights: dict[int, float] = CATEGORY_WEIGH
 
 
 def convenience_index_view(norms: DataFrame, weights: dict[int, float] = CATEGORY_WEIGHTS) -> DataFrame:
-    """PCI as the SQL views compute it: missing norms count 0.5, sums rounded first."""
+    """PCI in the view profile: missing norms count 0.5, sums rounded first."""
     w = weight_of("category_id", weights)
     base = norms.groupBy("loc_id").agg(
         F.round(F.sum(F.coalesce(F.col("norm_city"), F.lit(0.5)) * w), 2).alias("city_score_weighted"),
@@ -302,7 +302,7 @@ def attraction_index(stats: DataFrame, potential: DataFrame, space: DataFrame, m
 def attraction_index_view(districts: DataFrame, regis: DataFrame, stores: DataFrame,
                           city_scores: DataFrame, exponents: tuple[float, float, float] = SAI_EXPONENTS
                           ) -> DataFrame:
-    """SAI as the SQL script computes it.
+    """SAI in the view profile.
 
     Gross registrations (no removals), maturity = mean of the district's
     city-only index / 10, min-max statistics over all rows, divisions by zero

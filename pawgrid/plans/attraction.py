@@ -42,7 +42,7 @@ def attraction_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attraction_index_view_job(spark: SparkSession, root: str) -> DataFrame:
-    """SAI as the SQL script computes it: gross registrations, per-district maturity."""
+    """SAI in the view profile: gross registrations, per-district maturity, rounded results."""
     t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
     norms = store.replace(view_norms(t), "convenience_score_view")

@@ -121,7 +121,7 @@ def view_norms(t: Tables) -> DataFrame:
 
 
 def convenience_index_view_job(spark: SparkSession, root: str) -> DataFrame:
-    """District PCI and ranks as the layered SQL views compute them."""
+    """District PCI and ranks in the view profile (missing norms count 0.5, sums rounded first)."""
     t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
     norms = store.replace(view_norms(t), "convenience_score_view")
