@@ -4,8 +4,9 @@ Two profiles exist. ``frame`` is the scheduled batch computation; ``view`` is
 the layered SQL-view computation, which floors each day's net registrations at
 zero, clamps opening hours, counts a missing rating as 0 and rounds each
 intermediate sum. Every function here is DataFrame -> DataFrame; grouping is a
-hash aggregate (map-side combined) and per-group statistics are joined back,
-never computed with a window over a whole group.
+hash aggregate (map-side combined), per-group statistics are joined back and
+table-wide ones (min, max, medians) are read as scalar subqueries; none is
+computed with a window over a whole group.
 
 Notation: n = store count of a district and category, v = a store's review
 count, R = its rating, C = the mean rating of its district and category,
