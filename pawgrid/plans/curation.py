@@ -34,14 +34,18 @@ def _with_district(df: DataFrame, address_col: str, districts: DataFrame) -> Dat
     return lookups.resolve_location(parsed, districts).drop("city", "district")
 
 
-def _detail_fields(d: DataFrame) -> DataFrame:
-    """Store attributes from a detail row (defaults filled, phone and hours parsed)."""
+def _detail_fields(d: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Store attributes from a detail row (defaults filled, phone and hours parsed), plus ``keep`` columns.
+
+    Callers join details to the places they curate first, so the parsing
+    runs only on rows that become stores.
+    """
     d = filters.fill_defaults(d)
     return d.select(
         "place_id", "name", F.col("business_status").alias("buss_status"), F.col("address").alias("raw_address"),
         text.normalize_phone("phone").alias("phone"), hours.weekly_hours("opening_hours").alias("op_hours"),
         "rating", "rating_total", payload.newest_review_date("review_times").alias("newest_review"),
-        "longitude", "latitude", "map_url", "website", F.col("fetched_at").alias("update_time"))
+        "longitude", "latitude", "map_url", "website", F.col("fetched_at").alias("update_time"), *keep)
 
 
 def search_store_rows(places: DataFrame, details: DataFrame, districts: DataFrame) -> DataFrame:
@@ -55,7 +59,8 @@ def search_store_rows(places: DataFrame, details: DataFrame, districts: DataFram
         F.col("category_id").isNotNull())
     latest = lookups.latest_details(details.filter(F.col("address").isNotNull()))
     latest = filters.exclude_keywords(latest, "name")
-    return _with_district(_detail_fields(latest).join(p, "place_id", "inner"), "raw_address", districts)
+    return _with_district(_detail_fields(latest.join(p, "place_id", "inner"), ("category_id",)), "raw_address",
+                          districts)
 
 
 def with_continued_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
@@ -141,7 +146,8 @@ def curate_register(register: DataFrame, details: DataFrame, districts: DataFram
     m = matched_register(register.dropDuplicates(), details, name_col, address_col, latest)
     m = first_by(m, ["place_id"], ["source_query"], ["reg_city", "reg_district"] +
                  ([phone_col] if phone_col else []))
-    rows = filters.keep_operational(_detail_fields(latest), "buss_status").join(m, "place_id", "inner")
+    matched = filters.keep_operational(latest, "business_status").join(m, "place_id", "inner")
+    rows = _detail_fields(matched, tuple(c for c in m.columns if c != "place_id"))
     if phone_col:
         rows = rows.withColumn("phone", F.coalesce("phone", text.normalize_phone(text.strip_label(phone_col))))
     rows = _with_district(rows, "raw_address", districts)
