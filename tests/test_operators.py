@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pawgrid.__main__ import available_jobs, main
 from pawgrid.functions.html import visible_text
 from pawgrid.functions.payload import parse_list
 from pawgrid.operators.common import (conform, drop_strict, preview, rename_positional, rename_synonyms, stamp,
@@ -108,3 +109,12 @@ def test_drop_through_second_total(spark):
 def test_parse_decimal_text(spark):
     df = spark.createDataFrame([("1,234.5678",), (" 2.0004 ",), ("-",), (None,)], "v string")
     assert [r.a for r in df.select(parse_decimal_text("v").alias("a")).collect()] == [1234.568, 2.0, 0.0, 0.0]
+
+
+def test_command_line_lists_and_runs_jobs(spark, root_small, capsys, tmp_path):
+    jobs = available_jobs()
+    assert {"convenience_index", "store_discovery", "registry_stream_ingest"} <= set(jobs)
+    assert main(["--list"]) == 0 and "convenience_index:" in capsys.readouterr().out
+    out = str(tmp_path / "pci")
+    assert main(["net_pets_frame", root_small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs["net_pets_frame"](spark, root_small).count()
