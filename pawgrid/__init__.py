@@ -12,6 +12,8 @@ Layout:
     sources/    table reading and the table store the jobs write to
     plans/      end-to-end jobs taking (spark, root) and returning a DataFrame
     streaming/  the Structured Streaming registration ingest
+
+Run a job from the command line with ``python -m pawgrid JOB ROOT --out PATH``.
 """
 
 __version__ = "0.1.0"
