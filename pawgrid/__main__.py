@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m pawgrid", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, e.g. convenience_index")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", help="write the result here (Parquet unless --format says otherwise)")
+    parser.add_argument("--out", help="write the result to this new path (Parquet unless --format says otherwise)")
     parser.add_argument("--format", default="parquet", help="output format (parquet, csv, json)")
     parser.add_argument("--input-bytes", type=int, help="input size, to size shuffle partitions and splits")
     parser.add_argument("--cores", type=int, default=8, help="executor cores in total, with --input-bytes")
@@ -59,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
         apply_settings(spark, scale_settings(args.input_bytes, args.cores))
     result = jobs[args.job](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").format(args.format).option("header", True).save(args.out)
+        # An existing output path is never replaced: the write fails instead.
+        result.write.mode("errorifexists").format(args.format).option("header", True).save(args.out)
     else:
         result.show(20, truncate=False)
     return 0

@@ -82,10 +82,11 @@ def unwrap_envelope(df: DataFrame, schema: T.StructType, col: str = "payload",
     return exploded.select(*keep, "_r.*")
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, bom: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, bom: bool = False, mode: str = "errorifexists") -> None:
     """Write CSV part files; with ``bom`` each file starts with a UTF-8 byte-order mark.
 
     The mark is written by prefixing the first header name, so it needs ``header``.
+    By default an existing ``path`` makes the write fail rather than be replaced.
     """
     out = df
     if bom:
