@@ -128,3 +128,16 @@ def test_fill_down_city_headers_matches_scan(spark, request, which):
             want[(sheet, c.row_no)] = (current, is_header)
     got = {(r.sheet, r.row_no): (r.city, r.is_header) for r in P.fill_down_city_headers_job(spark, root).collect()}
     assert got == want
+
+
+def test_snapshots_keep_older_dates_and_rerun_in_place(spark, root_odd):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pawgrid-snap-"), "snap")
+    first = {r.table_name: r.rows for r in R.snapshot(spark, root_odd, store, dt.date(2025, 1, 1)).collect()}
+    R.snapshot(spark, root_odd, store, dt.date(2025, 2, 1)).collect()
+    again = {r.table_name: r.rows for r in R.snapshot(spark, root_odd, store, dt.date(2025, 1, 1)).collect()}
+    assert first == again
+    for name in R.SNAPSHOT_TABLES:
+        table = store.read(f"snapshots/{name}")
+        per_date = {r.snapshot_date: r["count"] for r in table.groupBy("snapshot_date").count().collect()}
+        want = spark.read.parquet(f"{root_odd}/{name}.parquet").count()
+        assert len(per_date) == 2 and set(per_date.values()) == {want} and first[name] == want
