@@ -3,7 +3,7 @@
 import re
 
 from pawgrid.operators import scores as S
-from pawgrid.plans import cleaning
+from pawgrid.plans import cleaning, registry
 from pawgrid.plans.discovery import discover
 from pawgrid.sources.tables import Tables
 
@@ -36,3 +36,10 @@ def test_filters_reach_the_scan(spark, root_mid):
     assert "IsNotNull(source_query)" in pushed
     [(_, pushed)] = scans(cleaning.licensed_boarding_job(spark, root_mid))
     assert "EqualTo(state_flag,N)" in pushed and "StringContains(busitem,C)" in pushed
+
+
+def test_dimension_joins_are_broadcast(spark, root_mid):
+    t = Tables(spark, root_mid)
+    out, _ = registry.registry_daily(t.registry_raw, t.districts)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
