@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pawgrid.functions import text
 from pawgrid.operators import ids
 from pawgrid.operators.audit import RowAudit
-from pawgrid.operators.filters import drop_summary_rows
+from pawgrid.operators.filters import drop_summary_rows, drop_through_marker
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
 
@@ -89,3 +89,30 @@ def fill_down_city_headers_job(spark: SparkSession, root: str) -> DataFrame:
                                                header))
     filled = ids.fill_down(marked, "header", ["sheet"], ["row_no"], "city")
     return filled.select("sheet", "row_no", "district", "city", F.col("header").isNotNull().alias("is_header"))
+
+
+# A city header row in the area workbook: a bare city name.
+AREA_CITY_ROW = r"^[^\s\d]{2}市$"
+
+
+def area_dimension(cells: DataFrame, population: DataFrame) -> DataFrame:
+    """District dimension (loc_id, city, district, area, population) from area-workbook rows.
+
+    ``cells`` holds (sheet, row_no, location, area) in sheet order; everything
+    through the second 總計 row of a sheet is header material and dropped.
+    City header rows are carried down to the district rows below them; names
+    lose ※ and white space and 台 becomes 臺; area is read to three places.
+    Districts without a census population are dropped; codes are the city
+    code plus the district's three-digit position in its city.
+    """
+    body = drop_through_marker(cells, "location", "總計", 2, ["sheet"], ["row_no"])
+    named = body.withColumn("_loc", text.clean_region("location"))
+    marked = named.withColumn("_header", F.when(F.col("_loc").rlike(AREA_CITY_ROW), F.col("_loc")))
+    filled = ids.fill_down(marked, "_header", ["sheet"], ["row_no"], "city")
+    rows = filled.filter(F.col("_header").isNull() & F.col("city").isNotNull() & F.col("_loc").endswith("區"))
+    dims = rows.select("city", F.col("_loc").alias("district"), text.parse_decimal_text("area", 3).alias("area"),
+                       "row_no")
+    pop = population.select("city", "district", "population")
+    joined = dims.join(pop, ["city", "district"], "inner").filter(F.col("population").isNotNull())
+    coded = district_codes(joined.select("city", "district", "row_no")).join(joined, ["city", "district"])
+    return coded.select("loc_id", "city", "district", "area", F.col("population").cast("long"))

@@ -141,3 +141,17 @@ def test_snapshots_keep_older_dates_and_rerun_in_place(spark, root_odd):
         per_date = {r.snapshot_date: r["count"] for r in table.groupBy("snapshot_date").count().collect()}
         want = spark.read.parquet(f"{root_odd}/{name}.parquet").count()
         assert len(per_date) == 2 and set(per_date.values()) == {want} and first[name] == want
+
+
+def test_area_dimension_from_area_sheet(spark):
+    # A made-up area workbook: header block through the second total, city header rows, district rows.
+    rows = [("s", 0, "土地面積", None), ("s", 1, "總計", "36197.0"), ("s", 2, "說明", None), ("s", 3, "總計", "1"),
+            ("s", 4, "臺北市", "271.8"), ("s", 5, "中正區", "7.6071"), ("s", 6, "※大安 區", "11,3614.0"),
+            ("s", 7, "台中市", "2214.9"), ("s", 8, "西區", "5.7042"), ("s", 9, "北屯區", "62.7034"),
+            ("s", 10, "南區", "6.8"), ("s", 11, None, None)]
+    cells = spark.createDataFrame(rows, "sheet string, row_no long, location string, area string")
+    pop = spark.createDataFrame([("臺北市", "中正區", 150000), ("臺北市", "大安區", 300000), ("臺中市", "西區", 110000),
+                                 ("臺中市", "北屯區", 290000)], "city string, district string, population long")
+    got = sorted(map(tuple, P.area_dimension(cells, pop).collect()))
+    assert got == [("TPE001", "臺北市", "中正區", 7.607, 150000), ("TPE002", "臺北市", "大安區", 113614.0, 300000),
+                   ("TXG001", "臺中市", "西區", 5.704, 110000), ("TXG002", "臺中市", "北屯區", 62.703, 290000)]
