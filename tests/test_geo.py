@@ -12,9 +12,10 @@ from .geo_reference import bounds_to_python, haversine, strictly_inside
 from .oracle import assert_same, duck
 
 
-def test_grid_matches_sql(spark, root_mid):
-    assert_same(D.search_grid_points_job(spark, root_mid), duck(root_mid, Q.SEARCH_GRID_POINTS_SQL),
-                keys=["city", "i", "j"])
+@pytest.mark.parametrize("which", ["root_mid", "root_odd"])
+def test_grid_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(D.search_grid_points_job(spark, root), duck(root, Q.SEARCH_GRID_POINTS_SQL), keys=["city", "i", "j"])
 
 
 @pytest.mark.parametrize("which", ["root_mid", "root_odd"])
