@@ -153,3 +153,31 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     [_profile_count(c) for c in _PROFILE_COLUMNS]
     + ["SELECT 'category_id=' || CAST(category_id AS VARCHAR) AS column_name, CAST(count(*) AS BIGINT) AS nulls "
        "FROM pet_stores GROUP BY category_id"])
+
+# Weekly open hours: quoted day items; 休息 0, 24 小時營業 24, else comma-separated HH:MM–HH:MM spans
+# (en dash or hyphen) summed modulo a day; any unreadable span makes the day 0.
+_SPAN_RE = "^([01]?[0-9]|2[0-3]):([0-5][0-9])\\s*[–-]\\s*([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+WEEKLY_OPEN_HOURS_SQL = f"""
+WITH items AS (
+  SELECT place_id, fetched_at,
+         regexp_extract_all(coalesce(opening_hours, ''), '[''"]([^''"]*)[''"]', 1) AS its
+  FROM place_details),
+days AS (
+  SELECT place_id, fetched_at,
+         list_transform(its, lambda it: CASE WHEN len(string_split(it, ': ')) < 2 THEN NULL
+                                        ELSE trim(string_split(it, ': ')[2]) END) AS vals
+  FROM items),
+hours AS (
+  SELECT place_id, fetched_at, list_transform(vals, lambda v:
+    CASE WHEN v IS NULL THEN 0.0
+         WHEN v = '休息' THEN 0.0
+         WHEN v = '24 小時營業' THEN 24.0
+         WHEN list_bool_and(list_transform(string_split(v, ','), lambda s: regexp_full_match(trim(s), '{_SPAN_RE}')))
+         THEN list_sum(list_transform(string_split(v, ','), lambda s:
+                ((CAST(regexp_extract(trim(s), '{_SPAN_RE}', 3) AS INTEGER) * 60
+                  + CAST(regexp_extract(trim(s), '{_SPAN_RE}', 4) AS INTEGER)
+                  - CAST(regexp_extract(trim(s), '{_SPAN_RE}', 1) AS INTEGER) * 60
+                  - CAST(regexp_extract(trim(s), '{_SPAN_RE}', 2) AS INTEGER)) % 1440 + 1440) % 1440)) / 60.0
+         ELSE 0.0 END) AS hs
+  FROM days)
+SELECT place_id, fetched_at, coalesce(list_sum(hs), 0.0) AS op_hours FROM hours"""

@@ -28,6 +28,7 @@ SQL_CASES = [
     (C.pending_detail_lookups_job, Q.PENDING_DETAIL_LOOKUPS_SQL, ["place_id"]),
     (C.search_run_summary_job, Q.SEARCH_RUN_SUMMARY_SQL, ["run_date", "city", "keyword"]),
     (C.first_lookup_match_job, Q.FIRST_LOOKUP_MATCH_SQL, ["source_query"]),
+    (C.weekly_open_hours_job, Q.WEEKLY_OPEN_HOURS_SQL, ["place_id", "fetched_at", "op_hours"]),
     (C.column_profile_job, Q.COLUMN_PROFILE_SQL, ["column_name"]),
 ]
 
