@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +35,9 @@ def held_out(doc_id: Column) -> Column:
     """True for the documents that no model may learn from (null ids are training rows)."""
     fold = F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_FOLDS
     return F.coalesce(fold == HELD_OUT_FOLD, F.lit(False))
+
+
+def share(spark: SparkSession, model) -> Callable[[], object]:
+    """Broadcast a fitted model of bounded size; the returned function loads it inside a task."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: pickle.loads(packed.value)
