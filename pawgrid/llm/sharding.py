@@ -32,7 +32,7 @@ def differencing(parts: np.ndarray) -> np.ndarray:
     """
     n, k = parts.shape
     order = np.argsort(-parts, axis=1, kind="stable")  # columns of each node, largest part first
-    sums = [np.take_along_axis(parts, order, axis=1)[i] for i in range(n)]
+    sums = list(np.take_along_axis(parts, order, axis=1))
     heap = [(-int(s[0] - s[-1]), i) for i, s in enumerate(sums)]
     heapq.heapify(heap)
     joins = []  # (left, right, where the left's and the right's columns go)
