@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,3 +43,30 @@ def share(spark: SparkSession, model) -> Callable[[], object]:
     """Broadcast a fitted model of bounded size; the returned function loads it inside a task."""
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
     return lambda: pickle.loads(packed.value)
+
+
+def sum_arrays(df: DataFrame, tally: Callable[[Iterator[pd.DataFrame]], np.ndarray], length: int,
+               dtype: str = "uint32") -> np.ndarray:
+    """Sum the arrays of ``length`` numbers that ``tally`` makes of each partition.
+
+    The arrays are shuffled and added in blocks, so neither a task nor the
+    driver ever holds more than a few of them.
+    """
+    block = min(length, 1 << 14)
+
+    def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = tally(batches).astype(dtype).reshape(-1, block)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pd.DataFrame({"block": used, "sums": [blocks[i].tobytes() for i in used]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(block, dtype=dtype)
+        for sums in rows["sums"]:
+            total += np.frombuffer(sums, dtype=dtype)
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "sums": [total.tobytes()]})
+
+    out = np.zeros((length // block, block), dtype=dtype)
+    schema = "block long, sums binary"
+    for row in df.mapInPandas(make, schema).groupBy("block").applyInPandas(add, schema).collect():
+        out[row["block"]] = np.frombuffer(row["sums"], dtype=dtype)
+    return out.ravel()

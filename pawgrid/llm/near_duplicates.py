@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawgrid.llm.common import materialize, read, share
+from pawgrid.llm.common import materialize, read, share, sum_arrays
 from pawgrid.llm.components import components
 from pawgrid.llm.words import WHITE_SPACE, bounds, mix, stretches
 from pawgrid.operators.common import broadcast_checked
@@ -55,29 +55,16 @@ def prefix_length(size: int, similarity: int, matches: int = 1) -> int:
 
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """How many texts hold a shingle, summed over all that share its slot."""
-    spark = docs.sparkSession
-    bits = int(np.clip(np.ceil(np.log2(max(docs.count(), 1) + 1)) + 4, 16, 26))
-    block = 1 << 14
+    bits = int(np.clip(np.ceil(np.log2(docs.count() + 1)) + 4, 16, 26))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         counts = np.zeros(1 << bits, dtype=np.uint32)
         for batch in batches:
             for sets in shingle_sets(batch["text"], width):
                 np.add.at(counts, sets >> np.uint64(64 - bits), 1)
-        counts = counts.reshape(-1, block)
-        used = np.flatnonzero(counts.any(axis=1))
-        yield pd.DataFrame({"block": used, "counts": [counts[i].tobytes() for i in used]})
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, dtype=np.uint32).astype(np.uint64) for c in rows["counts"])
-        top = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
-        return pd.DataFrame({"block": rows["block"].iloc[:1], "counts": [top.tobytes()]})
-
-    schema = "block long, counts binary"
-    total = np.zeros((1 << bits) // block * block, dtype=np.uint32).reshape(-1, block)
-    for row in docs.select("text").mapInPandas(count, schema).groupBy("block").applyInPandas(add, schema).collect():
-        total[row["block"]] = np.frombuffer(row["counts"], dtype=np.uint32)
-    return total.ravel()
+        return counts
+
+    return sum_arrays(docs.select("text"), count, 1 << bits)
 
 
 def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
