@@ -55,7 +55,7 @@ def prefix_length(size: int, similarity: int, matches: int = 1) -> int:
 
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """How many texts hold a shingle, summed over all that share its slot."""
-    bits = int(np.clip(np.ceil(np.log2(docs.count() + 1)) + 4, 16, 26))
+    bits = int(np.clip(np.ceil(np.log2(docs.count() + 1)) + 5, 16, 26))
 
     def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         counts = np.zeros(1 << bits, dtype=np.uint32)
@@ -96,11 +96,15 @@ def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SI
     # Texts with equal sets are one class, named by its smallest id.
     classes = materialize(sets.filter("n_shingles > 0 and doc_id is not null").groupBy("key", "n_shingles").agg(
         F.min(F.struct("doc_id", "prefix")).alias("first")).select("key", "n_shingles", "first.*"))
-    tokens = classes.select("doc_id", F.explode("prefix").alias("token"))
-    meeting = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter(
-        "low < high").select("token", "low")
-    groups = components(tokens.join(broadcast_checked(materialize(meeting), BROADCAST_ROWS), "token")
-                        .select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    tokens = classes.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
+    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter(
+        "low < high").select("token")
+    # Linked sets differ little in size, so they lie in the same size band or in neighbouring ones.
+    band = F.floor(F.log("n_shingles") / (1.0001 * float(np.log(100 / similarity))))
+    met = materialize(tokens.join(broadcast_checked(materialize(shared), BROADCAST_ROWS), "token").select(
+        "doc_id", "token", F.explode(F.array(band, band + 1)).alias("band")))
+    low = met.groupBy("token", "band").agg(F.min("doc_id").alias("low"))
+    groups = components(met.join(low, ["token", "band"]).select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
     linked = components(_links(docs, materialize(groups), width, similarity))
 
     found = classes.join(broadcast_checked(linked, BROADCAST_ROWS), F.col("doc_id") == F.col("node"), "left").select(
