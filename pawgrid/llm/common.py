@@ -17,8 +17,20 @@ from pawgrid.session import ensure_checkpoint_dir
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 4, 2
 
 
+#: Rows handed to Python at a time: texts are long, and workers small.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Keep the session from handing more rows to Python at a time than ``BATCH_ROWS``."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Table ``table`` of the folder ``root``."""
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
@@ -41,6 +53,7 @@ def held_out(doc_id: Column) -> Column:
 
 def share(spark: SparkSession, model) -> Callable[[], object]:
     """Broadcast a fitted model of bounded size; the returned function loads it inside a task."""
+    small_batches(spark)
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
     return lambda: pickle.loads(packed.value)
 
@@ -52,6 +65,7 @@ def sum_arrays(df: DataFrame, tally: Callable[[Iterator[pd.DataFrame]], np.ndarr
     The arrays are shuffled and added in blocks, so neither a task nor the
     driver ever holds more than a few of them.
     """
+    small_batches(df.sparkSession)
     block = min(length, 1 << 14)
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
