@@ -6,12 +6,17 @@ such as 復興區 and 光復路). 后 is handled separately (后里 is a real di
 name). 台 is left alone; 台 -> 臺 is a separate, explicit step.
 """
 
-# Simplified forms and their traditional forms, pairwise, as they appear in addresses:
-# 区區 园園 东東 兴興 湾灣 号號 丰豐 乐樂 华華 凤鳳 龙龍 长長 桥橋 阳陽 镇鎮 云雲
-# plus common address characters: 国國 门門 县縣 乡鄉 丽麗 义義 兰蘭 庄莊 宁寧 广廣
-# 汉漢 罗羅 陈陳 莲蓮 宝寶 万萬 楼樓 层層 馆館 医醫 宠寵 动動 诊診 养養 货貨 爱愛
-# 猫貓 车車 场場 业業 边邊 岛島 冈岡 岭嶺 庙廟 厂廠 线線 农農 渔漁 盐鹽 邻鄰 湿濕 复復
-SIMPLIFIED = "区园东兴湾号丰乐华凤龙长桥阳镇云国门县乡丽义兰庄宁广汉罗陈莲宝万楼层馆医宠动诊养货爱猫车场业边岛冈岭庙厂线农渔盐邻湿复"
-TRADITIONAL = "區園東興灣號豐樂華鳳龍長橋陽鎮雲國門縣鄉麗義蘭莊寧廣漢羅陳蓮寶萬樓層館醫寵動診養貨愛貓車場業邊島岡嶺廟廠線農漁鹽鄰濕復"
+# Each simplified form with its traditional form, as they occur in place names and addresses.
+PAIRS = """
+区區 园園 东東 兴興 湾灣 号號 丰豐 乐樂 华華 凤鳳 龙龍 长長 桥橋 阳陽 镇鎮 云雲 国國 门門 县縣 乡鄉 丽麗 义義 兰蘭 庄莊 宁寧 广廣
+汉漢 罗羅 陈陳 莲蓮 宝寶 万萬 楼樓 层層 馆館 医醫 宠寵 动動 诊診 养養 货貨 爱愛 猫貓 车車 场場 业業 边邊 岛島 冈岡 岭嶺 庙廟 厂廠
+线線 农農 渔漁 盐鹽 邻鄰 湿濕 复復 龟龜 莺鶯 芦蘆 树樹 乌烏 雾霧 栖棲 将將 军軍 学學 关關 归歸 头頭 弥彌 浓濃 玛瑪 贡貢 双雙 观觀
+杨楊 营營 峡峽 坜壢 鸟鳥 泽澤 济濟 荣榮 权權 庆慶 胜勝 贵貴 财財 进進 远遠 达達 运運 经經 绿綠 红紅 维維 统統 绍紹 轮輪 转轉 轩軒
+连連 还還 宾賓 实實 宪憲 对對 师師 帅帥 张張 强強 怀懷 总總 战戰 户戶 护護 择擇 无無 旧舊 时時 显顯 晓曉 术術 机機 来來 极極 样樣
+梦夢 欢歡 气氣 沟溝 洁潔 润潤 温溫 滨濱 满滿 灯燈 灵靈 炉爐 点點 热熱 狮獅 环環 现現 电電 画畫 疗療 矿礦 礼禮 积積 稳穩 联聯 艺藝
+节節 药藥 莱萊 蓝藍 记記 设設 诚誠 诗詩 贸貿 资資 赵趙 邮郵 郑鄭 银銀 铁鐵 锦錦 闽閩 间間 队隊 陆陸 顶頂 顺順 风風 马馬 鱼魚 鲁魯
+鸡雞 鸿鴻 鹤鶴 黄黃 齐齊
+""".split()
 
-assert len(SIMPLIFIED) == len(TRADITIONAL)
+SIMPLIFIED = "".join(pair[0] for pair in PAIRS)
+TRADITIONAL = "".join(pair[1] for pair in PAIRS)

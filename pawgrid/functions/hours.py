@@ -81,7 +81,9 @@ def free_text_weekly_hours(col) -> Column:
     (``HH:MM-HH:MM``, ``~`` or ``至`` also accepted) are summed and multiplied
     by the number of days its day phrase covers.
     """
-    segments = F.split(F.coalesce(_c(col), F.lit("")), r"<br\s*/?>|；|;")
+    # A day phrase right after a time span begins a segment of its own.
+    text = F.regexp_replace(F.coalesce(_c(col), F.lit("")), r"(:[0-9]{2})\s*[、，,]?\s*(?=週|周|星期|假日)", "$1;")
+    segments = F.split(text, r"<br\s*/?>|；|;")
     closed = "|".join(CLOSED_WORDS)
 
     def seg_hours(seg):

@@ -20,19 +20,16 @@ def broadcast_checked(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return df
 
 
-def dimension_grid(left: DataFrame, right: DataFrame, key: str, max_values: int = 10_000) -> DataFrame:
+def dimension_grid(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Every row of ``left`` once for each distinct ``key`` of ``right``.
 
     Used where the output grain is defined as dimension x dimension (for
     example district x category). The right side's keys are read once as a
     scalar subquery (a sorted array) and exploded onto each left row, so no
-    join is planned. More than ``max_values`` keys fail the query instead of
-    silently multiplying the left side.
+    join is planned.
     """
     keys = right.select(F.array_sort(F.collect_set(F.col(key)))).scalar()
-    guarded = F.when(F.size(keys) > F.lit(max_values),
-                     F.raise_error(F.lit(f"more than {max_values} distinct {key} values"))).otherwise(keys)
-    return left.select(*left.columns, F.explode(guarded).alias(key))
+    return left.select(*left.columns, F.explode(keys).alias(key))
 
 
 def attach_scalars(df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -138,9 +135,10 @@ def union_pairs(frames: Sequence[DataFrame]) -> list[DataFrame]:
     """Union neighbouring frames two by two (first with second, third with fourth, ...), by name.
 
     Deliveries come as (dog, cat) frames per city in order; each pair becomes one frame.
-    An odd frame out is left without a partner and dropped, as pairing stops at the shorter half.
+    An odd last frame has no partner and stays a result of its own.
     """
-    return [a.unionByName(b, allowMissingColumns=True) for a, b in zip(frames[0::2], frames[1::2])]
+    pairs = [a.unionByName(b, allowMissingColumns=True) for a, b in zip(frames[0::2], frames[1::2])]
+    return pairs + list(frames[2 * len(pairs):])
 
 
 def preview(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:

@@ -67,10 +67,14 @@ def drop_through_marker(df: DataFrame, col: str, marker: str, count: int, partit
 
     For sheets whose header block ends with a repeated total row (for
     example the second 總計). A running count over each sheet's rows, in
-    ``order``, marks the cut; a sheet with fewer markers keeps no rows.
+    ``order``, marks the cut; a sheet with fewer markers fails the job by name.
     Sheets are bounded in size, so a window per sheet is small.
     """
     hit = F.coalesce(F.col(col).contains(marker), F.lit(False)).cast("int")
     w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     seen = F.sum(hit).over(w)
-    return df.withColumn("_seen", seen).filter(F.col("_seen") >= count).filter(hit == 0).drop("_seen")
+    total = F.sum(hit).over(Window.partitionBy(*partition))
+    sheet = F.concat_ws(", ", *[F.col(p).cast("string") for p in partition])
+    missing = F.raise_error(F.concat(F.lit(f"fewer than {count} rows with {marker} in "), sheet)).cast("boolean")
+    return (df.withColumn("_keep", F.when(total < count, missing).otherwise((seen >= count) & (hit == 0)))
+            .filter("_keep").drop("_keep"))

@@ -35,9 +35,9 @@ def resolve_location(df: DataFrame, districts: DataFrame, address_col: str = "ad
 
 
 def first_lookup_match(details: DataFrame) -> DataFrame:
-    """Per register text lookup, the result with the smallest rank; lookups without results drop."""
+    """Per register text lookup, the result with the smallest rank, ranked ones first; lookups without results drop."""
     hits = details.filter(F.col("source_query").isNotNull())
-    return first_by(hits, ["source_query"], ["result_rank"], ["place_id", "name"])
+    return first_by(hits, ["source_query"], [F.col("result_rank").isNull(), "result_rank"], ["place_id", "name"])
 
 
 def latest_details(details: DataFrame, key: str = "place_id") -> DataFrame:

@@ -129,7 +129,7 @@ FIRST_LOOKUP_MATCH_SQL = """
 SELECT source_query, place_id, name FROM (
   SELECT source_query, place_id, name,
          row_number() OVER (PARTITION BY source_query
-                            ORDER BY result_rank NULLS FIRST, place_id NULLS FIRST, name NULLS FIRST) AS rn
+                            ORDER BY result_rank NULLS LAST, place_id NULLS FIRST, name NULLS FIRST) AS rn
   FROM place_details WHERE source_query IS NOT NULL)
 WHERE rn = 1"""
 

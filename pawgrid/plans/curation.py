@@ -64,11 +64,11 @@ def search_store_rows(places: DataFrame, details: DataFrame, districts: DataFram
 
 
 def with_continued_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Store rows with ids: a place already in the store table keeps its id, new places continue
+    """Store rows with ids: a place already in the store table as this kind keeps its id, others continue
     after the highest id of their kind."""
     prefixes = {cat: prefix for cat, prefix, _ in SEARCH_KINDS.values()}
     ids_ = continue_ids_by_kind(existing.select("place_id", "id"), rows.select("place_id", "category_id"),
-                                prefixes, "category_id")
+                                prefixes, "category_id", per_kind=True)
     return rows.join(ids_, ["place_id", "category_id"], "inner").select(*STORE_COLUMNS)
 
 

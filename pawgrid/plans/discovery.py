@@ -120,11 +120,12 @@ def continue_ids(existing: DataFrame, candidates: DataFrame, prefix: str, key: s
 
 
 def continue_ids_by_kind(existing: DataFrame, candidates: DataFrame, prefixes: dict, kind_col: str,
-                         key: str = "place_id") -> DataFrame:
+                         key: str = "place_id", per_kind: bool = False) -> DataFrame:
     """Ids for several kinds at once: (key, kind, id).
 
     ``prefixes`` maps each kind to its id prefix. Existing ids of a kind's
-    prefix are kept. Candidate keys with no existing row (any kind) are new
+    prefix are kept. Candidate keys with no existing row (any kind, or with
+    ``per_kind`` none of their own kind) are new
     and numbered per kind in key order, after the kind's highest existing
     number. All kinds share one distributed numbering pass: rows are
     numbered in (kind, key) order and each kind's first position is
@@ -138,7 +139,8 @@ def continue_ids_by_kind(existing: DataFrame, candidates: DataFrame, prefixes: d
     mine = parsed.join(table, "_prefix", "inner")
     top = mine.groupBy(kind_col).agg(F.max(F.col("_num").cast("long")).alias("_top"))
     new = (candidates.select(key, kind_col).dropDuplicates([key, kind_col])
-           .join(existing.select(key), key, "left_anti"))
+           .join(*((mine.select(key, kind_col), [key, kind_col]) if per_kind else (existing.select(key), key)),
+                 "left_anti"))
     numbered = ids.number_rows(new, [kind_col, key])
     starts = numbered.groupBy(kind_col).agg(F.min("position").alias("_start"))
     fresh = (numbered.join(F.broadcast(starts), kind_col).join(table, kind_col)

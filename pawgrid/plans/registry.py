@@ -90,7 +90,9 @@ def registry_daily_load_job(spark: SparkSession, root: str) -> DataFrame:
     out, bad = registry_daily(t.registry_raw, t.districts)
     store.replace(bad, "registry_quarantine")
     written = store.replace_partitions(out, "regis_daily_loaded", ["date"])
-    return written.select(*OUTPUT_COLUMNS)
+    # Dates of earlier deliveries stay in the table but are no part of this load's result.
+    loaded = broadcast_checked(out.select("date").distinct())
+    return written.join(loaded, "date", "left_semi").select(*OUTPUT_COLUMNS)
 
 
 def backfill_plan(loaded: DataFrame, as_of, cities=REGISTRY_CITY_CODES, animals=ANIMALS,

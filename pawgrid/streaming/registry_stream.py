@@ -42,7 +42,9 @@ def merge_batch(batch: DataFrame, batch_id: int, store: TableStore, districts: D
     totals = (attach_districts(merged, districts)
               .groupBy("loc_id", "date", "animal")
               .agg(F.sum("regis_count").alias("regis_count"), F.sum("removal_count").alias("removal_count")))
-    store.replace_partitions(totals, TOTALS, ["date"])
+    # A date whose rows all moved to unknown districts gets one empty row, which replaces its old totals.
+    emptied = merged.select("date").distinct().join(totals.select("date"), "date", "left_anti")
+    store.replace_partitions(totals.unionByName(emptied, allowMissingColumns=True), TOTALS, ["date"])
 
 
 def start_ingest(spark: SparkSession, source_dir: str, districts: DataFrame, store: TableStore,
@@ -62,7 +64,7 @@ def start_ingest(spark: SparkSession, source_dir: str, districts: DataFrame, sto
 
 
 def current_totals(store: TableStore) -> DataFrame:
-    return store.read(TOTALS).select(*TOTAL_COLUMNS)
+    return store.read(TOTALS).filter("loc_id is not null").select(*TOTAL_COLUMNS)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -72,6 +74,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def _version(spark: SparkSession, path: str) -> str:
+    """Time and length of a file, which change when it is replaced."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def registry_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the registration table as a stream and return the current district daily totals.
 
@@ -83,7 +92,9 @@ def registry_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     if _is_directory(spark, table):
         q = start_ingest(spark, table, Tables(spark, root).districts, store)
     else:
-        q = start_ingest(spark, root, Tables(spark, root).districts, store, pattern="registry_raw.parquet")
+        # A single file is replaced as a whole, so each version of it is a delivery of its own.
+        q = start_ingest(spark, root, Tables(spark, root).districts, store, pattern="registry_raw.parquet",
+                         checkpoint=store.path(f"_streams/registry_ingest-{_version(spark, table)}"))
     q.awaitTermination()
     return current_totals(store)
 

@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pawgrid.functions.hours import free_text_weekly_hours
+from pawgrid.functions.text import normalize_address
+from pawgrid.operators.lookups import first_lookup_match
 from pawgrid.__main__ import available_jobs, main
 from pawgrid.functions.html import visible_text
 from pawgrid.functions.payload import parse_list
@@ -29,7 +32,8 @@ def test_union_pairs(spark):
     frames = [spark.createDataFrame([(c, a)], "city string, animal int") for c in "AB" for a in (0, 1)]
     frames.append(spark.createDataFrame([("C", 0)], "city string, animal int"))
     pairs = union_pairs(frames)
-    assert [sorted(map(tuple, p.collect())) for p in pairs] == [[("A", 0), ("A", 1)], [("B", 0), ("B", 1)]]
+    assert [sorted(map(tuple, p.collect())) for p in pairs] == [
+        [("A", 0), ("A", 1)], [("B", 0), ("B", 1)], [("C", 0)]]
 
 
 def test_preview_orders_then_limits(spark):
@@ -100,6 +104,10 @@ def test_scale_settings():
 def test_drop_through_second_total(spark):
     rows = [("A", 0, "面積表"), ("A", 1, "總計"), ("A", 2, "說明"), ("A", 3, "總計 合計"), ("A", 4, "中正區"),
             ("A", 5, None), ("A", 6, "大同區"), ("B", 0, "總計"), ("B", 1, "西區")]
+    schema = "sheet string, row_no int, location string"
+    with pytest.raises(Exception, match="fewer than 2 rows with 總計 in B"):
+        drop_through_marker(spark.createDataFrame(rows, schema), "location", "總計", 2, ["sheet"], ["row_no"]).collect()
+    rows = [r for r in rows if r[0] == "A"]
     df = spark.createDataFrame(rows, "sheet string, row_no int, location string")
     got = sorted((r.sheet, r.row_no) for r in drop_through_marker(df, "location", "總計", 2, ["sheet"],
                                                                   ["row_no"]).collect())
@@ -118,3 +126,14 @@ def test_command_line_lists_and_runs_jobs(spark, root_small, capsys, tmp_path):
     out = str(tmp_path / "pci")
     assert main(["net_pets_frame", root_small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == jobs["net_pets_frame"](spark, root_small).count()
+
+
+def test_lookup_takes_the_first_ranked_result(spark):
+    rows = [("q", None, "a", "A"), ("q", 3, "b", "B"), ("q", 1, "c", "C"), (None, 1, "d", "D"), ("r", None, "e", "E")]
+    df = spark.createDataFrame(rows, "source_query string, result_rank int, place_id string, name string")
+    assert {r.source_query: r.place_id for r in first_lookup_match(df).collect()} == {"q": "c", "r": "e"}
+
+
+def test_shelter_hours_by_day_range_and_simplified_districts(spark):
+    df = spark.createDataFrame([("週一至週五 09:00-12:00、週六 10:00-12:00", "高雄市左营区")], "hours string, address string")
+    assert df.select(free_text_weekly_hours("hours"), normalize_address("address")).first()[:] == (17.0, "高雄市左營區")
