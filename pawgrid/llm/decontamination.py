@@ -44,12 +44,15 @@ def _slots(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """All words of ``texts`` in order: the number of each one's text, and its hash."""
+    parts = [(s.text, s.words()) for s in stretches(texts, NOT_WORD)] or [(np.zeros(0, int), np.zeros(0, np.uint64))]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
 def _text_words(texts: pd.Series) -> list[np.ndarray]:
-    parts = [(s.text, s.words()) for s in stretches(texts, NOT_WORD)]
-    if not parts:
-        return []
-    start = bounds(np.concatenate([p[0] for p in parts]), len(texts))
-    words = np.concatenate([p[1] for p in parts])
+    text, words = _words(texts)
+    start = bounds(text, len(texts))
     return [words[a:b] for a, b in zip(start[:-1], start[1:])]
 
 
@@ -157,13 +160,12 @@ def leaks(docs: DataFrame, index: Index) -> DataFrame:
         index = load()
         for texts in batches:
             found: list[dict] = [{} for _ in range(len(texts))]
-            for s in stretches(texts, NOT_WORD):
-                words = s.words()
-                for doc, near, item in _candidates(index, s.text, words):
-                    a, b = np.searchsorted(s.text, [doc, doc + 1])
-                    item_id, own = index.items[item]
-                    if found[doc].get(item_id, (0,))[0] < 1 and (hit := _covers(words[a:b], near - a, own)):
-                        found[doc][item_id] = max(hit, found[doc].get(item_id, hit))
+            text, words = _words(texts)
+            for doc, near, item in _candidates(index, text, words):
+                a, b = np.searchsorted(text, [doc, doc + 1])
+                item_id, own = index.items[item]
+                if found[doc].get(item_id, (0,))[0] < 1 and (hit := _covers(words[a:b], near - a, own)):
+                    found[doc][item_id] = max(hit, found[doc].get(item_id, hit))
             yield pd.Series([[{"item_id": i, "share": x, "first": at} for i, (x, at) in sorted(f.items())]
                              for f in found])
 
@@ -186,8 +188,8 @@ def _candidates(index: Index, text: np.ndarray, words: np.ndarray) -> Iterator[t
     possible = np.flatnonzero(known >= SIMILAR ** 2 * whole)
     rows = np.append(rows, np.zeros(2 * STRIDE, dtype=rows.dtype))
     owner = np.append(text, np.full(2 * STRIDE, -1))
-    for low in range(0, len(possible), 256):
-        part = possible[low: low + 256]
+    for low in range(0, len(possible), 64):
+        part = possible[low: low + 64]
         at = begins[part][:, None] + np.arange(2 * STRIDE)
         inside = np.where(owner[at] == text[begins[part]][:, None], rows[at], 0)
         vectors = index.weights[inside].sum(axis=1)

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 #: Bytes hashed at a time; a longer text is cut between words.
-SEGMENT = 1 << 21
+SEGMENT = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
