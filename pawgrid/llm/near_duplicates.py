@@ -26,7 +26,7 @@ SHINGLE_WORDS, SIMILARITY = 3, 90
 #: A text with more candidates than this needs one more shared shingle, up to the most.
 CANDIDATES, MOST_MATCHES = 32, 4
 #: Texts of a group that meet in one task; larger groups are compared block by block.
-BLOCK = 500
+BLOCK = 1000
 #: Rows up to which small key tables are broadcast.
 BROADCAST_ROWS = 1_000_000
 
