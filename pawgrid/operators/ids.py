@@ -1,10 +1,9 @@
 """Dense sequential ids, fill-down and grouped positions, computed without a global sort in one task.
 
-``number_rows`` range-partitions the rows by the ordering columns, counts each
-partition, turns the counts into offsets (a table with one row per
-partition), and numbers rows within each partition. The range-partitioned
-rows are checkpointed first, so the counts and the numbering see the same
-partitioning even if tasks are retried.
+``number_rows`` range-partitions the rows by the ordering columns, numbers them
+within each partition and adds the partition's offset (a table with one row
+per partition). The rows are checkpointed with their number in the partition,
+so retried tasks change nothing and the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -21,14 +20,16 @@ def number_rows(df: DataFrame, order: Sequence[str], col: str = "position", star
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+              .withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True))
+    # That id is the partition's number, followed by 33 bits for the row's place in it.
+    ranged = ranged.withColumn("_pid", F.shiftright("_row", 33))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    local = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
     return (ranged.join(F.broadcast(offsets), "_pid", "left")
-            .withColumn(col, (F.coalesce(F.col("_off"), F.lit(0)) + local + F.lit(start - 1)).cast("long"))
-            .drop("_pid", "_off"))
+            .withColumn(col, (F.coalesce(F.col("_off"), F.lit(0)) + local + F.lit(start)).cast("long"))
+            .drop("_row", "_pid", "_off"))
 
 
 def format_id(prefix: str, number, width: int = 4):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pawgrid.functions import hours, payload, text
 from pawgrid.operators import filters, lookups
-from pawgrid.operators.common import first_by
+from pawgrid.operators.common import broadcast_checked, first_by, last_by
 from pawgrid.plans.discovery import assign_ids, continue_ids_by_kind, discover
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
@@ -57,10 +57,10 @@ def search_store_rows(places: DataFrame, details: DataFrame, districts: DataFram
     kind = text.literal_map({k: v[0] for k, v in SEARCH_KINDS.items()})
     p = places.select("place_id", F.try_element_at(kind, F.col("keyword")).alias("category_id")).filter(
         F.col("category_id").isNotNull())
-    latest = lookups.latest_details(details.filter(F.col("address").isNotNull()))
-    latest = filters.exclude_keywords(latest, "name")
-    return _with_district(_detail_fields(latest.join(p, "place_id", "inner"), ("category_id",)), "raw_address",
-                          districts)
+    # Only the details of these places are compared for the latest.
+    found = details.filter(F.col("address").isNotNull()).join(p, "place_id", "inner")
+    latest = filters.exclude_keywords(last_by(found, ["place_id", "category_id"], ["fetched_at"]), "name")
+    return _with_district(_detail_fields(latest, ("category_id",)), "raw_address", districts)
 
 
 def with_continued_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
@@ -107,20 +107,18 @@ def region_of(address_col) -> tuple:
     return cd["city"], cd["district"]
 
 
-def matched_register(register: DataFrame, details: DataFrame, name_col: str, address_col: str,
-                     latest: DataFrame | None = None) -> DataFrame:
+def matched_register(register: DataFrame, details: DataFrame, name_col: str, address_col: str) -> DataFrame:
     """Register rows with their first lookup result, kept only when regions agree.
 
     The match's address must name a city and district, equal to those of the
-    register address. ``latest`` may pass already computed latest details.
+    register address.
     """
     reg = register.withColumn("source_query", lookup_key(name_col, address_col))
     rc, rd = region_of(address_col)
     reg = reg.withColumns({"reg_city": rc, "reg_district": rd})
     first = lookups.first_lookup_match(details).select("source_query", "place_id")
-    if latest is None:
-        latest = lookups.latest_details(details.select("place_id", "fetched_at", "address"))
-    latest = latest.select("place_id", F.col("address").alias("match_address"))
+    latest = lookups.latest_details(details.select("place_id", "fetched_at", "address")).select(
+        "place_id", F.col("address").alias("match_address"))
     m = reg.join(first, "source_query", "inner").join(latest, "place_id", "inner")
     mc, md = region_of("match_address")
     m = m.withColumns({"match_city": mc, "match_district": md})
@@ -142,11 +140,12 @@ def register_region_check_job(spark: SparkSession, root: str) -> DataFrame:
 def curate_register(register: DataFrame, details: DataFrame, districts: DataFrame, name_col: str,
                     address_col: str, category: int, prefix: str, phone_col: str | None = None) -> DataFrame:
     """Store rows for register entries matched to an operating, same-region place."""
-    latest = lookups.latest_details(details)
-    m = matched_register(register.dropDuplicates(), details, name_col, address_col, latest)
+    m = matched_register(register.dropDuplicates(), details, name_col, address_col)
     m = first_by(m, ["place_id"], ["source_query"], ["reg_city", "reg_district"] +
                  ([phone_col] if phone_col else []))
-    matched = filters.keep_operational(latest, "business_status").join(m, "place_id", "inner")
+    # Only the details of matched places are compared for the latest; each place has one match.
+    latest = lookups.latest_details(details.join(m, "place_id", "inner"))
+    matched = filters.keep_operational(latest, "business_status")
     rows = _detail_fields(matched, tuple(c for c in m.columns if c != "place_id"))
     if phone_col:
         rows = rows.withColumn("phone", F.coalesce("phone", text.normalize_phone(text.strip_label(phone_col))))
@@ -181,8 +180,12 @@ def curate_shelters(shelters: DataFrame, details: DataFrame, districts: DataFram
     """
     s = shelters.filter(F.translate("CityName", "台", "臺").isin(SIX_CITIES))
     s = s.withColumn("source_query", F.concat_ws(" ", F.trim("ShelterName"), F.trim("address")))
-    first = lookups.first_lookup_match(details).select("source_query", "place_id")
-    latest = lookups.latest_details(details).select(
+    # The list is short: its lookups, then the places found, pick the few detail rows that matter.
+    asked = broadcast_checked(s.select("source_query").distinct())
+    first = lookups.first_lookup_match(details.join(asked, "source_query", "left_semi")).select(
+        "source_query", "place_id")
+    latest = lookups.latest_details(details.join(broadcast_checked(first.select("place_id").distinct()), "place_id",
+                                                 "left_semi")).select(
         "place_id", "rating", "rating_total", "map_url", "website", "review_times", "business_status")
     j = s.join(first, "source_query", "left").join(latest, "place_id", "left")
     rows = j.select(

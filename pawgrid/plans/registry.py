@@ -125,12 +125,11 @@ def snapshot(spark: SparkSession, root: str, store: TableStore, as_of: dt.date,
     """
     reports = []
     for name in tables:
-        df = Tables(spark, root)[name].withColumn("snapshot_date", F.lit(as_of.isoformat()))
-        written = store.replace_partitions(df, f"snapshots/{name}", ["snapshot_date"])
-        reports.append(written.filter(F.col("snapshot_date") == as_of.isoformat())
-                       .agg(F.lit(name).alias("table_name"), F.lit(as_of).alias("snapshot_date"),
-                            F.count(F.lit(1)).alias("rows"),
-                            F.lit(store.path(f"snapshots/{name}")).alias("path")))
+        written = store.replace_partition(Tables(spark, root)[name], f"snapshots/{name}",
+                                          snapshot_date=as_of.isoformat())
+        reports.append(written.agg(F.lit(name).alias("table_name"), F.lit(as_of).alias("snapshot_date"),
+                                   F.count(F.lit(1)).alias("rows"),
+                                   F.lit(store.path(f"snapshots/{name}")).alias("path")))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

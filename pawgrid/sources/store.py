@@ -3,9 +3,14 @@
 Writing an intermediate table and reading it back is how long jobs cut their
 lineage: a lost executor then recomputes from the written table, not from the
 raw inputs. The store lives in a shared folder: ``pawgrid.store.dir`` when set,
-otherwise the session's ``spark.sql.warehouse.dir``. Each input folder gets its
+otherwise the shared folder that ``spark.checkpoint.dir`` names, otherwise the
+session's ``spark.sql.warehouse.dir``. Each input folder gets its
 own namespace (base name plus a hash of the path), so tables computed from
 different inputs never mix.
+
+A table that is replaced as a whole gets a new version folder, and reading it
+by name gives the newest complete one. Earlier versions stay, so results that
+were returned before can still be read; remove them when no reader is left.
 """
 
 from __future__ import annotations
@@ -13,8 +18,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 STORE_CONF = "pawgrid.store.dir"
 
@@ -46,39 +54,55 @@ class TableStore:
 
     @classmethod
     def for_input(cls, spark: SparkSession, root: str) -> "TableStore":
-        base = spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+        base = spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
         return cls(spark, os.path.join(base, "pawgrid"), _namespace_for(root))
 
     def path(self, name: str) -> str:
         return f"{self.base}/{self.namespace}/{name}"
 
+    def _new_version(self, name: str) -> str:
+        return f"{self.path(name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` as a whole and return the written table."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        version = self._new_version(name)
+        df.write.parquet(version)
+        return self.spark.read.parquet(version)
 
-    def replace_partitions(self, df: DataFrame, name: str, by: list[str]) -> DataFrame:
+    def replace_partitioned(self, df: DataFrame, name: str, by: list[str]) -> DataFrame:
+        """Replace table ``name`` as a whole, laid out in folders by ``by``."""
+        version = self._new_version(name)
+        _rebalanced(df, by).write.partitionBy(*by).parquet(version)
+        return self.spark.read.parquet(version)
+
+    def write_partitions(self, df: DataFrame, name: str, by: list[str]) -> None:
         """Overwrite only the partitions present in ``df``; others are kept.
 
         Dynamic partition overwrite makes a rerun of the same input idempotent.
         """
         (_rebalanced(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*by).parquet(self.path(name)))
-        return self.read(name)
 
-    def replace_partitioned(self, df: DataFrame, name: str, by: list[str]) -> DataFrame:
-        """Replace table ``name`` as a whole, laid out in folders by ``by``."""
-        _rebalanced(df, by).write.mode("overwrite").partitionBy(*by).parquet(self.path(name))
+    def replace_partitions(self, df: DataFrame, name: str, by: list[str]) -> DataFrame:
+        """Overwrite only the partitions present in ``df`` and return the whole table."""
+        self.write_partitions(df, name, by)
         return self.read(name)
 
+    def replace_partition(self, df: DataFrame, name: str, **value: str) -> DataFrame:
+        """Overwrite the one partition ``value`` with all rows of ``df``, which are written without a shuffle."""
+        [(column, text)] = value.items()
+        folder = f"{self.path(name)}/{column}={text}"
+        df.write.mode("overwrite").parquet(folder)
+        return self.spark.read.parquet(folder)
+
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def exists(self, name: str) -> bool:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Table ``name``, in its newest complete version; with a ``schema``, also while it has no rows."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        done = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/version-*/_SUCCESS")
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        path = max((f.getPath().getParent().toString() for f in found or []), default=self.path(name))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)

@@ -1,12 +1,12 @@
 """Structured Streaming ingest of registration deliveries.
 
 Each micro-batch is parsed like the batch load (quarantine for unparsable
-rows), merged into a table of the latest row per (area_id, date, animal) and
-the district daily totals of every affected date are rewritten whole.
-Writes are partition overwrites keyed by date, so replaying a micro-batch
-after a failure or restart gives the same tables: together with the stream
-checkpoint nothing is lost or counted twice. A delivery that restates a row
-replaces it; an exact repeat changes nothing.
+rows) and kept as a delivery of its own in the table of delivered rows. The
+district daily totals of every affected date are then computed anew from the
+latest row per (area_id, date, animal) over all deliveries. Delivered rows are
+never rewritten by a later batch, and a replayed batch replaces only what it
+wrote itself, so a stop at any point loses nothing and counts nothing twice. A
+delivery that restates a row replaces it; an exact repeat changes nothing.
 """
 
 from __future__ import annotations
@@ -15,56 +15,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pawgrid.operators.common import broadcast_checked
 from pawgrid.plans.registry import attach_districts, latest_rows, parse_registry
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import SCHEMAS, Tables, table_path
 
-LATEST = "registry_latest"
+DELIVERED = "registry_delivered"
 TOTALS = "registry_totals"
 QUARANTINE = "registry_stream_quarantine"
+TOTALS_SCHEMA = "loc_id string, date date, animal int, regis_count long, removal_count long"
 TOTAL_COLUMNS = ["loc_id", "date", "animal", "regis_count", "removal_count"]
 
 
-def merge_batch(batch: DataFrame, batch_id: int, store: TableStore, districts: DataFrame) -> None:
-    """Merge one micro-batch into the latest-row table and rewrite totals of affected dates."""
+def merge_batch(batch: DataFrame, batch_id: int, store: TableStore, districts: DataFrame, source: str = "") -> None:
+    """Keep one micro-batch's rows and rewrite the totals of the dates that it touches.
+
+    ``source`` tells apart streams that number their batches alike.
+    """
+    delivery = f"{source}-{batch_id}"
     good, bad = parse_registry(batch)
-    (bad.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(store.path(QUARANTINE)))
-    dates = good.select("date").distinct()
-    rows = good
-    if store.exists(LATEST):
-        current = store.read(LATEST).join(F.broadcast(dates), "date", "left_semi")
-        rows = rows.unionByName(current.select(*good.columns))
-    # Materialize before overwriting the partitions this batch read from.
-    merged = latest_rows(rows).checkpoint(eager=True)
-    store.replace_partitions(merged, LATEST, ["date"])
-    totals = (attach_districts(merged, districts)
+    store.write_partitions(bad.withColumn("delivery", F.lit(delivery)), QUARANTINE, ["delivery"])
+    tagged = good.withColumn("delivery", F.lit(delivery))
+    store.write_partitions(tagged, DELIVERED, ["date", "delivery"])
+
+    rows = store.read(DELIVERED, tagged.schema)
+    dates = rows.filter(F.col("delivery") == delivery).select("date").distinct()
+    current = latest_rows(rows.join(broadcast_checked(dates), "date", "left_semi").select(*good.columns))
+    totals = (attach_districts(current, districts)
               .groupBy("loc_id", "date", "animal")
               .agg(F.sum("regis_count").alias("regis_count"), F.sum("removal_count").alias("removal_count")))
-    # A date whose rows all moved to unknown districts gets one empty row, which replaces its old totals.
-    emptied = merged.select("date").distinct().join(totals.select("date"), "date", "left_anti")
-    store.replace_partitions(totals.unionByName(emptied, allowMissingColumns=True), TOTALS, ["date"])
+    # One empty row a date: it replaces the old totals when all rows of the date moved to unknown districts.
+    store.write_partitions(totals.unionByName(dates, allowMissingColumns=True), TOTALS, ["date"])
 
 
 def start_ingest(spark: SparkSession, source_dir: str, districts: DataFrame, store: TableStore,
-                 pattern: str = "*.parquet", checkpoint: str | None = None, available_now: bool = True,
+                 pattern: str = "*.parquet", version: str = "", available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest stream over delivery files in ``source_dir`` matching ``pattern``."""
+    """Start the ingest stream over delivery files in ``source_dir`` matching ``pattern``.
+
+    Each ``version`` of the source is a stream of its own, which starts from the first file.
+    """
     reader = (spark.readStream.schema(SCHEMAS["registry_raw"]).option("pathGlobFilter", pattern))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_dir)
     # The district table is small and read again by each batch; nothing is cached across batches.
     dims = districts.select("loc_id", "city", "district")
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, store, dims))
-              .option("checkpointLocation", checkpoint or store.path("_streams/registry_ingest")))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, store, dims, version))
+              .option("checkpointLocation", store.path(f"_streams/registry_ingest{version}")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_totals(store: TableStore) -> DataFrame:
-    return store.read(TOTALS).filter("loc_id is not null").select(*TOTAL_COLUMNS)
+    return store.read(TOTALS, TOTALS_SCHEMA).filter("loc_id is not null").select(*TOTAL_COLUMNS)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -78,7 +82,7 @@ def _version(spark: SparkSession, path: str) -> str:
     """Time and length of a file, which change when it is replaced."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    return f"{status.getModificationTime()}-{status.getLen()}"
+    return f"-{status.getModificationTime()}-{status.getLen()}"
 
 
 def registry_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -94,9 +98,6 @@ def registry_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     else:
         # A single file is replaced as a whole, so each version of it is a delivery of its own.
         q = start_ingest(spark, root, Tables(spark, root).districts, store, pattern="registry_raw.parquet",
-                         checkpoint=store.path(f"_streams/registry_ingest-{_version(spark, table)}"))
+                         version=_version(spark, table))
     q.awaitTermination()
     return current_totals(store)
-
-
-

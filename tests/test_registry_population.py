@@ -5,9 +5,11 @@ import os
 import re
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pawgrid.functions.text import REGISTRY_CITY
 from pawgrid.plans import population as P
 from pawgrid.plans import population_sql as PQ
 from pawgrid.plans import registry as R
@@ -155,3 +157,26 @@ def test_area_dimension_from_area_sheet(spark):
     got = sorted(map(tuple, P.area_dimension(cells, pop).collect()))
     assert got == [("TPE001", "臺北市", "中正區", 7.607, 150000), ("TPE002", "臺北市", "大安區", 113614.0, 300000),
                    ("TXG001", "臺中市", "西區", 5.704, 110000), ("TXG002", "臺中市", "北屯區", 62.703, 290000)]
+
+
+def test_replaced_registration_file_is_followed(spark, root_odd):
+    # Made-up deliveries: the file grows, is read again, then only restates a row to an unknown district.
+    root = tempfile.mkdtemp(prefix="pawgrid-replaced-")
+    districts = spark.read.parquet(f"{root_odd}/districts.parquet").toPandas()
+    districts.to_parquet(os.path.join(root, "districts.parquet"), index=False)
+    base = spark.read.parquet(f"{root_odd}/registry_raw.parquet").limit(1).toPandas()
+    code, city = next(iter(REGISTRY_CITY.items()))
+    district = districts.loc[districts["city"] == city, "district"].iloc[0]
+    first = base.assign(city=code, AreaName=f"{city}{district}", animal="0", date="2024/01/01",
+                        update_date="2024/01/02")
+    second = first.assign(date="2024/01/03")
+    moved = first.assign(update_date="2024/01/05", AreaName=f"{city}無此區")
+
+    def dates_after(*rows):
+        pd.concat(rows).to_parquet(os.path.join(root, "registry_raw.parquet"), index=False)
+        return [{str(r.date) for r in job(spark, root).collect()}
+                for job in (R.registry_daily_load_job, S.registry_stream_ingest_job)]
+
+    assert dates_after(first) == [{"2024-01-01"}] * 2
+    assert dates_after(first, second) == [{"2024-01-01", "2024-01-03"}] * 2
+    assert dates_after(moved) == [set(), {"2024-01-03"}]
