@@ -1,11 +1,12 @@
 """Near-duplicate texts: Jaccard similarity of word shingles, with adaptive multi-match prefixes.
 
-Two similar sets share one of their rarest members, so each text is first looked
-at through its rarest shingles, its prefix. Texts whose prefixes meet form groups
-that no link leaves. Inside a group, texts that would have many candidates get a
-longer prefix and must share as many more of its shingles before a pair is
-verified. Only links that connect something new are verified and kept, so a
-large group of copies costs no pair of every two.
+Two similar sets share some of their rarest members, so each text is first looked
+at through its rarest shingles, its prefix. The longer the prefix, the more of it
+must be shared; texts that share less are set aside. The others form groups of
+similar size that no link leaves. Inside a group, texts that would have many
+candidates get a longer prefix and must share as many more of its shingles before
+a pair is verified. Only links that connect something new are verified and kept,
+so a large group of copies costs no pair of every two.
 """
 
 from __future__ import annotations
@@ -25,8 +26,14 @@ from pawgrid.operators.common import broadcast_checked
 SHINGLE_WORDS, SIMILARITY = 3, 90
 #: A text with more candidates than this needs one more shared shingle, up to the most.
 CANDIDATES, MOST_MATCHES = 32, 4
-#: Texts of a group that meet in one task; larger groups are compared block by block.
-BLOCK = 1000
+#: Texts of a group in one block, and shingles that they have together; larger groups are dealt to several.
+BLOCK, BLOCK_SHINGLES = 2000, 1_000_000
+#: Texts of a large group, on average, that each of its blocks sees.
+SEEN_BY_ALL = 20
+#: Width of a size band, in steps of the largest size ratio of linked sets.
+BAND_STEPS = 2
+#: Times that texts sharing too little are set aside before groups form.
+PRUNING_ROUNDS = 2
 #: Rows up to which small key tables are broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -53,6 +60,11 @@ def prefix_length(size: int, similarity: int, matches: int = 1) -> int:
     return min(size, size - -(-size * similarity // 100) + matches)
 
 
+def prefix_matches(size: int, similarity: int) -> int:
+    """Shared members that the prefixes of two sets must have, the smaller one being of ``size``."""
+    return 1 + (size - -(-size * similarity // 100)) // 2
+
+
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """How many texts hold a shingle, summed over all that share its slot."""
     bits = int(np.clip(np.ceil(np.log2(docs.count() + 1)) + 4, 16, 26))
@@ -84,28 +96,42 @@ def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SI
         for batch in batches:
             rows = []
             for s in shingle_sets(batch["text"], width):
-                n = prefix_length(len(s), similarity)
+                n = prefix_length(len(s), similarity, prefix_matches(len(s), similarity))
                 rarest = s[np.lexsort((s, counts[s >> shift]))[:n]] if len(s) else s
-                rows.append((len(s), int(mix(s).sum().astype(np.int64)) if len(s) else None, rarest.astype(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "key", "prefix"]).astype({"key": "Int64"})
+                rows.append((len(s), int(mix(s).sum().astype(np.int64)) if len(s) else None,
+                             prefix_matches(-(-len(s) * similarity // 100), similarity), rarest.astype(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "key", "needed", "prefix"]).astype({"key": "Int64"})
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    sets = materialize(docs.mapInPandas(prefixes, "doc_id long, n_shingles long, key long, prefix array<long>"))
+    sets = materialize(docs.mapInPandas(prefixes, "doc_id long, n_shingles long, key long, needed long, "
+                                                 "prefix array<long>"))
 
     # Texts with equal sets are one class, named by its smallest id.
     classes = materialize(sets.filter("n_shingles > 0 and doc_id is not null").groupBy("key", "n_shingles").agg(
-        F.min(F.struct("doc_id", "prefix")).alias("first")).select("key", "n_shingles", "first.*"))
-    tokens = classes.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
+        F.min(F.struct("doc_id", "needed", "prefix")).alias("first")).select("key", "n_shingles", "first.*"))
+    tokens = classes.select("doc_id", "n_shingles", "needed", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter(
         "low < high").select("token")
-    # Linked sets differ little in size, so they lie in the same size band or in neighbouring ones.
-    band = F.floor(F.log("n_shingles") / (1.0001 * float(np.log(100 / similarity))))
+    # Linked sets differ little in size, so they share a size band; those near its upper end are in the next one too.
+    # Groups form within a band, so texts of different sizes never chain them together.
+    steps = F.log("n_shingles") / (1.0001 * float(np.log(100 / similarity)))
+    bands = F.array_distinct(F.array(F.floor(steps / BAND_STEPS), F.floor((steps + 1) / BAND_STEPS)))
     met = materialize(tokens.join(broadcast_checked(materialize(shared), BROADCAST_ROWS), "token").select(
-        "doc_id", "token", F.explode(F.array(band, band + 1)).alias("band")))
-    low = met.groupBy("token", "band").agg(F.min("doc_id").alias("low"))
-    groups = components(met.join(low, ["token", "band"]).select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
-    linked = components(_links(docs, materialize(groups), width, similarity))
+        "doc_id", "n_shingles", "needed", "token", F.explode(bands).alias("band")).withColumn(
+            "node", F.xxhash64("doc_id", "band")))
+    # A text that shares too few of its prefix with all others together has no link; without it, others may have none.
+    for _ in range(PRUNING_ROUNDS):
+        common = met.groupBy("token", "band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter(
+            "low < high").select("token", "band")
+        met = met.join(common, ["token", "band"])
+        enough = met.groupBy("node").agg(F.count("*").alias("n"), F.first("needed").alias("least")).filter(
+            "n >= least").select("node")
+        met = materialize(met.join(enough, "node", "left_semi"))
+    low = met.groupBy("token", "band").agg(F.min("node").alias("low"))
+    groups = components(met.join(low, ["token", "band"]).select(F.col("node").alias("a"), F.col("low").alias("b")))
+    members = materialize(met.select("node", "doc_id", "n_shingles").distinct().join(groups, "node").drop("node"))
+    linked = components(_links(docs, members, width, similarity))
 
     found = classes.join(broadcast_checked(linked, BROADCAST_ROWS), F.col("doc_id") == F.col("node"), "left").select(
         "key", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -113,27 +139,62 @@ def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SI
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _links(docs: DataFrame, groups: DataFrame, width: int, similarity: int) -> DataFrame:
-    """Links (a, b) that connect the texts of each group (node, component)."""
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = docs.join(broadcast_checked(members, BROADCAST_ROWS), F.col("doc_id") == F.col("node"))
-    # Every block meets itself and each other block once.
-    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "text", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+def _links(docs: DataFrame, members: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Links (a, b) that connect the texts of each group; ``members`` has doc_id, n_shingles and component.
+
+    A large group is dealt to blocks. First each block is linked by itself,
+    together with a few texts that all blocks of the group see. What that leaves
+    outside the group's largest part then meets all other blocks; the largest
+    part, already connected, is not compared with itself again.
+    """
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sized = members.join(members.groupBy("component").agg(blocks.alias("blocks"), F.count("*").alias("n")), "component")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    everywhere = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < SEEN_BY_ALL
+    cells = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    first = materialize(_compare(docs, sized.select(
+        "doc_id", "component", F.lit(None).cast("long").alias("part"), F.explode(cells).alias("i"), F.lit(0).alias("j")),
+        width, similarity))
+
+    large = materialize(sized.filter("blocks > 1").select("doc_id", "n_shingles", "component"))
+    if large.isEmpty():
+        return first
+    parts = components(first).withColumnRenamed("component", "part")
+    large = materialize(large.join(parts, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", "component", F.coalesce("part", "doc_id").alias("part")))
+    largest = large.groupBy("component", "part").count().groupBy("component").agg(
+        F.max_by("part", F.struct("count", "part")).alias("largest"))
+    split = large.join(largest, "component").withColumn("outside", F.col("part") != F.col("largest"))
+    counts = split.groupBy("component", "outside").agg(blocks.alias("blocks")).groupBy("component").agg(
+        F.coalesce(F.max(F.when(F.col("outside"), F.col("blocks"))), F.lit(0)).alias("outer"),
+        F.max(F.when(~F.col("outside"), F.col("blocks"))).alias("inner")).filter("outer > 0")
+    # Blocks 0 to outer - 1 hold the texts outside and meet every block; the others meet only those.
+    hashed = F.xxhash64("doc_id", F.lit(2))
+    block = F.when(F.col("outside"), F.pmod(hashed, F.col("outer"))).otherwise(
+        F.col("outer") + F.pmod(hashed, F.col("inner"))).cast("int")
+    partners = F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
+    met = split.join(counts, "component").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return first.unionByName(_compare(docs, met.select(
+        "doc_id", "component", "part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")),
+        width, similarity))
+
+
+def _compare(docs: DataFrame, cells: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Links between the texts of each cell (component, i, j); texts of one known ``part`` are connected already."""
+    texts = docs.join(broadcast_checked(cells, BROADCAST_ROWS), "doc_id")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
-        sets = list(shingle_sets(rows["text"], width))
-        found = connect(sets, similarity)
         ids = rows["doc_id"].to_numpy()
+        found = connect(list(shingle_sets(rows["text"], width)), similarity, rows["part"].fillna(rows["doc_id"]).to_numpy())
         return pd.DataFrame({"a": ids[[a for a, _ in found]], "b": ids[[b for _, b in found]]}, dtype="int64")
 
-    return pairs.groupBy("component", "i", "j").applyInPandas(link, "a long, b long")
+    return texts.groupBy("component", "i", "j").applyInPandas(link, "a long, b long")
 
 
-def connect(sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
-    """Links between similar sets, enough to connect all that are connected."""
+def connect(sets: list[np.ndarray], similarity: int, parts: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links between similar sets, enough to connect all that are connected; sets of one part are so already."""
     if len(sets) < 2:
         return []
     members, at, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -151,7 +212,7 @@ def connect(sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
     order = np.argsort(flat, kind="stable")
     holders, begin = holders[order], np.searchsorted(flat[order], np.arange(len(members) + 1))
 
-    root = np.arange(len(sets))
+    root = np.arange(len(sets)) if parts is None else np.unique(parts, return_inverse=True)[1]
     size = np.array([len(s) for s in sets])
     found = []
     for i in range(1, len(sets)):
