@@ -20,7 +20,7 @@ from pawgrid.session import apply_settings, local_session, scale_settings
 
 JOB_MODULES = ["pawgrid.plans.convenience", "pawgrid.plans.attraction", "pawgrid.plans.cleaning",
                "pawgrid.plans.discovery", "pawgrid.plans.curation", "pawgrid.plans.population",
-               "pawgrid.plans.registry", "pawgrid.streaming.registry_stream"]
+               "pawgrid.plans.registry", "pawgrid.plans.reports", "pawgrid.streaming.registry_stream"]
 
 
 def available_jobs() -> dict:
