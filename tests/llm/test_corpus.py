@@ -51,7 +51,10 @@ def test_differencing_balances_better_than_its_largest_part():
     assert sums.max() - sums.min() < 20
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "SEEN_BY_ALL", 1)
     r = np.random.default_rng(2)
     base = [[f"w{x}" for x in r.integers(0, 50, 60)] for _ in range(6)]
     texts = [" ".join(w if r.random() > 0.015 else "new" for w in base[i % 6]) for i in range(60)] + [None, "", "a b"]
