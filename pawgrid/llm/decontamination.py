@@ -2,8 +2,9 @@
 
 Passages of the benchmark are weighed by TF-IDF and their latent directions
 found by a randomised singular value decomposition. Every stretch of every text
-is projected on them and compared by cosine, which finds candidates whatever the
-order of their words. A candidate counts when the longest common subsequence
+is projected on them, which finds candidates whatever the order of their words:
+stretches that hold enough of a passage, however much else they hold, and those
+similar to it by cosine. A candidate counts when the longest common subsequence
 covers most of the item, or half of it together with its answer.
 """
 
@@ -22,7 +23,10 @@ from pawgrid.llm.words import NOT_WORD, bounds, stretches
 
 #: Word slots for document frequencies; latent directions; words of half a window.
 SLOT_BITS, DIRECTIONS, STRIDE = 20, 512, 16
-#: Cosine from which a stretch is a candidate; words outside the benchmark count in the stretch's length.
+#: Share of a passage's weight from which a stretch that holds it is a candidate. Of a copy, one of two neighbouring
+#: windows holds at least half, and other words only add to it, so every copy is a candidate.
+HELD = 0.45
+#: Cosine from which a stretch is a candidate too; words outside the benchmark count in the stretch's length.
 SIMILAR = 0.5
 #: Share of an item's words, in order, that proves it; share that does together with the answer.
 COVERED, COVERED_WITH_ANSWER = 0.7, 0.5
@@ -31,12 +35,22 @@ ANSWER_WORDS, LEAST_WORDS = 3, 6
 
 
 @dataclass
-class Index:
-    row: np.ndarray  # word slot -> row of ``weights``; row 0 is for words outside the benchmark
+class Space:
+    """Latent space of some of the passages."""
+
+    row: np.ndarray  # number of a word in the benchmark -> row of ``weights``; row 0 is for all other words
     weights: np.ndarray  # idf times latent direction
-    energy: np.ndarray  # word slot -> squared idf, of every word
     passages: np.ndarray  # unit vectors
+    length: np.ndarray  # of each passage before it was made a unit vector
+    most: np.ndarray  # row -> most that one such word adds to the share held of any passage, and to its unit vector
     item: np.ndarray  # item of each passage
+
+
+@dataclass
+class Index:
+    word: np.ndarray  # word slot -> number of the word in the benchmark; 0 is for words outside it
+    energy: np.ndarray  # word slot -> squared idf, of every word
+    spaces: list[Space]
     items: list[tuple[int, np.ndarray]]  # item_id and word hashes
 
 
@@ -77,40 +91,36 @@ def build_index(benchmark: DataFrame, docs: DataFrame) -> Index:
 
     rows = benchmark.select(F.col("item_id").cast("long"), "text").filter("item_id is not null").toPandas()
     items = [(int(i), w) for i, w in zip(rows["item_id"], _text_words(rows["text"])) if len(w) >= LEAST_WORDS]
+    return index_items(items, idf)
+
+
+def index_items(items: list[tuple[int, np.ndarray]], idf: np.ndarray) -> Index:
+    """Index items, given as item_id and word hashes, with the idf of every word slot."""
     used = np.unique(np.concatenate([_slots(w) for _, w in items] or [np.zeros(0, dtype=np.int64)]))
-    row = np.zeros(1 << SLOT_BITS, dtype=np.int32)
-    row[used] = np.arange(1, len(used) + 1)
+    word = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+    word[used] = np.arange(1, len(used) + 1)
     weight = np.concatenate([[0.0], idf[used]])
-    size, width = len(weight), min(DIRECTIONS, max(1, len(used)))
-
-    def project(basis: np.ndarray) -> np.ndarray:
-        """A'A times ``basis`` for the TF-IDF matrix A of all passages, summed over partitions."""
-        def partial(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-            total = np.zeros(basis.shape)
-            for batch in batches:
-                for words in _text_words(batch["text"]):
-                    for passage in _passages(words) if len(words) >= LEAST_WORDS else []:
-                        at = row[_slots(passage)]
-                        np.add.at(total, at, np.outer(weight[at], weight[at] @ basis[at]))
-            return np.pad(total.ravel(), (0, -total.size % (1 << 14)))
-
-        length = basis.size + -basis.size % (1 << 14)
-        return sum_arrays(benchmark.select("text"), partial, length, "float64")[:basis.size].reshape(basis.shape)
-
-    basis = np.random.default_rng(5).normal(size=(size, width))
-    for _ in range(2):  # the range of the passages' products, then one power step
-        basis = np.linalg.qr(project(basis))[0] if items else basis
-    weights = (basis * weight[:, None]).astype(np.float32)
-    vectors, item = [np.zeros(width, dtype=np.float32)], [-1]
-    for i, (_, words) in enumerate(items):
-        for passage in _passages(words):
-            vectors.append(weights[row[_slots(passage)]].sum(axis=0))
-            item.append(i)
-    return Index(row, weights, (idf ** 2).astype(np.float32), _unit(np.array(vectors)), np.array(item), items)
+    passages = [(i, word[_slots(p)]) for i, (_, words) in enumerate(items) for p in _passages(words)]
+    spaces = [_space(passages, weight)] if passages else []
+    return Index(word, (idf ** 2).astype(np.float32), spaces, items)
 
 
-def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
+def _space(passages: list[tuple[int, np.ndarray]], weight: np.ndarray) -> Space:
+    """Latent space of the passages."""
+    used = np.unique(np.concatenate([p for _, p in passages]))
+    row = np.zeros(len(weight), dtype=np.int32)
+    row[used] = np.arange(1, len(used) + 1)
+    weight = np.concatenate([[0.0], weight[used]])
+    times = np.array([np.bincount(row[p], minlength=len(weight)) for _, p in passages])
+    matrix = times * weight
+    basis = np.random.default_rng(5).normal(size=(len(weight), min(DIRECTIONS, len(used))))
+    for _ in range(2):  # the range of the passages' products, then one power step
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
+    length = np.linalg.norm(matrix, axis=1)
+    adds = matrix * weight / length[:, None]
+    return Space(row, (basis * weight[:, None]).astype(np.float32),
+                 (matrix @ basis / length[:, None]).astype(np.float32), length,
+                 np.array([(adds / length[:, None]).max(axis=0), adds.max(axis=0)]), np.array([i for i, _ in passages]))
 
 
 def common_words(a: list, b: list) -> int:
@@ -130,20 +140,20 @@ def _covers(words: np.ndarray, near: int, item: np.ndarray) -> tuple[float, int]
     """Share of ``item`` found in order around word ``near``, and where; None when it proves nothing."""
     low = max(0, near - len(item))
     region = words[low: near + 2 * STRIDE + len(item)]
-    same_region, same_item = np.nonzero(region[:, None] == item[None, :])
-    if not len(same_region):
+    same = region[:, None] == item[None, :]
+    if same.any(axis=0).sum() < COVERED_WITH_ANSWER * len(item):
         return None
-    # Most shared words lie on one diagonal, shifted a little by each insertion or omission.
-    shift = same_region - same_item
-    votes = np.convolve(np.bincount(shift + len(item), minlength=2 * len(item) + 1), np.ones(5), "same")
-    slack = len(item) // 5 + 2
-    start = int(votes.argmax()) - len(item)
-    found = region[max(0, start - slack): max(0, start + len(item) + slack)].tolist()
-    share_of = common_words(item.tolist(), found) / len(item)
-    answer = item[-ANSWER_WORDS:].tolist()
-    if share_of >= COVERED or share_of >= COVERED_WITH_ANSWER and common_words(answer, found) == len(answer):
-        return share_of, low + max(0, start)
-    return None
+    same_region, same_item = np.nonzero(same)
+    # Most shared words lie on one diagonal, shifted a little by each insertion or omission; of a copy, on just one.
+    votes = np.bincount(same_region - same_item + len(item), minlength=2 * len(item) + 1)
+    slack, answer, hits = len(item) // 5 + 2, item[-ANSWER_WORDS:].tolist(), []
+    for place in {int(votes.argmax()), int(np.convolve(votes, np.ones(5), "same").argmax())}:
+        start = place - len(item)
+        found = region[max(0, start - slack): max(0, start + len(item) + slack)].tolist()
+        share_of = common_words(item.tolist(), found) / len(item)
+        if share_of >= COVERED or share_of >= COVERED_WITH_ANSWER and common_words(answer, found) == len(answer):
+            hits.append((share_of, low + max(0, start)))
+    return max(hits, default=None)
 
 
 def leaks(docs: DataFrame, index: Index) -> DataFrame:
@@ -179,22 +189,28 @@ def _candidates(index: Index, text: np.ndarray, words: np.ndarray) -> Iterator[t
     first = np.searchsorted(text, text)  # where each word's text begins
     begins = np.flatnonzero((np.arange(len(words)) - first) % STRIDE == 0)
     slots = _slots(words)
-    rows, energy = index.row[slots], index.energy[slots]
-    # A window is at most as similar to any passage as its words from the benchmark weigh in it.
-    known, whole = (np.add.reduceat(e, begins) for e in (np.where(rows > 0, energy, 0), energy))
+    known = index.word[slots]
     follows = np.flatnonzero(text[begins[:-1]] == text[begins[1:]])
-    for halves in (known, whole):
+
+    def windows(values: np.ndarray) -> np.ndarray:
+        halves = np.add.reduceat(values, begins)
         halves[follows] += halves[follows + 1].copy()
-    possible = np.flatnonzero(known >= SIMILAR ** 2 * whole)
-    rows = np.append(rows, np.zeros(2 * STRIDE, dtype=rows.dtype))
+        return halves
+
+    alike = SIMILAR * np.sqrt(windows(index.energy[slots]))
     owner = np.append(text, np.full(2 * STRIDE, -1))
-    for low in range(0, len(possible), 64):
-        part = possible[low: low + 64]
-        at = begins[part][:, None] + np.arange(2 * STRIDE)
-        inside = np.where(owner[at] == text[begins[part]][:, None], rows[at], 0)
-        vectors = index.weights[inside].sum(axis=1)
-        for window, passage in zip(*np.nonzero(vectors @ index.passages.T > SIMILAR * np.sqrt(whole[part])[:, None])):
-            yield int(text[begins[part[window]]]), int(begins[part[window]]), int(index.item[passage])
+    for space in index.spaces:
+        rows = space.row[known]
+        # A window is at most as near to any passage as its words can bring it.
+        possible = np.flatnonzero((windows(space.most[0][rows]) >= HELD) | (windows(space.most[1][rows]) > alike))
+        rows = np.append(rows, np.zeros(2 * STRIDE, dtype=rows.dtype))
+        for low in range(0, len(possible), 64):
+            part = possible[low: low + 64]
+            at = begins[part][:, None] + np.arange(2 * STRIDE)
+            inside = np.where(owner[at] == text[begins[part]][:, None], rows[at], 0)
+            near = space.weights[inside].sum(axis=1) @ space.passages.T
+            for window, passage in zip(*np.nonzero((near >= HELD * space.length) | (near > alike[part][:, None]))):
+                yield int(text[begins[part[window]]]), int(begins[part[window]]), int(space.item[passage])
 
 
 def decontamination_job(spark: SparkSession, root: str) -> DataFrame:

@@ -81,6 +81,26 @@ def test_reworded_benchmark_item_is_found(spark):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {1: [9], 2: [], 3: [], 4: []}
 
 
+def leaked(items, text, idf):
+    """Items found whole in ``text``, by number; ``idf`` gives the weight of a word."""
+    weights = np.full(1 << decontamination.SLOT_BITS, 9.0)
+    words = decontamination._text_words([*items, text])
+    for name in {w for item in items for w in item.split()}:
+        weights[decontamination._slots(decontamination._text_words([name])[0])] = idf
+    index = decontamination.index_items(list(enumerate(words[:-1])), weights)
+    near = decontamination._candidates(index, np.zeros(len(words[-1]), dtype=int), words[-1])
+    hits = {(item, decontamination._covers(words[-1], at, words[item])) for _, at, item in near}
+    return {item for item, hit in hits if hit and hit[0] == 1}
+
+
+def test_short_copies_amid_rare_words_are_found():
+    common = [f"common{i}" for i in range(40)]
+    items = [" ".join(common[i: i + n]) for i, n in ((0, 6), (6, 15), (21, 19))]
+    rare = [" ".join(f"rare{k}x{i}" for i in range(37)) for k in range(4)]
+    text = " ".join(x for pair in zip(rare, [*items, ""]) for x in pair)
+    assert leaked(items, text, 0.5) == {0, 1, 2}
+
+
 def test_main_text_leaves_clutter_out():
     page = """<body><div class="cookie-notice">We use cookies</div><nav><a href="/">Home</a></nav><div class="post">
     <h1>Title</h1><p>First &amp; <b>bo</b>ld.</p><div class="ad">Buy!</div><p>Second
