@@ -1,7 +1,8 @@
 """Benchmark passages in a corpus, also when reworded.
 
 Passages of the benchmark are weighed by TF-IDF and their latent directions
-found by a randomised singular value decomposition. Every stretch of every text
+found by a randomised singular value decomposition, for some hundred passages at
+a time, so that the directions hold each passage whole. Every stretch of every text
 is projected on them, which finds candidates whatever the order of their words:
 stretches that hold enough of a passage, however much else they hold, and those
 similar to it by cosine. A candidate counts when the longest common subsequence
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pawgrid.llm.common import read, share, sum_arrays
 from pawgrid.llm.words import NOT_WORD, bounds, stretches
 
-#: Word slots for document frequencies; latent directions; words of half a window.
+#: Word slots for document frequencies; passages, and so latent directions, of one space; words of half a window.
 SLOT_BITS, DIRECTIONS, STRIDE = 20, 512, 16
 #: Share of a passage's weight from which a stretch that holds it is a candidate. Of a copy, one of two neighbouring
 #: windows holds at least half, and other words only add to it, so every copy is a candidate.
@@ -101,19 +102,19 @@ def index_items(items: list[tuple[int, np.ndarray]], idf: np.ndarray) -> Index:
     word[used] = np.arange(1, len(used) + 1)
     weight = np.concatenate([[0.0], idf[used]])
     passages = [(i, word[_slots(p)]) for i, (_, words) in enumerate(items) for p in _passages(words)]
-    spaces = [_space(passages, weight)] if passages else []
+    spaces = [_space(passages[at: at + DIRECTIONS], weight) for at in range(0, len(passages), DIRECTIONS)]
     return Index(word, (idf ** 2).astype(np.float32), spaces, items)
 
 
 def _space(passages: list[tuple[int, np.ndarray]], weight: np.ndarray) -> Space:
-    """Latent space of the passages."""
+    """Latent space with a direction for each passage, which loses nothing of them."""
     used = np.unique(np.concatenate([p for _, p in passages]))
     row = np.zeros(len(weight), dtype=np.int32)
     row[used] = np.arange(1, len(used) + 1)
     weight = np.concatenate([[0.0], weight[used]])
     times = np.array([np.bincount(row[p], minlength=len(weight)) for _, p in passages])
     matrix = times * weight
-    basis = np.random.default_rng(5).normal(size=(len(weight), min(DIRECTIONS, len(used))))
+    basis = np.random.default_rng(5).normal(size=(len(weight), min(len(passages), len(used))))
     for _ in range(2):  # the range of the passages' products, then one power step
         basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
     length = np.linalg.norm(matrix, axis=1)

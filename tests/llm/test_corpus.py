@@ -101,6 +101,12 @@ def test_short_copies_amid_rare_words_are_found():
     assert leaked(items, text, 0.5) == {0, 1, 2}
 
 
+def test_every_item_of_a_large_benchmark_is_found():
+    r = np.random.default_rng(6)
+    items = [" ".join(f"w{x}" for x in r.integers(0, 3000, 20)) for _ in range(1100)]
+    assert leaked(items, " and then ".join(items), 5.0) == set(range(1100))
+
+
 def test_main_text_leaves_clutter_out():
     page = """<body><div class="cookie-notice">We use cookies</div><nav><a href="/">Home</a></nav><div class="post">
     <h1>Title</h1><p>First &amp; <b>bo</b>ld.</p><div class="ad">Buy!</div><p>Second
