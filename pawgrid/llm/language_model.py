@@ -58,12 +58,13 @@ def scores(docs: DataFrame) -> DataFrame:
     tables = np.uint64(max(1, -(-size // TABLE_BYTES)))
 
     def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        counts = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        counts, starts = np.zeros(1 << SLOT_BITS, dtype=np.int64), 0
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
                 _, pairs = _pairs(batch["text"].iloc[at: at + TEXTS])
                 counts += np.bincount(_slot(pairs & _LOW), minlength=len(counts))
-        counts[_slot(np.array([_START]))] += 1
+                starts += np.count_nonzero(pairs >> np.uint64(32) == _START)
+        counts[_slot(np.array([_START]))] += starts
         return counts
 
     load = share(docs.sparkSession, sum_arrays(docs.select("text"), count, 1 << SLOT_BITS, "int64"))

@@ -125,6 +125,15 @@ def test_scores_prefer_common_pairs(docs):
     assert got[0] is None and got[3] > got[6]
 
 
+def test_an_opening_is_weighed_by_the_number_of_texts(spark):
+    texts = ["same opening"] * 3 + [f"other{i}" for i in range(37)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for parts in (1, 5):
+        got = {r.doc_id: r.log_score for r in language_model.scores(docs.repartition(parts)).collect()}
+        # Two of 40 texts open with "same" besides this one; "opening" follows it there each time.
+        assert got[0] == pytest.approx((np.log10(2 / 40) + np.log10(2 / 3)) / 2)
+
+
 def test_nearest_match_brute_force(spark):
     x = np.random.default_rng(4).normal(size=(200, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8)]
