@@ -2,8 +2,9 @@
 
 A pair of words scores its count divided by that of its first word. A pair that
 no other text holds backs off to the second word's own share, at a discount.
-Pairs are dealt to tables by hash; in each, they are counted over the corpus and
-joined to the pairs of every text, whose scores are then summed per text.
+Words and pairs are counted in pieces of some hundred texts and dealt to count
+tables by hash. Each table adds up the whole corpus and hands every piece the
+counts it asked for, with which the piece scores its texts.
 """
 
 from __future__ import annotations
@@ -15,35 +16,57 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawgrid.llm.common import read, share, sum_arrays
+from pawgrid.llm.common import read
 from pawgrid.llm.words import WHITE_SPACE, mix, stretches
 
 BACKOFF = 0.4
-#: Slots of the table of single words; bytes of text whose pairs go to one table; texts handled at a time.
-SLOT_BITS, TABLE_BYTES, TEXTS = 22, 16 << 20, 1000
-_LOW = np.uint64(0xFFFFFFFF)
-_START = np.uint64(1)  # stands before the first word of a text
+#: Bytes of text counted in one table; characters of text from which a piece is closed.
+TABLE_BYTES, PIECE_CHARS = 16 << 20, 4 << 20
+#: Keys that stand for any word, and for the start of a text before its first word.
+_ANY, _START = np.uint64(0), np.uint64(1)
 
 
-def _pairs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and pair of every word: the word before it in the upper half, itself in the lower."""
-    owner, pairs, last, before = [], [], -1, _START
+def _pieces(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Cut a batch into runs of texts of bounded size; a longer text is a piece with those before it."""
+    size = np.cumsum([0, *(len(t) if isinstance(t, str) else 0 for t in batch["text"])])[:-1] // PIECE_CHARS
+    for _, piece in batch.groupby(size, sort=False):
+        yield piece
+
+
+def _words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Words of the texts in order, and how many each text has."""
+    words, n_words = [np.zeros(0, dtype=np.uint64)], np.zeros(len(texts), dtype=np.int64)
     for s in stretches(texts, WHITE_SPACE):
-        word = s.words() & _LOW
-        if not len(word):
-            continue
-        previous = np.concatenate(([before if s.text[0] == last else _START], word[:-1]))
-        previous[1:][s.text[1:] != s.text[:-1]] = _START
-        last, before = s.text[-1], word[-1]
-        owner.append(s.text)
-        pairs.append((previous << np.uint64(32)) | word)
-    if not pairs:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    return np.concatenate(owner), np.concatenate(pairs)
+        words.append(s.words())
+        n_words += np.bincount(s.text, minlength=len(texts))
+    return np.concatenate(words), n_words
+
+
+def _pairs(words: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word, and the key of both together."""
+    before = np.concatenate(([_START], words[:-1]))[:len(words)]
+    before[(np.cumsum(n_words) - n_words)[n_words > 0]] = _START
+    return before, mix(mix(before) + words)
+
 
+def _keys(words: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys to count, in order, and how often the piece holds each."""
+    keys = np.sort(np.concatenate([words, _pairs(words, n_words)[1]]))
+    return (np.concatenate([[_ANY, _START], keys]),
+            np.concatenate([[len(words), np.count_nonzero(n_words)], np.ones(len(keys), dtype=np.int64)]))
 
-def _slot(word: np.ndarray) -> np.ndarray:
-    return (mix(word) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+def _score(words: np.ndarray, n_words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum of the log10 scores of each text's words, given the corpus counts of the piece's keys."""
+    keys, _ = _keys(words, n_words)
+    before, pairs = _pairs(words, n_words)
+    text = np.repeat(np.arange(len(n_words)), n_words)
+    place = np.searchsorted(keys, pairs)
+    _, first, in_text = np.unique(text * len(keys) + place, return_index=True, return_counts=True)
+    elsewhere = counts[place[first]] - in_text
+    backed_off = BACKOFF * counts[np.searchsorted(keys, words[first])] / max(1, counts[0])
+    value = np.where(elsewhere > 0, elsewhere / counts[np.searchsorted(keys, before[first])], backed_off)
+    return np.bincount(text[first], weights=np.log10(value) * in_text, minlength=len(n_words))
 
 
 def scores(docs: DataFrame) -> DataFrame:
@@ -53,74 +76,52 @@ def scores(docs: DataFrame) -> DataFrame:
     and empty texts have no words and a null score. Repeated rows score each;
     other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").cast("string"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tables = np.uint64(max(1, -(-size // TABLE_BYTES)))
-
-    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        counts, starts = np.zeros(1 << SLOT_BITS, dtype=np.int64), 0
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                _, pairs = _pairs(batch["text"].iloc[at: at + TEXTS])
-                counts += np.bincount(_slot(pairs & _LOW), minlength=len(counts))
-                starts += np.count_nonzero(pairs >> np.uint64(32) == _START)
-        counts[_slot(np.array([_START]))] += starts
-        return counts
-
-    load = share(docs.sparkSession, sum_arrays(docs.select("text"), count, 1 << SLOT_BITS, "int64"))
+    tables = max(1, -(-size // TABLE_BYTES))
+    edges = np.array([(t << 64) // tables for t in range(1, tables)], dtype=np.uint64)  # first key of each table
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Per piece: its keys for each table, and in a row of its own the texts, as numbers of its words."""
         from pyspark import TaskContext
 
-        part, n = TaskContext.get().partitionId() << 32, 0
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                piece = batch.iloc[at: at + TEXTS]
-                owner, pairs = _pairs(piece["text"])
-                table = mix(pairs) % tables
-                order = np.argsort(table, kind="stable")
-                cuts = np.searchsorted(table[order], np.arange(int(tables) + 1, dtype=np.uint64))
-                owner, pairs = owner[order].astype(np.uint16), pairs[order]
-                rows = [(t, part + n, pairs[a:b].tobytes(), owner[a:b].tobytes(), None)
-                        for t, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a or t == 0]
-                ids = piece["doc_id"].astype("Int64").to_list()
-                rows[0] = (*rows[0][:4], [None if i is pd.NA else i for i in ids])
-                n += 1
-                yield pd.DataFrame(rows, columns=["table", "piece", "pairs", "owner", "ids"])
+            for piece in _pieces(batch):
+                words, n_words = _words(piece["text"])
+                keys, times = _keys(words, n_words)
+                cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+                rows = [(t, number, keys[a:b].tobytes(), times[a:b].astype(np.uint32).tobytes(), None, None)
+                        for t, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                vocabulary, spelled = np.unique(words, return_inverse=True)
+                spelled = spelled.astype(np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32)
+                rows.append((-1 - number, number, vocabulary.tobytes(), spelled.tobytes(), piece["doc_id"].to_list(), n_words))
+                number += 1
+                yield pd.DataFrame(rows, columns=["table", "piece", "keys", "data", "ids", "n_words"])
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        """Replace how often each piece holds the table's keys by how often the corpus does."""
+        if rows["table"].iloc[0] < 0:
+            return rows
+        _, key = np.unique(np.frombuffer(b"".join(rows["keys"]), dtype=np.uint64), return_inverse=True)
+        times = np.frombuffer(b"".join(rows["data"]), dtype=np.uint32)
+        counts = np.bincount(key, weights=times).astype(np.int64)[key]
+        ends = np.cumsum([len(k) // 8 for k in rows["keys"]])
+        return rows.assign(keys=None, data=[c.tobytes() for c in np.split(counts, ends[:-1])])
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
-        words = load()
-        total = float(words.sum())
-        pairs = np.frombuffer(b"".join(rows["pairs"]), dtype=np.uint64)
-        lengths = [len(p) // 8 for p in rows["pairs"]]
-        text = np.frombuffer(b"".join(rows["owner"]), dtype=np.uint16) + np.repeat(
-            np.arange(len(rows)) * TEXTS, lengths)
-        order = np.lexsort((text, pairs))
-        held, by = pairs[order], text[order]
-        new_pair = np.concatenate(([True], held[1:] != held[:-1]))[:len(held)]
-        new_text = new_pair | np.concatenate(([True], by[1:] != by[:-1]))[:len(held)]
-        first, own = np.flatnonzero(new_pair), np.flatnonzero(new_text)
-        in_corpus = np.diff(np.append(first, len(held)))[np.cumsum(new_pair)[own] - 1]
-        in_text = np.diff(np.append(own, len(held)))
-        elsewhere, pair = in_corpus - in_text, held[own]
-        context = np.maximum(words[_slot(pair >> np.uint64(32))], elsewhere)
-        backed_off = BACKOFF * np.maximum(words[_slot(pair & _LOW)], 1) / total
-        value = np.log10(np.where(elsewhere > 0, elsewhere / np.maximum(context, 1), backed_off)) * in_text
-        sums = np.bincount(by[own], weights=value, minlength=len(rows) * TEXTS).reshape(-1, TEXTS)
-        n_words = np.bincount(by[own], weights=in_text, minlength=len(rows) * TEXTS).reshape(-1, TEXTS)
-        return pd.DataFrame({"piece": rows["piece"], "ids": rows["ids"], "sums": [s.tobytes() for s in sums],
-                             "words": [w.astype(np.uint32).tobytes() for w in n_words]})
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = next(i for i in rows["ids"] if i is not None)
-        sums = sum(np.frombuffer(s) for s in rows["sums"])[:len(ids)]
-        n_words = sum(np.frombuffer(w, dtype=np.uint32).astype(np.int64) for w in rows["words"])[:len(ids)]
+        rows = rows.sort_values("table")
+        texts, n_words = rows.iloc[0], np.array(rows["n_words"].iloc[0], dtype=np.int64)
+        vocabulary = np.frombuffer(texts["keys"], dtype=np.uint64)
+        spelled = np.frombuffer(texts["data"], dtype=np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32)
+        sums = _score(vocabulary[spelled], n_words, np.frombuffer(b"".join(rows["data"].iloc[1:]), dtype=np.int64))
         mean = pd.Series(sums / np.maximum(n_words, 1)).where(n_words > 0)
-        return pd.DataFrame({"doc_id": pd.array(ids, dtype="Int64"), "n_words": n_words, "log_score": mean})
+        ids = pd.array([None if i is None else int(i) for i in texts["ids"]], dtype="Int64")
+        return pd.DataFrame({"doc_id": ids, "n_words": n_words, "log_score": mean})
 
-    dealt = docs.mapInPandas(deal, "table long, piece long, pairs binary, owner binary, ids array<long>")
-    partial = dealt.groupBy("table").applyInPandas(score, "piece long, ids array<long>, sums binary, words binary")
-    return partial.groupBy("piece").applyInPandas(add, "doc_id long, n_words long, log_score double")
+    schema = "table long, piece long, keys binary, data binary, ids array<string>, n_words array<long>"
+    counted = docs.mapInPandas(deal, schema).groupBy("table").applyInPandas(count, schema)
+    return counted.groupBy("piece").applyInPandas(score, "doc_id long, n_words long, log_score double")
 
 
 def language_model_job(spark: SparkSession, root: str) -> DataFrame:

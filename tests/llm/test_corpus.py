@@ -1,5 +1,7 @@
 """Corpus operations on small tables with nulls, empty texts, copies, repeated rows and clashing columns."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -134,6 +136,23 @@ def test_an_opening_is_weighed_by_the_number_of_texts(spark):
         assert got[0] == pytest.approx((np.log10(2 / 40) + np.log10(2 / 3)) / 2)
 
 
+def test_scores_match_exact_counts_of_many_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TABLE_BYTES", 1 << 18)
+    r = np.random.default_rng(8)
+    texts = [[f"w{int(x)}" for x in 1e5 * r.random(400) ** r.integers(1, 9)] for _ in range(300)]
+    texts[7] = texts[8]
+    pairs = [list(zip(["", *t], t)) for t in texts]
+    words, both = Counter(w for t in texts for w in t), Counter(p for t in pairs for p in t)
+    total, words[""] = sum(words.values()), len(texts)
+    ids = [None, *range(2 ** 60 + 1, 2 ** 60 + 300)]
+    rows = [(i, " ".join(t)) for i, t in zip(ids, texts)]
+    got = {x.doc_id: x for x in language_model.scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in zip(ids, pairs):
+        own = Counter(text)
+        values = [(both[p] - own[p]) / words[p[0]] or 0.4 * words[p[1]] / total for p in text]
+        assert got[i].n_words == 400 and got[i].log_score == pytest.approx(np.log10(values).mean(), abs=1e-9)
+
+
 def test_nearest_match_brute_force(spark):
     x = np.random.default_rng(4).normal(size=(200, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8)]
