@@ -3,12 +3,14 @@
 A pair of words scores its count divided by that of its first word. A pair that
 no other text holds backs off to the second word's own share, at a discount.
 Words and pairs are counted in pieces of some hundred texts and dealt to count
-tables by hash. Each table adds up the whole corpus and hands every piece the
-counts it asked for, with which the piece scores its texts.
+tables by hash, so that a pair that every text holds weighs no more than once a
+piece. Each table adds up the whole corpus and hands every piece the counts it
+asked for, with which the piece scores its texts.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,16 @@ TABLE_BYTES, PIECE_CHARS = 16 << 20, 4 << 20
 _ANY, _START = np.uint64(0), np.uint64(1)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress numbers for the shuffle: first bytes first, as those of sorted or small numbers are alike."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpack(data: bytes, dtype: type) -> np.ndarray:
+    by_place = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(by_place.T).view(dtype).ravel()
+
+
 def _pieces(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Cut a batch into runs of texts of bounded size; a longer text is a piece with those before it."""
     size = np.cumsum([0, *(len(t) if isinstance(t, str) else 0 for t in batch["text"])])[:-1] // PIECE_CHARS
@@ -50,10 +62,9 @@ def _pairs(words: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _keys(words: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys to count, in order, and how often the piece holds each."""
-    keys = np.sort(np.concatenate([words, _pairs(words, n_words)[1]]))
-    return (np.concatenate([[_ANY, _START], keys]),
-            np.concatenate([[len(words), np.count_nonzero(n_words)], np.ones(len(keys), dtype=np.int64)]))
+    """Keys to count, each once and in order, and how often the piece holds each."""
+    keys, times = np.unique(np.concatenate([words, _pairs(words, n_words)[1]]), return_counts=True)
+    return np.concatenate([[_ANY, _START], keys]), np.concatenate([[len(words), np.count_nonzero(n_words)], times])
 
 
 def _score(words: np.ndarray, n_words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -91,11 +102,11 @@ def scores(docs: DataFrame) -> DataFrame:
                 words, n_words = _words(piece["text"])
                 keys, times = _keys(words, n_words)
                 cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-                rows = [(t, number, keys[a:b].tobytes(), times[a:b].astype(np.uint32).tobytes(), None, None)
+                rows = [(t, number, _pack(keys[a:b]), _pack(times[a:b].astype(np.uint32)), None, None)
                         for t, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 vocabulary, spelled = np.unique(words, return_inverse=True)
-                spelled = spelled.astype(np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32)
-                rows.append((-1 - number, number, vocabulary.tobytes(), spelled.tobytes(), piece["doc_id"].to_list(), n_words))
+                rows.append((-1 - number, number, _pack(vocabulary), _pack(spelled.astype(np.uint32)),
+                             piece["doc_id"].to_list(), n_words))
                 number += 1
                 yield pd.DataFrame(rows, columns=["table", "piece", "keys", "data", "ids", "n_words"])
 
@@ -103,18 +114,17 @@ def scores(docs: DataFrame) -> DataFrame:
         """Replace how often each piece holds the table's keys by how often the corpus does."""
         if rows["table"].iloc[0] < 0:
             return rows
-        _, key = np.unique(np.frombuffer(b"".join(rows["keys"]), dtype=np.uint64), return_inverse=True)
-        times = np.frombuffer(b"".join(rows["data"]), dtype=np.uint32)
-        counts = np.bincount(key, weights=times).astype(np.int64)[key]
-        ends = np.cumsum([len(k) // 8 for k in rows["keys"]])
-        return rows.assign(keys=None, data=[c.tobytes() for c in np.split(counts, ends[:-1])])
+        times = [_unpack(data, np.uint32) for data in rows["data"]]
+        _, key = np.unique(np.concatenate([_unpack(k, np.uint64) for k in rows["keys"]]), return_inverse=True)
+        counts = np.bincount(key, weights=np.concatenate(times)).astype(np.int64)[key]
+        ends = np.cumsum([len(t) for t in times])
+        return rows.assign(keys=None, data=[_pack(c) for c in np.split(counts, ends[:-1])])
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("table")
         texts, n_words = rows.iloc[0], np.array(rows["n_words"].iloc[0], dtype=np.int64)
-        vocabulary = np.frombuffer(texts["keys"], dtype=np.uint64)
-        spelled = np.frombuffer(texts["data"], dtype=np.uint16 if len(vocabulary) <= 1 << 16 else np.uint32)
-        sums = _score(vocabulary[spelled], n_words, np.frombuffer(b"".join(rows["data"].iloc[1:]), dtype=np.int64))
+        words = _unpack(texts["keys"], np.uint64)[_unpack(texts["data"], np.uint32)]
+        sums = _score(words, n_words, np.concatenate([_unpack(data, np.int64) for data in rows["data"].iloc[1:]]))
         mean = pd.Series(sums / np.maximum(n_words, 1)).where(n_words > 0)
         ids = pd.array([None if i is None else int(i) for i in texts["ids"]], dtype="Int64")
         return pd.DataFrame({"doc_id": ids, "n_words": n_words, "log_score": mean})

@@ -153,6 +153,13 @@ def test_scores_match_exact_counts_of_many_words(spark, monkeypatch):
         assert got[i].n_words == 400 and got[i].log_score == pytest.approx(np.log10(values).mean(), abs=1e-9)
 
 
+def test_a_repeated_line_is_dealt_once_a_piece():
+    words, n_words = language_model._words(["the same line again\n" * 50] * 200)
+    keys, times = language_model._keys(words, n_words)
+    # Any word and the start; four words; the pairs in and between lines, and the one that opens each text.
+    assert len(keys) == 2 + 4 + 5 and times.max() == 200 * 50 * 4 and sorted(times)[0] == 200
+
+
 def test_nearest_match_brute_force(spark):
     x = np.random.default_rng(4).normal(size=(200, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8)]
