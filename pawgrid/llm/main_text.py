@@ -35,7 +35,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 # Element names by how they parse and read, as HTML defines them.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW = frozenset("script style noscript template svg iframe textarea title select object canvas".split())
+RAW = frozenset("script style iframe textarea title".split())  # up to their closing tag, all is text
+HIDDEN = frozenset("noscript template svg select object canvas".split())  # left out when they are closed
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -65,11 +66,17 @@ class Nodes:
         self.label.append(label)
         return len(self.looks) - 1
 
+    def cut(self, size: int) -> None:
+        """Keep only the first ``size`` nodes."""
+        for values in (self.looks, self.parent, self.depth, self.length, self.linked, self.label):
+            del values[size:]
+
 
 def parse(page: str, nodes: Nodes, labelled: bool = False) -> list[tuple[int, str]]:
     """Add the page's nodes; returns its texts in order: (node, text), or (-1, " ") where a block begins or ends."""
     root = nodes.add("html", "", -1, FRAME)
     stack, texts, at = [("html", root)], [], 0
+    before: dict[int, tuple[int, int]] = {}  # place in the stack of a hidden element -> nodes and texts before it
 
     def text(piece: str) -> None:
         if not piece:
@@ -100,13 +107,24 @@ def parse(page: str, nodes: Nodes, labelled: bool = False) -> list[tuple[int, st
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
                     del stack[i:]
+                    if tag in HIDDEN:
+                        nodes.cut(before[i][0])
+                        del texts[before[i][1]:]
                     break
                 if stack[i][0] in HOLDERS and tag in INLINE | {"p"}:
                     break
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else at if tag == "object" else len(page)
+            at = end.end() if end else len(page)
+            continue
+        closed = found[3].endswith("/")
+        if closed and (tag == "svg" or any(name == "svg" for name, _ in stack)):
+            continue
+        if tag in HIDDEN:
+            # Without a closing tag it hides nothing, so what follows is read as part of its parent.
+            before[len(stack)] = len(nodes.looks), len(texts)
+            stack.append((tag, stack[-1][1]))
             continue
         if tag in VOID or tag in ("html", "body", "head"):
             continue
@@ -115,9 +133,9 @@ def parse(page: str, nodes: Nodes, labelled: bool = False) -> list[tuple[int, st
             if stack[i][0] in closes:
                 del stack[i:]
                 break
-            if stack[i][0] in HOLDERS:
+            if stack[i][0] in HOLDERS or stack[i][0] in HIDDEN:
                 break
-        if found[3].endswith("/") and tag in INLINE:
+        if closed and tag in INLINE:
             continue
         label = nodes.label[stack[-1][1]]
         if labelled and (own := _LABEL.search(found[3])):

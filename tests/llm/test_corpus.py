@@ -116,6 +116,15 @@ def test_main_text_leaves_clutter_out():
     assert main_text.main_texts([page, ""], main_text.train()) == ["Title First & bold. Second line.", ""]
 
 
+@pytest.mark.parametrize("odd", [
+    '<svg class="icon"/>', "<select><option>", "<canvas>", "<a><svg></a>", '<svg><path d="M0"/><svg/><text>no</text></svg>',
+    "<noscript><p>no</p></noscript>", "<select><option>no<option>no</select>", "<script>'<select>'</script>"])
+def test_article_goes_on_after_elements_without_text(odd):
+    page = f'''<nav><a href="/">Home</a></nav><div class="post"><h1>Title</h1><p>First line.</p>{odd}<p>Second
+    line.</p></div><div class="comments"><svg><path/></svg><select><option>no</select><canvas></canvas></div>'''
+    assert main_text.main_texts([page], main_text.train()) == ["Title First line. Second line."]
+
+
 def test_segments_and_languages():
     assert toxicity.all_segments(np.array([-1, 2, -1, 3, -9, 1.0])) == [(1, 4, 4.0), (5, 6, 1.0)]
     scores = np.array([[3, 0], [0, 1], [3, 0], [0, 9], [0, 9.0]])
