@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pawgrid.llm.common import held_out, read, share
 from pawgrid.llm.words import NOT_WORD, Stretch, bounds, stretches
 
-#: At most about this many texts are learned from; all when there are fewer.
+#: At most about this many texts of each language are learned from; all when it has fewer.
 TRAINING_TEXTS = 20_000
 SLOTS = 1 << 17
 #: Bytes of the beginnings and endings scored with each word.
@@ -65,8 +65,9 @@ def train(docs: DataFrame) -> Model:
     known = known.filter(~held_out(F.col("doc_id")))
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
-    fraction = min(1.0, TRAINING_TEXTS / max(1, sum(sizes.values())))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(fraction * 1_000_000))
+    large = [F.lit(x) for name, n in sizes.items() if n > TRAINING_TEXTS for x in (name, TRAINING_TEXTS / n)]
+    part = F.coalesce(F.try_element_at(F.create_map(*large), F.col("lang")), F.lit(1.0)) if large else F.lit(1.0)
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < part * 1_000_000_000)
     number = {name: i for i, name in enumerate(languages)}
     width = max(1, len(languages))
 

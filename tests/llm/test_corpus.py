@@ -131,6 +131,14 @@ def test_segments_and_languages():
     assert language.viterbi(scores, np.array([0, 5]), penalty=4).tolist() == [0, 0, 0, 1, 1]
 
 
+def test_small_languages_keep_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_TEXTS", 20)
+    rows = [(i, "the cat and the dog", "en") for i in range(2000)] + [(i, "kot oraz pies", "pl") for i in range(2000, 2008)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs.filter("doc_id >= 1990"), language.train(docs)).collect()
+    assert all(r.language.name == r.lang for r in found)
+
+
 def test_scores_prefer_common_pairs(docs):
     got = {r.doc_id: r.log_score for r in language_model.scores(docs).collect()}
     assert got[0] is None and got[3] > got[6]
