@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pawgrid.functions.chinese import SIMPLIFIED, TRADITIONAL
+from pawgrid.functions import chinese
 
 # Ordered fixes applied to addresses after character conversion.
 ADDRESS_REPLACEMENTS = [
@@ -57,7 +57,7 @@ def map_codes(col, mapping: dict) -> Column:
 def to_traditional(col) -> Column:
     """Simplified characters to traditional; 后 -> 後 except in 后里."""
     c = F.regexp_replace(_c(col), "后(?!里)", "後")
-    return F.translate(c, SIMPLIFIED, TRADITIONAL)
+    return F.translate(c, *chinese.conversion())
 
 
 def normalize_address(col) -> Column:
@@ -119,15 +119,20 @@ def normalize_phone(col) -> Column:
     return F.when(F.length(d).isin(9, 10) & d.startswith("0"), d)
 
 
+def without_space(col) -> Column:
+    """Text without any white space, full-width included."""
+    return F.regexp_replace(_c(col), r"(?U)\s", "")
+
+
 def parse_integer_text(col) -> Column:
     """Number text with optional thousands commas to long; anything else -> 0."""
     return F.coalesce(F.regexp_replace(F.trim(_c(col)), ",", "").try_cast("long"), F.lit(0).cast("long"))
 
 
 def parse_decimal_text(col, places: int = 3) -> Column:
-    """Number text with optional thousands commas to a double rounded to ``places``; anything else -> 0."""
-    value = F.regexp_replace(F.trim(_c(col)), ",", "").try_cast("double")
-    return F.round(F.coalesce(value, F.lit(0.0)), places)
+    """Number text with optional thousands commas to a double with ``places`` decimals, halves to even; else null."""
+    value = F.regexp_replace(F.trim(_c(col)), ",", "").try_cast("decimal(38,12)")
+    return F.bround(value, places).cast("double")
 
 
 def is_null_like(col, tokens: Sequence[str] = NULL_TOKENS) -> Column:

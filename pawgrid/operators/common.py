@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawgrid.session import ensure_checkpoint_dir
+
 # Dimension tables (districts, categories, boundary indexes) are broadcast only
 # after their row count is checked against this bound; above it the join is
 # left to Catalyst and AQE, which measure the shuffled side at run time.
@@ -20,6 +22,12 @@ def broadcast_checked(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return df
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, for small results that are read repeatedly."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def dimension_grid(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Every row of ``left`` once for each distinct ``key`` of ``right``.
 

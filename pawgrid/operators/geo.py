@@ -13,16 +13,21 @@ functions and equi-joins:
   neighbouring keys of that point. The grid points (bounded by geography) are
   exploded to their nine keys and broadcast; the store table streams through
   a hash join and an exact haversine filter.
+* Nearest place: a radius search over one place of each small cell finds the few
+  cells that can hold the nearest place of a point, and only their places are
+  compared with it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawgrid.operators.common import broadcast_checked
+from pawgrid.session import ensure_checkpoint_dir
 
 EARTH_RADIUS_M = 6371000.0
 METERS_PER_DEGREE = 111000.0
@@ -201,3 +206,66 @@ def nearby(points: DataFrame, places: DataFrame, radius_m: float = 3000.0, lat:
     d = haversine_m(F.col("_plat"), F.col("_plng"), F.col(lat), F.col(lng))
     return j.withColumn("distance_m", d).filter(F.col("distance_m") <= F.lit(radius_m)).drop(
         "_band", "_cell", "_plat", "_plng")
+
+
+# ---------------------------------------------------------------- nearest place
+
+# Width of the cells that places are grouped in, and radius of the first search; each further one reaches
+# ``RING_GROWTH`` times as far.
+CELL_DEG = 0.02
+FIRST_RADIUS_M = 16_000.0
+RING_GROWTH = 8
+# Two places of a cell are no further apart than one cell's height and width together.
+CELL_SPAN_M = 2 * math.radians(CELL_DEG) * EARTH_RADIUS_M
+HALF_ROUND_M = math.pi * EARTH_RADIUS_M
+
+
+def _cells_in_reach(points: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For every point, the cells that can hold its nearest place: (keys, point, _row, _col).
+
+    One place stands for each cell. Once some of them lie within the searched
+    radius, the nearest place is no further than the nearest of them, so it lies in
+    a cell whose own place is at most a cell's span further. The radius grows only
+    for the points that have no such place yet.
+    """
+    # Copies a full turn away let the search cross the line where longitudes start anew.
+    turned = points.withColumn("_turn", F.explode(F.array(*[F.lit(t) for t in (-360.0, 0.0, 360.0)])))
+    left = turned.select(*keys, "lat", (F.col("lng") + F.col("_turn")).alias("lng"))
+    radius, out = FIRST_RADIUS_M, None
+    while True:
+        near = nearby(left, cells, radius, "_lat", "_lng", keys).groupBy(*keys, "_row", "_col").agg(
+            F.min("distance_m").alias("_far"))
+        least = F.min("_far").over(Window.partitionBy(*keys))
+        sure = F.lit(True) if radius >= HALF_ROUND_M else least + CELL_SPAN_M <= radius
+        found = near.withColumns({"_sure": sure, "_least": least}).filter(
+            F.col("_sure") & (F.col("_far") <= F.col("_least") + CELL_SPAN_M)).select(*keys, "_row", "_col").checkpoint()
+        out = found if out is None else out.unionByName(found)
+        if radius >= HALF_ROUND_M:
+            return out
+        left = left.join(found.select(*keys).distinct(), list(keys), "left_anti")
+        if left.isEmpty():
+            return out
+        radius = min(radius * RING_GROWTH, HALF_ROUND_M)
+
+
+def nearest(points: DataFrame, places: DataFrame, id_col: str = "id", lat: str = "latitude", lng: str = "longitude",
+            keys: Sequence[str] = ("city", "i", "j")) -> DataFrame:
+    """Each point (keys, lat, lng) with the id and great-circle distance of its nearest place, at any distance.
+
+    Adds ``nearest_id`` and ``nearest_m``, null when there are no places; ties go
+    to the smallest id. Places without coordinates are left out. Only places in
+    cells that can hold the nearest one are compared with a point, and their
+    distances are combined before the shuffle.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    known = places.filter(F.col(lat).isNotNull() & F.col(lng).isNotNull()).select(
+        F.col(id_col).alias("_id"), F.col(lat).alias("_lat"), F.col(lng).alias("_lng"),
+        F.floor(F.col(lat) / CELL_DEG).alias("_row"), F.floor(F.col(lng) / CELL_DEG).alias("_col"))
+    cells = known.groupBy("_row", "_col").agg(F.min_by(F.struct("_lat", "_lng"), "_id").alias("_place")).select(
+        "_row", "_col", "_place.*").checkpoint()
+    reach = _cells_in_reach(points, cells, keys).join(points.select(*keys, "lat", "lng"), list(keys))
+    pairs = known.join(broadcast_checked(reach, GRID_POINT_LIMIT), ["_row", "_col"])
+    metres = haversine_m(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng"))
+    best = pairs.groupBy(*keys).agg(F.min(F.struct(metres.alias("m"), F.col("_id").alias("id"))).alias("_best"))
+    return points.join(best, list(keys), "left").select(
+        *points.columns, F.col("_best.id").alias("nearest_id"), F.col("_best.m").alias("nearest_m"))

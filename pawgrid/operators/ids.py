@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pawgrid.session import ensure_checkpoint_dir
+
 
 def number_rows(df: DataFrame, order: Sequence[str], col: str = "position", start: int = 1,
                 partitions: int | None = None) -> DataFrame:
     """Add ``col``: 1-based position of each row in ``order`` (ties broken by the other columns)."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True))

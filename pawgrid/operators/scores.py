@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pawgrid.operators.common import attach_scalars, broadcast_checked, city_code, dimension_grid, round_half_even
+from pawgrid.operators.common import attach_scalars, broadcast_checked, city_code, dimension_grid, round_half_even, settled
 from pawgrid.operators.quantiles import group_quantiles
 
 # Category weights of the convenience index: 1 hospital, 2 restaurant,
@@ -121,7 +121,7 @@ def store_scores(stores: DataFrame, stats: DataFrame, prior: DataFrame, profile:
     groups = stats.select("loc_id", "category_id", "mean_rating").join(
         prior.select("loc_id", "category_id", "m"), ["loc_id", "category_id"], "full")
     joined = stores.select("id", "loc_id", "category_id", "rating", "rating_total", "op_hours").join(
-        broadcast_checked(groups), ["loc_id", "category_id"], "left")
+        broadcast_checked(settled(groups)), ["loc_id", "category_id"], "left")
     v = F.col("rating_total").cast("double")
     if profile == "frame":
         score = bayes_rating(F.col("rating"), v, F.col("mean_rating"), F.col("m")) * availability("op_hours")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawgrid.operators import scores as S
 from pawgrid.plans.convenience import CONVENIENCE_SCORE_TABLE, _frame_norms, convenience_index_job, view_norms
@@ -63,3 +64,35 @@ def market_quadrants_job(spark: SparkSession, root: str) -> DataFrame:
     norms = store.read(CONVENIENCE_SCORE_TABLE)
     sai = store.replace(_attraction(t, norms), "attraction_index")
     return store.replace(S.market_quadrants(pci, sai), "market_quadrants")
+
+
+def market_profile(districts: DataFrame, stores: DataFrame, categories: DataFrame, pets: DataFrame, pci: DataFrame,
+                   sai: DataFrame, quadrants: DataFrame) -> DataFrame:
+    """One named row per district with its pets, stores, indexes and the category most worth opening.
+
+    Values are null where an index has no row for the district or a divisor is 0.
+    """
+    counts = stores.groupBy("loc_id").agg(F.count("*").alias("stores"))
+    # The greatest index wins, ties go to the smallest category.
+    best = sai.filter("sai is not null").groupBy("loc_id").agg(
+        F.max(F.struct("sai", (-F.col("category_id")).alias("c"))).alias("_best")).select(
+        "loc_id", (-F.col("_best.c")).alias("best_category_id"))
+    names = categories.select(F.col("category_id").alias("best_category_id"), F.col("category_name").alias("best_category"))
+    rows = districts
+    for part in (pets.select("loc_id", "pets"), counts, pci.select("loc_id", "pci", "rank_city", "rank_all"),
+                 quadrants.select("loc_id", "attraction", "quadrant"), best):
+        rows = rows.join(part, "loc_id", "left")
+    return rows.join(names, "best_category_id", "left").select(
+        "loc_id", "city", "district", "area", "population", "pets",
+        F.try_divide("pets", "area").alias("pets_per_km2"), F.try_divide("population", "pets").alias("residents_per_pet"),
+        F.coalesce("stores", F.lit(0)).alias("stores"), "pci", "rank_city", "rank_all", "attraction", "quadrant",
+        "best_category_id", "best_category")
+
+
+def district_market_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """The two-sided market map's data, from the index tables that the quadrant job writes."""
+    t = Tables(spark, root)
+    store = TableStore.for_input(spark, root)
+    quadrants = market_quadrants_job(spark, root)
+    return market_profile(t.districts, t.pet_stores, t.store_categories, S.net_pets(t.regis_daily, "frame"),
+                          store.read("convenience_index"), store.read("attraction_index"), quadrants)

@@ -95,11 +95,17 @@ def store_curation_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- register-based stores
 
 
-def lookup_key(name_col, address_col):
-    """The text lookup sent for a register row: "name address" with the labels removed."""
-    def clean(c):
-        return F.trim(F.substring_index(F.col(c), "：", -1))
-    return F.trim(F.concat_ws(" ", clean(name_col), clean(address_col)))
+def lookup_key(*columns):
+    """The text lookup of a register row, from its name and address: labels and all white space removed.
+
+    Lookups were saved with differing white space, so both sides are compared without any.
+    """
+    return text.without_space(F.concat_ws("", *[F.substring_index(F.col(c), "：", -1) for c in columns]))
+
+
+def with_lookup_keys(details: DataFrame) -> DataFrame:
+    """Detail rows whose source_query is comparable with ``lookup_key``."""
+    return details.withColumn("source_query", text.without_space("source_query"))
 
 
 def region_of(address_col) -> tuple:
@@ -116,7 +122,7 @@ def matched_register(register: DataFrame, details: DataFrame, name_col: str, add
     reg = register.withColumn("source_query", lookup_key(name_col, address_col))
     rc, rd = region_of(address_col)
     reg = reg.withColumns({"reg_city": rc, "reg_district": rd})
-    first = lookups.first_lookup_match(details).select("source_query", "place_id")
+    first = lookups.first_lookup_match(with_lookup_keys(details)).select("source_query", "place_id")
     latest = lookups.latest_details(details.select("place_id", "fetched_at", "address")).select(
         "place_id", F.col("address").alias("match_address"))
     m = reg.join(first, "source_query", "inner").join(latest, "place_id", "inner")
@@ -179,10 +185,10 @@ def curate_shelters(shelters: DataFrame, details: DataFrame, districts: DataFram
     looked-up detail row, when one exists, adds rating and links.
     """
     s = shelters.filter(F.translate("CityName", "台", "臺").isin(SIX_CITIES))
-    s = s.withColumn("source_query", F.concat_ws(" ", F.trim("ShelterName"), F.trim("address")))
+    s = s.withColumn("source_query", lookup_key("ShelterName", "address"))
     # The list is short: its lookups, then the places found, pick the few detail rows that matter.
     asked = broadcast_checked(s.select("source_query").distinct())
-    first = lookups.first_lookup_match(details.join(asked, "source_query", "left_semi")).select(
+    first = lookups.first_lookup_match(with_lookup_keys(details).join(asked, "source_query", "left_semi")).select(
         "source_query", "place_id")
     latest = lookups.latest_details(details.join(broadcast_checked(first.select("place_id").distinct()), "place_id",
                                                  "left_semi")).select(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from pawgrid.functions import payload
 from pawgrid.operators import geo, ids, lookups
-from pawgrid.operators.common import first_by
-from pawgrid.operators.filters import keep_operational
+from pawgrid.operators.common import first_by, last_by
+from pawgrid.operators.filters import assign_category, keep_operational
+from pawgrid.session import ensure_checkpoint_dir
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
 
@@ -186,3 +187,60 @@ def places_from_payloads(responses: DataFrame, payload_col: str = "payload", nam
 def hits_from_payloads(responses: DataFrame, keys: list[str], payload_col: str = "payload") -> DataFrame:
     """One row per hit of each nearby-search response, with the response's request keys."""
     return responses.select(*keys, F.inline(payload.flatten_search_results(payload_col)))
+
+
+HOSPITALS, EMERGENCY_HOSPITALS = [1, 7], [7]
+
+
+def care_access(points: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each search point with its nearest animal hospital and its nearest hospital that is open around the clock."""
+    hospitals = assign_category(stores.select("id", "category_id", "op_hours", "latitude", "longitude"))
+    any_kind = geo.nearest(points, hospitals.filter(F.col("category_id").isin(HOSPITALS))).withColumnsRenamed(
+        {"nearest_id": "hospital_id", "nearest_m": "hospital_m"})
+    return geo.nearest(any_kind, hospitals.filter(F.col("category_id").isin(EMERGENCY_HOSPITALS))).withColumnsRenamed(
+        {"nearest_id": "emergency_id", "nearest_m": "emergency_m"})
+
+
+def emergency_care_access_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far each part of a city is from the nearest animal hospital and the nearest 24-hour hospital."""
+    t = Tables(spark, root)
+    ensure_checkpoint_dir(spark)
+    return care_access(geo.points_within(t.city_bounds).checkpoint(), t.pet_stores)
+
+
+RECONCILED = ["name", "latitude", "longitude"]
+
+
+def reconcile_details(places: DataFrame, details: DataFrame) -> DataFrame:
+    """Places found by search set against their latest details, with each place of either side once.
+
+    ``missing`` names the side that lacks the place. Columns ending in _filtered
+    come from the search, those in _checked from the details. Names are compared
+    trimmed, coordinates exactly; both comparisons are null where a side is missing.
+    """
+    found = places.select("place_id", F.struct(*RECONCILED).alias("_f"))
+    latest = last_by(details, ["place_id"], ["fetched_at"], [*RECONCILED, "business_status"]).select(
+        "place_id", F.struct(*RECONCILED, "business_status").alias("_c"))
+    both = found.join(latest, "place_id", "full")
+    f, c = F.col("_f"), F.col("_c")
+    present = f.isNotNull() & c.isNotNull()
+
+    def differs(*pairs):
+        same = F.lit(True)
+        for a, b in pairs:
+            same &= a.eqNullSafe(b)
+        return F.when(present, ~same)
+
+    return both.select(
+        "place_id", F.when(c.isNull(), "details").when(f.isNull(), "discovery").alias("missing"),
+        *[side[name].alias(f"{name}_{suffix}") for name in RECONCILED for side, suffix in
+          ((f, "filtered"), (c, "checked"))],
+        c["business_status"].alias("business_status"),
+        differs((F.trim(f["name"]), F.trim(c["name"]))).alias("name_differs"),
+        differs((f["latitude"], c["latitude"]), (f["longitude"], c["longitude"])).alias("point_differs"))
+
+
+def details_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Discovered places and fetched details side by side: which side lacks a place, and where they differ."""
+    t = Tables(spark, root)
+    return reconcile_details(store_discovery_job(spark, root), t.place_details)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pawgrid.functions import text
 from pawgrid.operators import ids
 from pawgrid.operators.audit import RowAudit
+from pawgrid.operators.common import broadcast_checked, first_by
 from pawgrid.operators.filters import drop_summary_rows, drop_through_marker
+from pawgrid.sources import sheets
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
 
@@ -91,28 +93,85 @@ def fill_down_city_headers_job(spark: SparkSession, root: str) -> DataFrame:
     return filled.select("sheet", "row_no", "district", "city", F.col("header").isNotNull().alias("is_header"))
 
 
-# A city header row in the area workbook: a bare city name.
-AREA_CITY_ROW = r"^[^\s\d]{2}市$"
+# In the area workbook, a location ending in one of these heads the districts below it.
+AREA_HEADER = "[市縣省]$"
+AREA_TOTAL = "總計"
 
 
 def area_dimension(cells: DataFrame, population: DataFrame) -> DataFrame:
     """District dimension (loc_id, city, district, area, population) from area-workbook rows.
 
     ``cells`` holds (sheet, row_no, location, area) in sheet order; everything
-    through the second 總計 row of a sheet is header material and dropped.
-    City header rows are carried down to the district rows below them; names
-    lose ※ and white space and 台 becomes 臺; area is read to three places.
-    Districts without a census population are dropped; codes are the city
-    code plus the district's three-digit position in its city.
+    through the second total of a sheet is header material and dropped, and a
+    sheet with fewer totals fails by name. Names lose ※ and white space and 台
+    becomes 臺. Headers are carried down to the rows below them. Districts
+    without a census population are dropped; codes are the city code plus the
+    district's three-digit position in its city.
     """
-    body = drop_through_marker(cells, "location", "總計", 2, ["sheet"], ["row_no"])
-    named = body.withColumn("_loc", text.clean_region("location"))
-    marked = named.withColumn("_header", F.when(F.col("_loc").rlike(AREA_CITY_ROW), F.col("_loc")))
+    named = cells.dropDuplicates(["sheet", "row_no"]).withColumn("_loc", text.clean_region("location"))
+    named = named.withColumn("_total", F.when(F.col("_loc") == AREA_TOTAL, F.col("_loc")))
+    body = drop_through_marker(named, "_total", AREA_TOTAL, 2, ["sheet"], ["row_no"])
+    marked = body.withColumn("_header", F.when(F.col("_loc").rlike(AREA_HEADER), F.col("_loc")))
     filled = ids.fill_down(marked, "_header", ["sheet"], ["row_no"], "city")
-    rows = filled.filter(F.col("_header").isNull() & F.col("city").isNotNull() & F.col("_loc").endswith("區"))
-    dims = rows.select("city", F.col("_loc").alias("district"), text.parse_decimal_text("area", 3).alias("area"),
-                       "row_no")
-    pop = population.select("city", "district", "population")
-    joined = dims.join(pop, ["city", "district"], "inner").filter(F.col("population").isNotNull())
-    coded = district_codes(joined.select("city", "district", "row_no")).join(joined, ["city", "district"])
-    return coded.select("loc_id", "city", "district", "area", F.col("population").cast("long"))
+    dims = filled.filter("_header is null").select(
+        "city", F.col("_loc").alias("district"), text.parse_decimal_text("area", 3).alias("area"), "row_no")
+    rows = dims.join(population.select("city", "district", F.col("population").cast("long")), ["city", "district"])
+    coded = rows.withColumn("_code", text.map_codes("city", text.CITY_CODE))
+    placed = ids.group_positions(coded, ["city"], ["row_no"], "_pos")
+    return placed.select(F.format_string("%s%03d", "_code", "_pos").alias("loc_id"), "city", "district", "area",
+                         "population")
+
+
+def area_dimension_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the district dimension from the area workbook and the census, and replace the stored table."""
+    t = Tables(spark, root)
+    out = area_dimension(t.area_sheet, district_cells(t.population_sheet))
+    return TableStore.for_input(spark, root).replace(out, "districts")
+
+
+def census_rows(files: DataFrame, districts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """District population by workbook, and the rows that name no known district.
+
+    ``files`` (file_name, content) are census workbooks with one sheet per city
+    in any order; sheets of other names are ignored. Of rows that name the same
+    district of a workbook the first counts.
+    """
+    cells = sheets.cells_of(files.select(F.col("file_name").alias("path"), "content"))
+    rows = drop_summary_rows(sheets.sheet_rows(cells, {0: "district", 2: "population"}, TITLE_ROWS), "district")
+    named = rows.select(F.col("path").alias("file_name"), F.translate("sheet", "台", "臺").alias("city"),
+                        text.clean_region("district").alias("district"),
+                        text.parse_integer_text("population").alias("population"), "row_no")
+    dims = broadcast_checked(districts.select("loc_id", "city", "district"))
+    known = named.join(broadcast_checked(districts.select("city").distinct()), "city", "left_semi")
+    first = first_by(known, ["file_name", "city", "district"], ["row_no"], ["population"])
+    matched = first.join(dims, ["city", "district"], "left")
+    columns = ["file_name", "loc_id", "city", "district", "population"]
+    return matched.filter("loc_id is not null").select(columns), matched.filter("loc_id is null").drop("loc_id")
+
+
+def census_audit(files: DataFrame, kept: DataFrame, districts: DataFrame) -> DataFrame:
+    """(file_name, kept, missing) per workbook: its number of districts, and those that it lacks."""
+    name = F.concat("city", "district")
+    every = districts.select(F.array_sort(F.collect_set(name))).scalar()
+    found = kept.groupBy("file_name").agg(F.count("*").alias("kept"), F.collect_set(name).alias("_found"))
+    return files.select("file_name").distinct().join(found, "file_name", "left").select(
+        "file_name", F.coalesce("kept", F.lit(0)).alias("kept"),
+        F.array_except(every, F.coalesce("_found", F.array().cast("array<string>"))).alias("missing"))
+
+
+def census_workbook_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Population by workbook and district from the monthly census workbooks.
+
+    Rows that name no known district are kept in the table census_quarantine,
+    and census_audit tells for each workbook how many districts it gave; a
+    warning names those that it lacks.
+    """
+    t = Tables(spark, root)
+    store = TableStore.for_input(spark, root)
+    rows, rejected = census_rows(t.census_workbooks, t.districts)
+    kept = store.replace(rows, "census_population")
+    store.replace(rejected, "census_quarantine")
+    audit = store.replace(census_audit(t.census_workbooks, kept, t.districts), "census_audit")
+    for r in audit.filter(F.size("missing") > 0).toLocalIterator():
+        log.warning("%s has %s districts and lacks %s", r.file_name, r.kept, "、".join(r.missing))
+    return kept

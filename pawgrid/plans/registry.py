@@ -83,16 +83,16 @@ def registry_daily_load_job(spark: SparkSession, root: str) -> DataFrame:
 
     Rows failing date or animal parsing go to the quarantine table; the
     output is written partitioned by date, overwriting only the dates
-    present, so rerunning the same delivery leaves the table unchanged.
+    present, so rerunning the same delivery leaves the table unchanged. The
+    result is a version of its own, which later loads leave alone.
     """
     t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
     out, bad = registry_daily(t.registry_raw, t.districts)
     store.replace(bad, "registry_quarantine")
-    written = store.replace_partitions(out, "regis_daily_loaded", ["date"])
-    # Dates of earlier deliveries stay in the table but are no part of this load's result.
-    loaded = broadcast_checked(out.select("date").distinct())
-    return written.join(loaded, "date", "left_semi").select(*OUTPUT_COLUMNS)
+    loaded = store.replace(out, "regis_daily_delivery")
+    store.write_partitions(loaded, "regis_daily_loaded", ["date"])
+    return loaded
 
 
 def backfill_plan(loaded: DataFrame, as_of, cities=REGISTRY_CITY_CODES, animals=ANIMALS,
@@ -138,4 +138,5 @@ def snapshot(spark: SparkSession, root: str, store: TableStore, as_of: dt.date,
 
 def tables_snapshot_job(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Dated backups of the store, district and registration tables."""
-    return snapshot(spark, root, TableStore.for_input(spark, root), as_of or dt.date.today())
+    store = TableStore.for_input(spark, root)
+    return store.replace(snapshot(spark, root, store, as_of or dt.date.today()), "snapshot_report")

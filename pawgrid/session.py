@@ -41,11 +41,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None) -> str | None:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is configured."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
+    """Use the session's checkpoint folder; set ``fallback``, or one in the warehouse, only when none is configured."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if spark.sparkContext.getCheckpointDir() is None:
-        target = configured or fallback
+        target = configured or fallback or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
         if target:
             spark.sparkContext.setCheckpointDir(target)
     return checkpoint_dir(spark)

@@ -18,6 +18,9 @@ BOM = "\ufeff"
 # Marker an empty API page carries instead of a JSON array ("no data found").
 NO_DATA = "查無資料"
 
+# CSV text is taken as it is: doubled quotes are the only escape, and white space is kept.
+PLAIN_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -44,9 +47,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Every field is read as text first and then cast, so phone numbers and
     ids keep their leading zeros when the schema says string.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", "UTF-8").option("mode", "FAILFAST").csv(path))
-    return conform_to(raw, schema)
+    reader = (spark.read.option("header", True).option("multiLine", True).option("encoding", "UTF-8")
+              .option("mode", "FAILFAST"))
+    for option, value in PLAIN_CSV.items():
+        reader = reader.option(option, value)
+    return conform_to(reader.csv(path), schema)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -60,7 +65,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Open-data JSON: files holding one JSON array of records (or one record per line)."""
-    reader = spark.read.option("multiLine", True)
+    reader = spark.read.option("multiLine", True).option("encoding", "UTF-8")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -83,17 +88,49 @@ def unwrap_envelope(df: DataFrame, schema: T.StructType, col: str = "payload",
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, bom: bool = False, mode: str = "errorifexists") -> None:
-    """Write CSV part files; with ``bom`` each file starts with a UTF-8 byte-order mark.
+    """Write UTF-8 CSV part files that lose nothing; with ``bom`` each file starts with a byte-order mark.
 
-    The mark is written by prefixing the first header name, so it needs ``header``.
-    By default an existing ``path`` makes the write fail rather than be replaced.
+    Text keeps its white space, quotes, backslashes and line breaks, and
+    ``read_csv`` returns it as it was, except that empty text becomes null. Times
+    are written with microseconds, and instants with their offset from UTC. The mark is
+    written by prefixing the first header name, so it needs ``header``. By default
+    an existing ``path`` makes the write fail rather than be replaced.
     """
-    out = df
+    def as_text(field: T.StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.TimestampType):
+            column = F.date_format(column, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        return column.cast("string").alias(field.name)
+
+    out = df.select([as_text(f) for f in df.schema.fields])
     if bom:
         if not header:
             raise ValueError("a byte-order mark is written with the header row")
-        out = df.withColumnRenamed(df.columns[0], BOM + df.columns[0])
-    out.write.mode(mode).option("header", header).option("escape", '"').csv(path)
+        out = out.withColumnRenamed(df.columns[0], BOM + df.columns[0])
+    writer = out.write.mode(mode).option("header", header).option("encoding", "UTF-8").option("lineSep", "\n")
+    for option, value in PLAIN_CSV.items():
+        writer = writer.option(option, value)
+    writer.csv(path)
+
+
+def write_json_arrays(df: DataFrame, path: str, leave_out_nulls: Column | None = None,
+                      records_per_file: int = 4096) -> None:
+    """Write JSON files that each hold one array of records, as open-data sites deliver them.
+
+    Where ``leave_out_nulls`` is true, a record lacks the keys of its nulls; elsewhere
+    they are written as null. Each file lies in a folder of its own and has so
+    many records at most, so no task gathers more than that. ``read_json_records``
+    reads them back.
+    """
+    record = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    short = F.to_json(record, {"ignoreNullFields": "true"})
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    if leave_out_nulls is not None:
+        text = F.when(leave_out_nulls, short).otherwise(text)
+    numbered = df.select(text.alias("record"), F.monotonically_increasing_id().alias("row"))
+    files = numbered.groupBy(F.expr(f"row div {records_per_file}").alias("file")).agg(
+        F.concat(F.lit("["), F.array_join(F.collect_list("record"), ",\n"), F.lit("]")).alias("value"))
+    files.write.partitionBy("file").text(path)
 
 
 def register_views(spark: SparkSession, **frames: DataFrame) -> list[str]:
@@ -105,6 +142,41 @@ def register_views(spark: SparkSession, **frames: DataFrame) -> list[str]:
 
 # ---------------------------------------------------------------- GML boundaries
 
+_RING_XML = "struct<LinearRing: struct<posList: string>>"
+_POLYGON_XML = f"struct<exterior: {_RING_XML}, interior: array<{_RING_XML}>>"
+
+
+def boundary_features(docs: DataFrame, text_col: str = "value", keep: Sequence[str] = (),
+                      feature_tag: str = "PUB_行政區域", name_tag: str = "名稱", code_tag: str = "行政區域代碼",
+                      shape_tag: str = "涵蓋範圍") -> DataFrame:
+    """(keep..., name, code, polygons) per area of GML 3 documents, with points in longitude, latitude order.
+
+    Spark's XML parser reads the areas; polygons have the shape that
+    ``parse_boundaries`` gives, each with its outer ring first.
+    """
+    shape = f"struct<MultiSurface: struct<surfaceMember: array<struct<Polygon: {_POLYGON_XML}>>>>"
+    feature = f"struct<`{name_tag}`: string, `{code_tag}`: string, `{shape_tag}`: {shape}>"
+    schema = f"featureMember array<struct<`{feature_tag}`: array<{feature}>>>"
+    read = F.from_xml(F.col(text_col), schema, {"ignoreNamespace": "true", "mode": "FAILFAST"})
+    members = docs.select(*keep, F.explode(read["featureMember"]).alias("_m"))
+    areas = members.select(*keep, F.explode(F.col(f"_m.`{feature_tag}`")).alias("_a"))
+
+    def ring(r: Column) -> Column:
+        numbers = F.split(F.trim(F.regexp_replace(r["LinearRing"]["posList"], r"\s+", " ")), " ")
+        return F.transform(F.sequence(F.lit(1), F.size(numbers), F.lit(2)), lambda k: F.struct(
+            F.element_at(numbers, k).cast("double").alias("lng"),
+            F.element_at(numbers, k + 1).cast("double").alias("lat")))
+
+    def rings(member: Column) -> Column:
+        polygon = member["Polygon"]
+        holes = F.coalesce(polygon["interior"], F.array().cast(f"array<{_RING_XML}>"))
+        return F.transform(F.concat(F.array(polygon["exterior"]), holes), ring)
+
+    area = F.col("_a")
+    return areas.select(*keep, F.trim(area[name_tag]).alias("name"), F.trim(area[code_tag]).alias("code"),
+                        F.transform(area[shape_tag]["MultiSurface"]["surfaceMember"], rings).alias("polygons"))
+
+
 _FEATURE = r"(?s)<(?:\w+:)?featureMember\b[^>]*>(.*?)</(?:\w+:)?featureMember\s*>"
 _POLYGON = r"(?s)<(?:\w+:)?Polygon\b[^>]*>.*?</(?:\w+:)?Polygon\s*>"
 _RING = r"(?s)<(?:\w+:)?(?:exterior|interior|outerBoundaryIs|innerBoundaryIs)\b[^>]*>(.*?)" \

@@ -1,8 +1,9 @@
-"""Spreadsheet workbooks (.xlsx) as cell tables.
+"""Spreadsheet workbooks (.xlsx and .xls) as cell tables.
 
-Workbooks are read with Spark's binaryFile source; each file is unpacked in a
-Python worker with the standard library (an .xlsx file is a zip of XML parts)
-and turned into one row per non-empty cell. Files are spread over tasks, one
+Workbooks come from a table with their contents or from Spark's binaryFile
+source; each file is unpacked in a Python worker with the standard library (an
+.xlsx file is a zip of XML parts, for .xls see ``xls``) and turned into one row
+per non-empty cell. Files are spread over tasks, one
 workbook is held in memory at a time, and everything after the unpacking
 (skipping title rows, pivoting columns, cleaning) is ordinary DataFrame work.
 """
@@ -19,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawgrid.sources import xls
+
 CELL_SCHEMA = "path string, sheet string, row_no long, col_no int, value string"
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -39,6 +42,8 @@ def _text(node) -> str:
 
 def workbook_cells(path: str, content: bytes) -> list[tuple]:
     """(path, sheet, row_no, col_no, value) for every non-empty cell of one workbook, rows 0-based."""
+    if content.startswith(xls.SIGNATURE):
+        return [(path, *cell) for cell in xls.cells(content) if cell[3] != ""]
     out = []
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
@@ -70,17 +75,21 @@ def workbook_cells(path: str, content: bytes) -> list[tuple]:
     return out
 
 
-def _cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [cell for path, content in zip(batch["path"], batch["content"])
                 for cell in workbook_cells(path, bytes(content))]
         yield pd.DataFrame(rows, columns=["path", "sheet", "row_no", "col_no", "value"])
 
 
-def read_sheets(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+def cells_of(files: DataFrame) -> DataFrame:
+    """One row per non-empty cell of the workbooks in ``files`` (path, content): (path, sheet, row_no, col_no, value)."""
+    return files.select("path", "content").mapInPandas(_unpack, CELL_SCHEMA)
+
+
+def read_sheets(spark: SparkSession, path: str, glob: str = "*.{xlsx,xls}") -> DataFrame:
     """One row per non-empty cell of every workbook under ``path``: (path, sheet, row_no, col_no, value)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    return files.mapInPandas(_cells_of, CELL_SCHEMA)
+    return cells_of(spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path))
 
 
 def sheet_rows(cells: DataFrame, columns: dict[int, str], skip: int = 0) -> DataFrame:

@@ -60,18 +60,19 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.base}/{self.namespace}/{name}"
 
-    def _new_version(self, name: str) -> str:
+    def new_version(self, name: str) -> str:
+        """A folder for the next version of ``name``, which nothing has written yet."""
         return f"{self.path(name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` as a whole and return the written table."""
-        version = self._new_version(name)
+        version = self.new_version(name)
         df.write.parquet(version)
         return self.spark.read.parquet(version)
 
     def replace_partitioned(self, df: DataFrame, name: str, by: list[str]) -> DataFrame:
         """Replace table ``name`` as a whole, laid out in folders by ``by``."""
-        version = self._new_version(name)
+        version = self.new_version(name)
         _rebalanced(df, by).write.partitionBy(*by).parquet(version)
         return self.spark.read.parquet(version)
 

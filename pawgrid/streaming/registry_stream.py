@@ -30,22 +30,22 @@ TOTAL_COLUMNS = ["loc_id", "date", "animal", "regis_count", "removal_count"]
 def merge_batch(batch: DataFrame, batch_id: int, store: TableStore, districts: DataFrame, source: str = "") -> None:
     """Keep one micro-batch's rows and rewrite the totals of the dates that it touches.
 
-    ``source`` tells apart streams that number their batches alike.
+    Each ``source`` has tables of its own.
     """
-    delivery = f"{source}-{batch_id}"
+    delivery = str(batch_id)
     good, bad = parse_registry(batch)
-    store.write_partitions(bad.withColumn("delivery", F.lit(delivery)), QUARANTINE, ["delivery"])
+    store.write_partitions(bad.withColumn("delivery", F.lit(delivery)), QUARANTINE + source, ["delivery"])
     tagged = good.withColumn("delivery", F.lit(delivery))
-    store.write_partitions(tagged, DELIVERED, ["date", "delivery"])
+    store.write_partitions(tagged, DELIVERED + source, ["date", "delivery"])
 
-    rows = store.read(DELIVERED, tagged.schema)
+    rows = store.read(DELIVERED + source, tagged.schema)
     dates = rows.filter(F.col("delivery") == delivery).select("date").distinct()
     current = latest_rows(rows.join(broadcast_checked(dates), "date", "left_semi").select(*good.columns))
     totals = (attach_districts(current, districts)
               .groupBy("loc_id", "date", "animal")
               .agg(F.sum("regis_count").alias("regis_count"), F.sum("removal_count").alias("removal_count")))
     # One empty row a date: it replaces the old totals when all rows of the date moved to unknown districts.
-    store.write_partitions(totals.unionByName(dates, allowMissingColumns=True), TOTALS, ["date"])
+    store.write_partitions(totals.unionByName(dates, allowMissingColumns=True), TOTALS + source, ["date"])
 
 
 def start_ingest(spark: SparkSession, source_dir: str, districts: DataFrame, store: TableStore,
@@ -67,8 +67,8 @@ def start_ingest(spark: SparkSession, source_dir: str, districts: DataFrame, sto
     return writer.start()
 
 
-def current_totals(store: TableStore) -> DataFrame:
-    return store.read(TOTALS, TOTALS_SCHEMA).filter("loc_id is not null").select(*TOTAL_COLUMNS)
+def current_totals(store: TableStore, source: str = "") -> DataFrame:
+    return store.read(TOTALS + source, TOTALS_SCHEMA).filter("loc_id is not null").select(*TOTAL_COLUMNS)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -92,12 +92,14 @@ def registry_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     files added to the folder are picked up by the next run.
     """
     store = TableStore.for_input(spark, root)
-    table = table_path(root, "registry_raw")
+    table, version = table_path(root, "registry_raw"), ""
     if _is_directory(spark, table):
         q = start_ingest(spark, table, Tables(spark, root).districts, store)
     else:
-        # A single file is replaced as a whole, so each version of it is a delivery of its own.
+        # A single file is replaced as a whole, so nothing of its earlier versions counts.
+        version = _version(spark, table)
         q = start_ingest(spark, root, Tables(spark, root).districts, store, pattern="registry_raw.parquet",
-                         version=_version(spark, table))
+                         version=version)
     q.awaitTermination()
-    return current_totals(store)
+    # Later runs rewrite the totals in place, so the result is a copy.
+    return store.replace(current_totals(store, version), "registry_totals_result")

@@ -116,7 +116,7 @@ def test_drop_through_second_total(spark):
 
 def test_parse_decimal_text(spark):
     df = spark.createDataFrame([("1,234.5678",), (" 2.0004 ",), ("-",), (None,)], "v string")
-    assert [r.a for r in df.select(parse_decimal_text("v").alias("a")).collect()] == [1234.568, 2.0, 0.0, 0.0]
+    assert [r.a for r in df.select(parse_decimal_text("v").alias("a")).collect()] == [1234.568, 2.0, None, None]
 
 
 def test_command_line_lists_and_runs_jobs(spark, root_small, capsys, tmp_path):

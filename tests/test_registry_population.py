@@ -179,4 +179,5 @@ def test_replaced_registration_file_is_followed(spark, root_odd):
 
     assert dates_after(first) == [{"2024-01-01"}] * 2
     assert dates_after(first, second) == [{"2024-01-01", "2024-01-03"}] * 2
-    assert dates_after(moved) == [set(), {"2024-01-03"}]
+    assert dates_after(second) == [{"2024-01-03"}] * 2
+    assert dates_after(moved) == [set(), set()]

@@ -4,7 +4,9 @@ from pawgrid.operators import lookups
 from pawgrid.operators import scores as S
 from pawgrid.plans.attraction import attraction_index_job, market_quadrants_job
 from pawgrid.plans.convenience import convenience_index_job
+from pawgrid.plans.registry import registry_daily_load_job, tables_snapshot_job
 from pawgrid.sources.tables import Tables
+from pawgrid.streaming.registry_stream import registry_stream_ingest_job
 
 
 def test_earlier_results_stay_readable(spark, root_small):
@@ -12,6 +14,13 @@ def test_earlier_results_stay_readable(spark, root_small):
     assert all(r.collect() for r in results)
 
 
+def test_earlier_loads_stay_readable(spark, root_small):
+    for job in (registry_daily_load_job, tables_snapshot_job, registry_stream_ingest_job):
+        first = job(spark, root_small)
+        again = job(spark, root_small)
+        assert first.count() == again.count() > 0
+
+
 def test_score_join_leaves_stores_in_place(spark, root_small):
     stores = Tables(spark, root_small).pet_stores
     stats, prior = S.category_stats(stores, "frame"), S.review_prior(stores)
