@@ -154,9 +154,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             for i, text in enumerate(texts):
                 a, b = start[i], start[i + 1]
                 cover = np.bincount(path[a:b], weights=letters[a:b], minlength=len(names))
-                if not model.languages or not cover.any() or not any(map(str.isalpha, text)):
+                if not model.languages or not isinstance(text, str) or not any(map(str.isalpha, text)):
                     out.append((UNKNOWN, 0.0, []))
                     continue
+                if not cover.any():  # letters such as µ, which are not counted above
+                    cover = np.bincount(path[a:b], minlength=len(names))
                 turns = np.concatenate(([0], np.flatnonzero(np.diff(path[a:b])) + 1, [b - a]))
                 spans = [{"name": names[path[a + x]], "first": x, "end": y} for x, y in zip(turns[:-1], turns[1:])]
                 out.append((names[cover.argmax()], float(cover.max() / cover.sum()), spans))
