@@ -6,13 +6,14 @@ a time, so that the directions hold each passage whole. Every stretch of every t
 is projected on them, which finds candidates whatever the order of their words:
 stretches that hold enough of a passage, however much else they hold, and those
 similar to it by cosine. A candidate counts when the longest common subsequence
-covers most of the item, or half of it together with its answer.
+covers most of the item, or half of it together with its answer. Items of a few
+words, of which a part proves nothing, are matched word for word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ HELD = 0.45
 SIMILAR = 0.5
 #: Share of an item's words, in order, that proves it; share that does together with the answer.
 COVERED, COVERED_WITH_ANSWER = 0.7, 0.5
-#: Last words of an item that count as its answer; items with fewer words than the least prove nothing.
+#: Last words of an item that count as its answer; items with fewer words than the least must occur as they are.
 ANSWER_WORDS, LEAST_WORDS = 3, 6
 
 
@@ -53,6 +54,7 @@ class Index:
     energy: np.ndarray  # word slot -> squared idf, of every word
     spaces: list[Space]
     items: list[tuple[int, np.ndarray]]  # item_id and word hashes
+    short: list[tuple[int, np.ndarray]] = field(default_factory=list)  # the same of items with few words
 
 
 def _slots(words: np.ndarray) -> np.ndarray:
@@ -91,8 +93,10 @@ def build_index(benchmark: DataFrame, docs: DataFrame) -> Index:
     idf = np.log((docs.count() + 1) / (held + 1.0)).clip(0.01)
 
     rows = benchmark.select(F.col("item_id").cast("long"), "text").filter("item_id is not null").toPandas()
-    items = [(int(i), w) for i, w in zip(rows["item_id"], _text_words(rows["text"])) if len(w) >= LEAST_WORDS]
-    return index_items(items, idf)
+    items = [(int(i), w) for i, w in zip(rows["item_id"], _text_words(rows["text"])) if len(w)]
+    index = index_items([item for item in items if len(item[1]) >= LEAST_WORDS], idf)
+    index.short = [item for item in items if len(item[1]) < LEAST_WORDS]
+    return index
 
 
 def index_items(items: list[tuple[int, np.ndarray]], idf: np.ndarray) -> Index:
@@ -141,10 +145,12 @@ def _covers(words: np.ndarray, near: int, item: np.ndarray) -> tuple[float, int]
     """Share of ``item`` found in order around word ``near``, and where; None when it proves nothing."""
     low = max(0, near - len(item))
     region = words[low: near + 2 * STRIDE + len(item)]
-    same = region[:, None] == item[None, :]
-    if same.any(axis=0).sum() < COVERED_WITH_ANSWER * len(item):
+    if np.isin(item, region).sum() < COVERED_WITH_ANSWER * len(item):
         return None
-    same_region, same_item = np.nonzero(same)
+    order = np.argsort(item, kind="stable")
+    begin, end = (np.searchsorted(item[order], region, side) for side in ("left", "right"))
+    same_region = np.repeat(np.arange(len(region)), end - begin)
+    same_item = order[np.arange(len(same_region)) - np.repeat(np.cumsum(end - begin) - end, end - begin)]
     # Most shared words lie on one diagonal, shifted a little by each insertion or omission; of a copy, on just one.
     votes = np.bincount(same_region - same_item + len(item), minlength=2 * len(item) + 1)
     slack, answer, hits = len(item) // 5 + 2, item[-ANSWER_WORDS:].tolist(), []
@@ -157,8 +163,20 @@ def _covers(words: np.ndarray, near: int, item: np.ndarray) -> tuple[float, int]
     return max(hits, default=None)
 
 
+def _verbatim(index: Index, text: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(text, place, item_id, words) of the first occurrence of each short item in each text."""
+    for item_id, item in index.short:
+        n = len(item)
+        at = np.flatnonzero(words[: max(0, len(words) - n + 1)] == item[0])
+        for k in range(1, n):
+            at = at[words[at + k] == item[k]]
+        at = at[text[at] == text[at + n - 1]]
+        for doc, place in zip(*np.unique(text[at], return_index=True)):
+            yield int(doc), int(at[place] - np.searchsorted(text, doc)), item_id, n
+
+
 def leaks(docs: DataFrame, index: Index) -> DataFrame:
-    """``docs`` with a column ``leaks``: item_id, share of its words found, and the first word's place.
+    """``docs`` with a column ``leaks``: item_id, share of its words found, the first word's place, and its length.
 
     All other columns are kept; a column named ``leaks`` is replaced. Null and
     empty texts have none. An item that a text repeats is named once, by its
@@ -166,7 +184,7 @@ def leaks(docs: DataFrame, index: Index) -> DataFrame:
     """
     load = share(docs.sparkSession, index)
 
-    @F.pandas_udf("array<struct<item_id:long,share:double,first:long>>")
+    @F.pandas_udf("array<struct<item_id:long,share:double,first:long,words:long>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = load()
         for texts in batches:
@@ -176,9 +194,11 @@ def leaks(docs: DataFrame, index: Index) -> DataFrame:
                 a, b = np.searchsorted(text, [doc, doc + 1])
                 item_id, own = index.items[item]
                 if found[doc].get(item_id, (0,))[0] < 1 and (hit := _covers(words[a:b], near - a, own)):
-                    found[doc][item_id] = max(hit, found[doc].get(item_id, hit))
-            yield pd.Series([[{"item_id": i, "share": x, "first": at} for i, (x, at) in sorted(f.items())]
-                             for f in found])
+                    found[doc][item_id] = max((*hit, len(own)), found[doc].get(item_id, (0,)))
+            for doc, at, item_id, n in _verbatim(index, text, words):
+                found[doc][item_id] = (1.0, at, n)
+            yield pd.Series([[{"item_id": i, "share": x, "first": at, "words": n}
+                              for i, (x, at, n) in sorted(f.items())] for f in found])
 
     return docs.withColumn("leaks", find("text"))
 
