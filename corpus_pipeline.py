@@ -3,6 +3,10 @@
 Toxic texts, texts without any language, all but one of each group of near
 duplicates, and texts that hold benchmark items are dropped; the rest is packed
 into sequences of equal length.
+
+Null and empty texts are not toxic, but have no language. Repeated rows are
+treated alike, and near duplicates are dropped by id, so rows that repeat a kept
+id all stay. Columns besides doc_id, text and lang pass through unchanged.
 """
 
 from __future__ import annotations
@@ -42,9 +46,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any benchmark item."""
+    """Documents without any benchmark item; a few words that some item consists of are no reason to drop a text."""
     found = decontamination.leaks(docs, decontamination.build_index(read(spark, sf_dir, "benchmark"), docs))
-    return found.filter(F.size("leaks") == 0).select(*docs.columns)
+    proof = F.exists("leaks", lambda leak: leak["words"] >= decontamination.LEAST_WORDS)
+    return found.filter(~proof).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
