@@ -11,14 +11,14 @@ so a large group of copies costs no pair of every two.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawgrid.llm.common import materialize, read, share, sum_arrays
+from pawgrid.llm.common import materialize, read, share, small_batches
 from pawgrid.llm.components import components
 from pawgrid.llm.words import WHITE_SPACE, bounds, mix, stretches
 from pawgrid.operators.common import broadcast_checked
@@ -34,6 +34,8 @@ SEEN_BY_ALL = 20
 BAND_STEPS = 2
 #: Times that texts sharing too little are set aside before groups form.
 PRUNING_ROUNDS = 2
+#: Bytes of a block in which counts are added up.
+COUNT_BLOCK = 1 << 16
 #: Rows up to which small key tables are broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -65,18 +67,44 @@ def prefix_matches(size: int, similarity: int) -> int:
     return 1 + (size - -(-size * similarity // 100)) // 2
 
 
-def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How many texts hold a shingle, summed over all that share its slot."""
-    bits = int(np.clip(np.ceil(np.log2(docs.count() + 1)) + 4, 16, 26))
+def _slot_counts(df: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.ndarray]], bits: int,
+                 bitmap: bool = False) -> np.ndarray:
+    """How many rows have a hash in each of 2^``bits`` slots, up to 255; as a ``bitmap``, where it is two or more.
 
-    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
-        counts = np.zeros(1 << bits, dtype=np.uint32)
+    There is one table of counts for each core, not for each partition, so what
+    is shuffled does not grow with their number. The tables are added in blocks.
+    """
+    small_batches(df.sparkSession)
+    block = min(COUNT_BLOCK, 1 << bits)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << bits, dtype=np.uint8)
         for batch in batches:
-            for sets in shingle_sets(batch["text"], width):
-                np.add.at(counts, sets >> np.uint64(64 - bits), 1)
-        return counts
+            for h in hashes(batch):
+                slots = h >> np.uint64(64 - bits)
+                counts[slots] += counts[slots] < 255
+        blocks = counts.reshape(-1, block)
+        used = np.flatnonzero(blocks.any(axis=1))
+        for part in np.array_split(used, len(used) // 64 + 1):
+            yield pd.DataFrame({"block": part, "counts": [blocks[i].tobytes() for i in part]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(block, dtype=np.uint16)
+        for counts in rows["counts"]:
+            np.minimum(total + np.frombuffer(counts, dtype=np.uint8), 255, out=total)
+        packed = np.packbits(total > 1) if bitmap else total.astype(np.uint8)
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "counts": [packed.tobytes()]})
+
+    tables = df.coalesce(df.sparkSession.sparkContext.defaultParallelism).mapInPandas(count, "block long, counts binary")
+    out = np.zeros(((1 << bits) // block, block // 8 if bitmap else block), dtype=np.uint8)
+    for row in tables.groupBy("block").applyInPandas(add, "block long, counts binary").toLocalIterator():
+        out[row["block"]] = np.frombuffer(row["counts"], dtype=np.uint8)
+    return out.ravel()
+
 
-    return sum_arrays(docs.select("text"), count, 1 << bits)
+def _table_bits(rows: int, each: int) -> int:
+    """Size of a table of counts, as a power of two, for so many rows with about 2^``each`` slots a row."""
+    return int(np.clip(np.ceil(np.log2(rows + 1)) + each, 16, 26))
 
 
 def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -88,7 +116,8 @@ def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SI
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    load = share(spark, _frequencies(docs, width))
+    load = share(spark, _slot_counts(docs.select("text"), lambda batch: shingle_sets(batch["text"], width),
+                                     _table_bits(docs.count(), 6)))
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = load()
@@ -110,14 +139,29 @@ def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SI
     # Texts with equal sets are one class, named by its smallest id.
     classes = materialize(sets.filter("n_shingles > 0 and doc_id is not null").groupBy("key", "n_shingles").agg(
         F.min(F.struct("doc_id", "needed", "prefix")).alias("first")).select("key", "n_shingles", "first.*"))
-    tokens = classes.select("doc_id", "n_shingles", "needed", F.explode("prefix").alias("token"))
+    # Most prefix members stand in no other prefix. A bitmap tells nearly all of them before anything is shuffled.
+    bits = _table_bits(classes.count(), 8)
+    load_met = share(spark, _slot_counts(classes.select("prefix"), lambda batch: (
+        p.astype(np.uint64) for p in batch["prefix"]), bits, bitmap=True))
+
+    @F.pandas_udf("array<long>")
+    def met_elsewhere(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bitmap = load_met()
+        for prefixes in batches:
+            slots = [p.astype(np.uint64) >> np.uint64(64 - bits) for p in prefixes]
+            yield pd.Series([p[(bitmap[s >> np.uint64(3)] >> (7 - (s & np.uint64(7))).astype(np.uint8)) & 1 > 0]
+                             for p, s in zip(prefixes, slots)], dtype=object)
+
+    # Dealt by token once: the grouping and the join both work on these partitions.
+    tokens = classes.select("doc_id", "n_shingles", "needed", F.explode(met_elsewhere("prefix")).alias("token")
+                            ).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "token")
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter(
         "low < high").select("token")
     # Linked sets differ little in size, so they share a size band; those near its upper end are in the next one too.
     # Groups form within a band, so texts of different sizes never chain them together.
     steps = F.log("n_shingles") / (1.0001 * float(np.log(100 / similarity)))
     bands = F.array_distinct(F.array(F.floor(steps / BAND_STEPS), F.floor((steps + 1) / BAND_STEPS)))
-    met = materialize(tokens.join(broadcast_checked(materialize(shared), BROADCAST_ROWS), "token").select(
+    met = materialize(tokens.join(shared.hint("merge"), "token").select(
         "doc_id", "n_shingles", "needed", "token", F.explode(bands).alias("band")).withColumn(
             "node", F.xxhash64("doc_id", "band")))
     # A text that shares too few of its prefix with all others together has no link; without it, others may have none.
