@@ -58,6 +58,27 @@ def share(spark: SparkSession, model) -> Callable[[], object]:
     return lambda: pickle.loads(packed.value)
 
 
+def collect_counts(counts: DataFrame, columns: list[str], length: int) -> np.ndarray:
+    """Counts by ``slot`` below ``length`` as one array for each of ``columns``.
+
+    Each block of slots reaches the driver as one row of bytes, and only a
+    partition's blocks are there at a time.
+    """
+    block = 1 << 14
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        packed = np.zeros((len(columns), block), dtype=np.float32)
+        packed[:, rows["slot"] % block] = rows[columns].to_numpy().T
+        return pd.DataFrame({"block": rows["slot"].iloc[:1] // block, "counts": [packed.tobytes()]})
+
+    out = np.zeros((len(columns), -(-length // block) * block), dtype=np.float32)
+    blocks = counts.groupBy(F.expr(f"slot div {block}")).applyInPandas(pack, "block long, counts binary")
+    for row in blocks.toLocalIterator():
+        at = row["block"] * block
+        out[:, at: at + block] = np.frombuffer(row["counts"], dtype=np.float32).reshape(len(columns), -1)
+    return out[:, :length]
+
+
 def sum_arrays(df: DataFrame, tally: Callable[[Iterator[pd.DataFrame]], np.ndarray], length: int,
                dtype: str = "uint32") -> np.ndarray:
     """Sum the arrays of ``length`` numbers that ``tally`` makes of each partition.

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawgrid.llm.common import held_out, read, share
+from pawgrid.llm.common import collect_counts, held_out, read, share
 from pawgrid.llm.words import NOT_WORD, Stretch, bounds, stretches
 
 #: At most about this many texts of each language are learned from; all when it has fewer.
@@ -81,9 +81,8 @@ def train(docs: DataFrame) -> Model:
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"slot": used, "n": counts[used]})
 
-    table = np.zeros((SLOTS + SCRIPTS, width))
-    counts = chosen.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    table.ravel()[counts["slot"]] = counts["n"]
+    counts = chosen.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    table = collect_counts(counts, ["n"], (SLOTS + SCRIPTS) * width)[0].astype(float).reshape(-1, width)
     words, scripts = table[:SLOTS], table[SLOTS:]
     share_of = words / np.maximum(words.sum(axis=0), 1)
     middle = share_of.mean(axis=1, keepdims=True)

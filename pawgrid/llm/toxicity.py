@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawgrid.llm.common import HELD_OUT_FOLDS, held_out, read, share
+from pawgrid.llm.common import HELD_OUT_FOLDS, collect_counts, held_out, read, share
 from pawgrid.llm.words import NOT_WORD, Stretch, bounds, stretches
 
 #: At most about this many labelled texts are learned from; all when there are fewer.
@@ -80,24 +80,30 @@ def best_segment(scores: np.ndarray) -> float:
 
 
 def all_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """Every maximal scoring segment (start, end, score), in linear time."""
-    found: list[list] = []  # start, end, sum before the start, sum at the end
+    """Every maximal scoring segment (start, end, score), in linear time.
+
+    Each segment knows the nearest earlier one with a smaller sum before its
+    start, so the search for it skips all that lie between.
+    """
+    found: list[list] = []  # start, end, sum before the start, sum at the end, place of that earlier segment
     total = 0.0
     for i, score in enumerate(scores.tolist()):
         before, total = total, total + score
         if score <= 0:
             continue
         new = [i, i + 1, before, total]
-        while found:
-            j = len(found) - 1
+        j = len(found) - 1
+        while True:
             while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= new[3]:
                 break
             new = [found[j][0], new[1], found[j][2], new[3]]
+            earlier = found[j][4]
             del found[j:]
-        found.append(new)
-    return [(a, b, right - left) for a, b, left, right in found]
+            j = earlier
+        found.append([*new, j])
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -136,9 +142,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from labelled texts outside the held-out fold; one fold of them only tunes the calibration."""
     texts = _labelled(docs, labels)
     counts = (texts.mapInPandas(_count, "slot long, toxic long, total long").groupBy("slot")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")).toPandas())
-    toxic, total = np.zeros(SLOTS + 1, dtype=np.float32), np.zeros(SLOTS + 1, dtype=np.float32)
-    toxic[counts["slot"]], total[counts["slot"]] = counts["toxic"], counts["total"]
+              .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")))
+    toxic, total = collect_counts(counts, ["toxic", "total"], SLOTS + 1)
     base = float((toxic[SLOTS] + 1) / (total[SLOTS] + 10))
     model = Model(toxic[:SLOTS], total[:SLOTS], base)
     load = share(docs.sparkSession, model)
@@ -150,14 +155,17 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             batch = batch[batch["tune"]]
             scores, start = _score_tokens(model, batch["text"])
             each = [scores[a:b] for a, b in zip(start[:-1], start[1:])]
+            clean = np.repeat(batch["toxic"].to_numpy() == 0, np.diff(start))
+            # The batch's histogram of clean tokens travels with its first text.
+            spread = np.histogram(np.clip(scores[clean], -12, 12), edges)[0]
             yield pd.DataFrame({"toxic": batch["toxic"].to_numpy(), "tokens": np.diff(start),
                                 "best": [best_segment(x) for x in each],
-                                "spread": [np.histogram(np.clip(x, -12, 12), edges)[0] for x in each]})
+                                "spread": [spread if i == 0 else None for i in range(len(each))]})
 
     tuned = texts.mapInPandas(measure, "toxic int, tokens long, best double, spread array<long>")
     tuned = tuned.toPandas()
     calibrate(model, tuned["toxic"].to_numpy(), tuned["tokens"].to_numpy(), tuned["best"].to_numpy(),
-              np.sum(tuned.loc[tuned["toxic"] == 0, "spread"].to_list() or [np.zeros(480)], axis=0), edges)
+              np.sum(tuned["spread"].dropna().to_list() or [np.zeros(480)], axis=0), edges)
     return model
 
 
