@@ -32,8 +32,6 @@ BLOCK, BLOCK_SHINGLES = 2000, 1_000_000
 SEEN_BY_ALL = 20
 #: Width of a size band, in steps of the largest size ratio of linked sets.
 BAND_STEPS = 2
-#: Times that texts sharing too little are set aside before groups form.
-PRUNING_ROUNDS = 2
 #: Bytes of a block in which counts are added up.
 COUNT_BLOCK = 1 << 16
 #: Rows up to which small key tables are broadcast.
@@ -127,21 +125,20 @@ def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SI
             for s in shingle_sets(batch["text"], width):
                 n = prefix_length(len(s), similarity, prefix_matches(len(s), similarity))
                 rarest = s[np.lexsort((s, counts[s >> shift]))[:n]] if len(s) else s
-                rows.append((len(s), int(mix(s).sum().astype(np.int64)) if len(s) else None,
-                             prefix_matches(-(-len(s) * similarity // 100), similarity), rarest.astype(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "key", "needed", "prefix"]).astype({"key": "Int64"})
+                rows.append((len(s), int(mix(s).sum().astype(np.int64)) if len(s) else None, rarest.astype(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "key", "prefix"]).astype({"key": "Int64"})
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    sets = materialize(docs.mapInPandas(prefixes, "doc_id long, n_shingles long, key long, needed long, "
-                                                 "prefix array<long>"))
+    sets = materialize(docs.mapInPandas(prefixes, "doc_id long, n_shingles long, key long, prefix array<long>"))
 
-    # Texts with equal sets are one class, named by its smallest id.
+    # Texts with equal sets are one class, named by its smallest id. Prefixes stay where they were written.
     classes = materialize(sets.filter("n_shingles > 0 and doc_id is not null").groupBy("key", "n_shingles").agg(
-        F.min(F.struct("doc_id", "needed", "prefix")).alias("first")).select("key", "n_shingles", "first.*"))
+        F.min("doc_id").alias("doc_id")))
+    named = sets.join(broadcast_checked(classes.select("doc_id", "key"), BROADCAST_ROWS), ["doc_id", "key"], "left_semi")
     # Most prefix members stand in no other prefix. A bitmap tells nearly all of them before anything is shuffled.
     bits = _table_bits(classes.count(), 8)
-    load_met = share(spark, _slot_counts(classes.select("prefix"), lambda batch: (
+    load_met = share(spark, _slot_counts(named.select("prefix"), lambda batch: (
         p.astype(np.uint64) for p in batch["prefix"]), bits, bitmap=True))
 
     @F.pandas_udf("array<long>")
@@ -152,29 +149,31 @@ def duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SI
             yield pd.Series([p[(bitmap[s >> np.uint64(3)] >> (7 - (s & np.uint64(7))).astype(np.uint8)) & 1 > 0]
                              for p, s in zip(prefixes, slots)], dtype=object)
 
-    # Dealt by token once: the grouping and the join both work on these partitions.
-    tokens = classes.select("doc_id", "n_shingles", "needed", F.explode(met_elsewhere("prefix")).alias("token")
-                            ).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "token")
-    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter(
-        "low < high").select("token")
     # Linked sets differ little in size, so they share a size band; those near its upper end are in the next one too.
     # Groups form within a band, so texts of different sizes never chain them together.
     steps = F.log("n_shingles") / (1.0001 * float(np.log(100 / similarity)))
     bands = F.array_distinct(F.array(F.floor(steps / BAND_STEPS), F.floor((steps + 1) / BAND_STEPS)))
+    node = F.xxhash64("doc_id", "band").alias("node")
+    # Dealt by token once: the grouping and the join both work on these partitions.
+    tokens = named.select("doc_id", "n_shingles", F.explode(met_elsewhere("prefix")).alias("token")
+                          ).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "token")
+    shared = tokens.select("token", "doc_id", F.explode(bands).alias("band")).groupBy("token", "band").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").groupBy("token").agg(
+            F.collect_set("band").alias("shared"))
+    # A smaller set's prefix shares this many members with that of any set it is linked with.
+    apart = 100 - similarity
+    needed = F.expr(f"1 + (n_shingles - n_shingles * {apart} div 100) * {apart} div 200").alias("needed")
     met = materialize(tokens.join(shared.hint("merge"), "token").select(
-        "doc_id", "n_shingles", "needed", "token", F.explode(bands).alias("band")).withColumn(
-            "node", F.xxhash64("doc_id", "band")))
-    # A text that shares too few of its prefix with all others together has no link; without it, others may have none.
-    for _ in range(PRUNING_ROUNDS):
-        common = met.groupBy("token", "band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter(
-            "low < high").select("token", "band")
-        met = met.join(common, ["token", "band"])
-        enough = met.groupBy("node").agg(F.count("*").alias("n"), F.first("needed").alias("least")).filter(
-            "n >= least").select("node")
-        met = materialize(met.join(enough, "node", "left_semi"))
-    low = met.groupBy("token", "band").agg(F.min("node").alias("low"))
-    groups = components(met.join(low, ["token", "band"]).select(F.col("node").alias("a"), F.col("low").alias("b")))
-    members = materialize(met.select("node", "doc_id", "n_shingles").distinct().join(groups, "node").drop("node"))
+        "doc_id", needed, "token", F.explode(F.array_intersect(bands, "shared")).alias("band")).select(
+            node, "needed", F.xxhash64("token", "band").alias("place")))
+    # A text that shares too few of its prefix with all others together has no link.
+    enough = met.groupBy("node").agg(F.count("*").alias("n"), F.first("needed").alias("least")).filter(
+        "n >= least").select("node")
+    met = materialize(met.join(enough, "node", "left_semi").select("node", "place"))
+    low = met.groupBy("place").agg(F.min("node").alias("low"))
+    groups = components(met.join(low, "place").select(F.col("node").alias("a"), F.col("low").alias("b")))
+    members = materialize(classes.select("doc_id", "n_shingles", F.explode(bands).alias("band")).select(
+        "doc_id", "n_shingles", node).distinct().join(groups, "node").drop("node"))
     linked = components(_links(docs, members, width, similarity))
 
     found = classes.join(broadcast_checked(linked, BROADCAST_ROWS), F.col("doc_id") == F.col("node"), "left").select(
