@@ -52,9 +52,38 @@ def weekly_hours(col) -> Column:
     return F.aggregate(items, F.lit(0.0), lambda acc, it: acc + day_hours(it))
 
 
+WEEKDAYS = "一二三四五六日"
+
+
+def open_week_hours(col) -> Column:
+    """Hours of the week at whose beginning a place is open: 0 is Monday 0:00, 167 is Sunday 23:00.
+
+    Days are read as in ``weekly_hours``. A span holds its start but not its end;
+    past midnight it goes on into the next day, from Sunday into Monday.
+    """
+    def day(item: Column) -> Column:
+        parts = F.split(item, ": ")
+        value = F.trim(F.try_element_at(parts, F.lit(2)))
+        spans = F.transform(F.split(value, ","), lambda s: F.trim(s))
+        midnight = 24 * (F.instr(F.lit(WEEKDAYS), F.regexp_extract(parts[0], rf"星期([{WEEKDAYS}])", 1)) - 1)
+
+        def hours(span: Column) -> Column:
+            start = F.regexp_extract(span, SPAN, 1).cast("int") * 60 + F.regexp_extract(span, SPAN, 2).cast("int")
+            first = F.ceil(start / 60).cast("int")
+            end = F.ceil((start + span_minutes(span)) / 60).cast("int")
+            return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array().cast("array<int>"))
+
+        found = (F.when(value == ALL_DAY, F.sequence(F.lit(0), F.lit(23)))
+                 .when(F.forall(spans, lambda s: s.rlike(SPAN)), F.flatten(F.transform(spans, hours))))
+        known = F.when(midnight >= 0, found)
+        return F.transform(F.coalesce(known, F.array().cast("array<int>")), lambda h: F.pmod(midnight + h, F.lit(168)))
+
+    items = F.regexp_extract_all(F.coalesce(_c(col), F.lit("")), F.lit(QUOTED_ITEM), 1)
+    return F.array_distinct(F.flatten(F.transform(items, day)))
+
+
 # ---------------------------------------------------------------- free-text shelter hours
 
-WEEKDAYS = "一二三四五六日"
 # Words meaning closed for the named days.
 CLOSED_WORDS = ["休館", "休息", "公休", "不開放", "未營業", "不營業"]
 FREE_SPAN = r"([01]?[0-9]|2[0-3]):([0-5][0-9])\s*[-–~～至]\s*([01]?[0-9]|2[0-3]):([0-5][0-9])"

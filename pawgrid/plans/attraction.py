@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawgrid.operators import scores as S
-from pawgrid.plans.convenience import CONVENIENCE_SCORE_TABLE, _frame_norms, convenience_index_job, view_norms
+from pawgrid.plans.convenience import CONVENIENCE_SCORE_TABLE, frame_norms, convenience_index_job, view_norms
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
 
@@ -25,10 +25,10 @@ def market_space_job(spark: SparkSession, root: str) -> DataFrame:
 
 def industry_maturity_job(spark: SparkSession, root: str) -> DataFrame:
     """Per district and category: within-city scaled score / 9.5."""
-    return S.industry_maturity(_frame_norms(Tables(spark, root)))
+    return S.industry_maturity(frame_norms(Tables(spark, root)))
 
 
-def _attraction(t: Tables, norms: DataFrame) -> DataFrame:
+def attraction(t: Tables, norms: DataFrame) -> DataFrame:
     pets = S.net_pets(t.regis_daily, "frame")
     stats = S.category_stats(t.pet_stores, "frame")
     return S.attraction_index(stats, S.market_potential(t.districts, pets), S.market_space(stats, pets),
@@ -39,7 +39,7 @@ def attraction_index_job(spark: SparkSession, root: str) -> DataFrame:
     """SAI per district and category; replaces the stored attraction table as a whole."""
     t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
-    return store.replace(_attraction(t, _frame_norms(t)), "attraction_index")
+    return store.replace(attraction(t, frame_norms(t)), "attraction_index")
 
 
 def attraction_index_view_job(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def market_quadrants_job(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore.for_input(spark, root)
     pci = convenience_index_job(spark, root)
     norms = store.read(CONVENIENCE_SCORE_TABLE)
-    sai = store.replace(_attraction(t, norms), "attraction_index")
+    sai = store.replace(attraction(t, norms), "attraction_index")
     return store.replace(S.market_quadrants(pci, sai), "market_quadrants")
 
 

@@ -59,19 +59,19 @@ def category_raw_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return S.category_raw_scores(_frame_store_scores(t), S.net_pets(t.regis_daily, "frame"), "frame")
 
 
-def _frame_norms(t: Tables) -> DataFrame:
+def frame_norms(t: Tables) -> DataFrame:
     raw = S.category_raw_scores(_frame_store_scores(t), S.net_pets(t.regis_daily, "frame"), "frame")
     return S.robust_scale(raw)
 
 
 def robust_scaled_scores_job(spark: SparkSession, root: str) -> DataFrame:
     """Raw category scores scaled to 0.5..9.5 within city and across cities."""
-    return _frame_norms(Tables(spark, root))
+    return frame_norms(Tables(spark, root))
 
 
 def city_only_index_job(spark: SparkSession, root: str) -> DataFrame:
     """District index from within-city scaled scores only, with ranks."""
-    return S.city_only_index(_frame_norms(Tables(spark, root)))
+    return S.city_only_index(frame_norms(Tables(spark, root)))
 
 
 # Stored district-category score table: loc_id, category_id, raw, norm_city, norm_all.

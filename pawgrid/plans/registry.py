@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,32 @@ def registry_backfill_plan_job(spark: SparkSession, root: str, as_of=None) -> Da
     return backfill_plan(Tables(spark, root).regis_daily, day)
 
 
+def missing_days(loaded: DataFrame, start: dt.date = BACKFILL_START, animals=ANIMALS) -> DataFrame:
+    """Runs of days without a loaded row, for every area of ``loaded`` and each animal.
+
+    The days run from ``start`` to the latest loaded date. An area without any
+    row for one animal has a single run over all of them.
+    """
+    end = loaded.select(F.max("date")).scalar()
+    areas = loaded.groupBy("area_id").agg(F.min("loc_id").alias("loc_id"))
+    # The days just outside the span close its first and last run.
+    edges = areas.select("area_id", F.explode(F.array(*[F.lit(a) for a in animals])).alias("animal"),
+                         F.explode(F.array(F.date_sub(F.lit(start), 1), F.date_add(end, 1))).alias("date"))
+    days = loaded.filter(F.col("date") >= start).select("area_id", "animal", "date").unionByName(edges).distinct()
+    before = F.lag("date").over(Window.partitionBy("area_id", "animal").orderBy("date"))
+    runs = days.withColumn("_before", before).withColumn("days", F.date_diff("date", "_before") - 1).filter("days > 0")
+    return runs.join(broadcast_checked(areas), "area_id").select(
+        "area_id", "animal", F.date_add("_before", 1).alias("first_day"), F.date_sub("date", 1).alias("last_day"),
+        F.col("days").cast("long"), "loc_id")
+
+
+def registration_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose registrations were never delivered, as runs for every area and animal."""
+    t = Tables(spark, root)
+    days = registry_daily(t.registry_raw, t.districts)[0].select("area_id", "loc_id", "animal", "date")
+    return missing_days(TableStore.for_input(spark, root).replace(days, "registry_days"))
+
+
 SNAPSHOT_TABLES = ["pet_stores", "districts", "regis_daily"]
 
 

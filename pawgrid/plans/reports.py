@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pawgrid.operators import filters, scores
+from pawgrid.functions import hours, payload
+from pawgrid.operators import filters, lookups, scores
 from pawgrid.operators.common import broadcast_checked
-from pawgrid.plans.cleaning import vet_fields
+from pawgrid.plans.cleaning import parsed_addresses, vet_fields
 from pawgrid.sources.tables import Tables
 
 CONTACT_COLUMNS = ["name", "address", "phone", "map_url"]
@@ -95,3 +96,35 @@ def register_lookup_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
         F.min("result").alias("first"))
     status = F.when(F.col("results") == 0, "no_result").when(F.col("asked") == 0, "no_register").otherwise("matched")
     return counted.select("query", status.alias("status"), "asked", "results", F.col("first.place_id").alias("place_id"))
+
+
+HOSPITAL_TYPE = "veterinary_care"
+
+
+def hours_coverage(details: DataFrame, districts: DataFrame) -> DataFrame:
+    """Open hospitals of every district at each of the week's 168 hours: weekday 1 is Monday, hour 0 midnight.
+
+    Hospitals are operating places of that type with an address in a known
+    district, as last fetched. Districts without any have 0 throughout.
+    """
+    latest = lookups.latest_details(details.select(
+        "place_id", "fetched_at", "business_status", "types", "address", "opening_hours"))
+    hospitals = latest.filter((F.col("business_status") == "OPERATIONAL")
+                              & F.array_contains(payload.parse_list("types"), HOSPITAL_TYPE))
+    # The opening text travels as part of the key, so the address is read without a join back.
+    placed = lookups.resolve_location(parsed_addresses(hospitals.withColumn(
+        "place_id", F.struct("place_id", "opening_hours"))), districts)
+    # Hour -1 counts every hospital once.
+    at = F.explode(F.concat(F.array(F.lit(-1)), hours.open_week_hours("place_id.opening_hours"))).alias("at")
+    counts = placed.select("loc_id", at).groupBy("loc_id", "at").count()
+    totals = broadcast_checked(counts.filter("at = -1").select("loc_id", F.col("count").alias("hospitals")))
+    grid = districts.select("loc_id", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("at"))
+    return grid.join(totals, "loc_id", "left").join(counts, ["loc_id", "at"], "left").select(
+        "loc_id", F.expr("int(at div 24 + 1)").alias("weekday"), (F.col("at") % 24).alias("hour"),
+        F.coalesce("hospitals", F.lit(0)).alias("hospitals"), F.coalesce("count", F.lit(0)).alias("open"))
+
+
+def hospital_hours_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """At which hours of the week each district has animal hospitals open."""
+    t = Tables(spark, root)
+    return hours_coverage(t.place_details, t.districts)
