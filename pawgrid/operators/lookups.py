@@ -65,3 +65,16 @@ def attach_category(df: DataFrame, categories: DataFrame, name_col: str = "categ
     """
     dims = broadcast_checked(categories.select(F.col("category_name").alias("_cname"), "category_id"))
     return df.join(dims, F.col(name_col) == F.col("_cname"), "left").drop("_cname", name_col)
+
+
+def attach_names(df: DataFrame, districts: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """Put city and district after loc_id, and with ``categories`` the category's name after category_id.
+
+    Ids without a name keep their rows. Both dimensions are small and broadcast after their size is checked.
+    """
+    named = df.join(broadcast_checked(districts.select("loc_id", "city", "district")), "loc_id", "left")
+    after = {"loc_id": ["city", "district"]}
+    if categories is not None:
+        named = named.join(broadcast_checked(categories.select("category_id", "category_name")), "category_id", "left")
+        after["category_id"] = ["category_name"]
+    return named.select(*[name for c in df.columns for name in (c, *after.get(c, []))])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawgrid.operators import scores as S
+from pawgrid.operators.lookups import attach_names
 from pawgrid.plans.convenience import CONVENIENCE_SCORE_TABLE, frame_norms, convenience_index_job, view_norms
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
@@ -43,13 +44,13 @@ def attraction_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attraction_index_view_job(spark: SparkSession, root: str) -> DataFrame:
-    """SAI in the view profile: gross registrations, per-district maturity, rounded results."""
+    """SAI of named districts and categories in the view profile: gross registrations, per-district maturity, rounded results."""
     t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
     norms = store.replace(view_norms(t), "convenience_score_view")
     city_scores = S.city_only_index(norms, profile="view")
     out = S.attraction_index_view(t.districts, t.regis_daily, t.pet_stores, city_scores)
-    return store.replace(out, "attraction_index_view")
+    return store.replace(attach_names(out, t.districts, t.store_categories), "attraction_index_view")
 
 
 def market_quadrants_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pawgrid.operators import scores as S
+from pawgrid.operators.lookups import attach_names
 from pawgrid.sources.store import TableStore
 from pawgrid.sources.tables import Tables
 
@@ -121,8 +122,8 @@ def view_norms(t: Tables) -> DataFrame:
 
 
 def convenience_index_view_job(spark: SparkSession, root: str) -> DataFrame:
-    """District PCI and ranks in the view profile (missing norms count 0.5, sums rounded first)."""
+    """Named districts with PCI and ranks in the view profile (missing norms count 0.5, sums rounded first)."""
     t = Tables(spark, root)
     store = TableStore.for_input(spark, root)
     norms = store.replace(view_norms(t), "convenience_score_view")
-    return store.replace(S.convenience_index_view(norms), "convenience_index_view")
+    return store.replace(attach_names(S.convenience_index_view(norms), t.districts), "convenience_index_view")
