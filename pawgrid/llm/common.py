@@ -61,8 +61,7 @@ def share(spark: SparkSession, model) -> Callable[[], object]:
 def collect_counts(counts: DataFrame, columns: list[str], length: int) -> np.ndarray:
     """Counts by ``slot`` below ``length`` as one array for each of ``columns``.
 
-    Each block of slots reaches the driver as one row of bytes, and only a
-    partition's blocks are there at a time.
+    Each block of slots reaches the driver as one row of bytes.
     """
     block = 1 << 14
 
@@ -73,12 +72,23 @@ def collect_counts(counts: DataFrame, columns: list[str], length: int) -> np.nda
 
     out = np.zeros((len(columns), -(-length // block) * block), dtype=np.float32)
     blocks = counts.groupBy(F.expr(f"slot div {block}")).applyInPandas(pack, "block long, counts binary")
-    for row in blocks.toLocalIterator():
-        at = row["block"] * block
-        out[:, at: at + block] = np.frombuffer(row["counts"], dtype=np.float32).reshape(len(columns), -1)
+    for i, packed in collect_blocks(blocks):
+        out[:, i * block: (i + 1) * block] = np.frombuffer(packed, dtype=np.float32).reshape(len(columns), -1)
     return out[:, :length]
 
 
+def collect_blocks(blocks: DataFrame) -> Iterator[tuple[int, memoryview]]:
+    """Number and bytes of each row of ``blocks`` (block, counts), whose size is bounded.
+
+    One job brings them all: a job for each partition, as a local iterator
+    needs, would cost the driver time and memory for every one of them. As
+    Arrow data they pass through Spark's driver without being unpacked there.
+    """
+    for batch in blocks.select("block", "counts").toArrow().to_batches():
+        for block, counts in zip(*batch.columns):
+            yield block.as_py(), memoryview(counts.as_buffer())
+
+
 def sum_arrays(df: DataFrame, tally: Callable[[Iterator[pd.DataFrame]], np.ndarray], length: int,
                dtype: str = "uint32") -> np.ndarray:
     """Sum the arrays of ``length`` numbers that ``tally`` makes of each partition.

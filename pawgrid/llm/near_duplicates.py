@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawgrid.llm.common import materialize, read, share, small_batches
+from pawgrid.llm.common import collect_blocks, materialize, read, share, small_batches
 from pawgrid.llm.components import components
 from pawgrid.llm.words import WHITE_SPACE, bounds, mix, stretches
 from pawgrid.operators.common import broadcast_checked
@@ -95,8 +95,8 @@ def _slot_counts(df: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.nda
 
     tables = df.coalesce(df.sparkSession.sparkContext.defaultParallelism).mapInPandas(count, "block long, counts binary")
     out = np.zeros(((1 << bits) // block, block // 8 if bitmap else block), dtype=np.uint8)
-    for row in tables.groupBy("block").applyInPandas(add, "block long, counts binary").toLocalIterator():
-        out[row["block"]] = np.frombuffer(row["counts"], dtype=np.uint8)
+    for i, counts in collect_blocks(tables.groupBy("block").applyInPandas(add, "block long, counts binary")):
+        out[i] = np.frombuffer(counts, dtype=np.uint8)
     return out.ravel()
 
 
