Hard negatives: compare rows only with anchors that can take them

Symptom: hard_negatives spent 1012 CPU seconds a GB of vectors, 831 of them in Python.
Evidence: The search for positives bounded the score of every row with every anchor, though only rows of the anchor's label count. Each task also compared up to 4096 anchors with all others before its first row, and tables of a million pairs were written to memory and read back at every step.
Fix: Positives are sought among rows of the anchor's label, the comparison ahead of the first row is gone, and 32 anchors at a time meet a batch of rows, so that tables of pairs stay in the processor's cache. Scores outside an anchor's bounds are dropped before pairs are listed.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 455 -> 298 s, shuffle 0.04 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 38 -> 51 MB; at 6 GB of input CPU 7529 -> 1071 s, shuffle 0.71 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 172 -> 273 MB; with hot keys, at 0.6 GB of input CPU 401 -> 294 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 36 -> 42 MB.

@@ -28,10 +28,8 @@ LOWEST, HIGHEST = 50, 95
 SCALE = 256
 #: Anchors broadcast at a time, about; the rows are read twice for each such block.
 ANCHORS = 50_000
-#: Anchors of a block that every task tries as candidates first, to know early which scores matter.
-FIRST_TRIED = 4096
-#: Anchors compared with a batch of rows at a time.
-TILE = 1024
+#: Anchors compared with a batch of rows at a time: few, so that the tables of pairs stay in the processor's cache.
+TILE = 32
 #: Bits for each component of a rotated anchor.
 PLANES = 6
 
@@ -108,14 +106,20 @@ class Planes:
         return middle - width, middle + width
 
 
-def exact_scores(anchors: np.ndarray, rows: np.ndarray, a: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Integer inner products of the pairs (a, r)."""
+def exact_scores(anchors: np.ndarray, rows: np.ndarray, fits: np.ndarray, lowest: np.ndarray,
+                 highest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and integer inner products of the pairs in ``fits`` that score between their anchor's two bounds."""
     largest = float(np.abs(anchors).max(initial=0)) * float(np.abs(rows).max(initial=0)) * anchors.shape[1]
-    if largest < 2 ** 53 and 16 * len(a) > len(anchors) * len(rows):
-        # No sum leaves the range in which doubles are whole numbers, so one product gives them all.
-        return (anchors.astype(float) @ rows.astype(float).T)[a, r].astype(np.int64)
-    parts = [np.einsum("ij,ij->i", anchors[a[i: i + 65536]], rows[r[i: i + 65536]]) for i in range(0, len(a), 65536)]
-    return np.concatenate(parts) if parts else np.empty(0, dtype=np.int64)
+    if largest < 2 ** 53 and 16 * np.count_nonzero(fits) > fits.size:
+        # No sum leaves the range in which floating numbers are whole, so one product gives them all.
+        kind = np.float32 if largest < 2 ** 24 else np.float64
+        scores = anchors.astype(kind) @ rows.astype(kind).T
+        a, r = np.nonzero(fits & (scores >= lowest.astype(kind)[:, None]) & (scores <= highest.astype(kind)[:, None]))
+        return a, r, scores[a, r].astype(np.int64)
+    a, r = np.nonzero(fits)
+    score = np.einsum("ij,ij->i", anchors[a], rows[r])
+    good = (score >= lowest[a]) & (score <= highest[a])
+    return a[good], r[good], score[good]
 
 
 def _top(group: np.ndarray, score: np.ndarray, ident: np.ndarray, k: int) -> np.ndarray:
@@ -126,7 +130,7 @@ def _top(group: np.ndarray, score: np.ndarray, ident: np.ndarray, k: int) -> np.
 
 
 class Search:
-    """The best rows found so far for ``lists`` lists of every anchor of a block.
+    """The best rows found so far for ``lists`` lists of every anchor of a block, which is in order of labels.
 
     ``lowest`` and ``highest`` (anchors x lists) bound the scores that a list
     takes; it takes rows of the anchor's label if ``same``, else of other labels.
@@ -137,38 +141,53 @@ class Search:
         self.lowest, self.highest = lowest.copy(), highest
         self.turn = rotation(block["vec"].shape[1])
         self.planes = Planes(block["vec"], self.turn)
-        first = slice(0, FIRST_TRIED)
-        self.forget()
-        self.add(block["id"][first], block["label"][first], block["vec"][first])
-        self.forget()  # these rows come again in their own task; only the bounds that they gave stay
-
-    def forget(self) -> None:
-        self.list, self.score, self.ident = (np.empty(0, dtype=np.int64) for _ in range(3))
+        labels, self.first, self.label = np.unique(block["label"], return_index=True, return_inverse=True)
+        self.labels = pd.Index(labels)
+        #: Lists, scores and ids of the rows kept, by the first anchor of their tile.
+        self.kept: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def add(self, ident: np.ndarray, label: np.ndarray, vec: np.ndarray) -> None:
-        """Compare rows with all anchors and keep what enters a list."""
+        """Compare rows with the anchors whose lists may take them and keep what enters a list."""
+        label = self.labels.get_indexer(label)  # -1 if no anchor has it
+        if not self.same:
+            self._compare(0, len(self.label), ident, label, vec)
+            return
+        ends = np.append(self.first[1:], len(self.label))
+        for one in np.unique(label[label >= 0]):
+            rows = np.flatnonzero(label == one)
+            self._compare(self.first[one], ends[one], ident[rows], label[rows], vec[rows])
+
+    def _compare(self, first: int, end: int, ident: np.ndarray, label: np.ndarray, vec: np.ndarray) -> None:
+        """Compare rows with the anchors from ``first`` to before ``end``."""
         codes, lists = Codes(vec, self.turn), self.lowest.shape[1]
-        for at in range(0, len(self.block["id"]), TILE):
-            part = slice(at, at + TILE)
+        for at in range(first, end, TILE):
+            part = slice(at, min(at + TILE, end))
+            lowest, highest = self.lowest[part].min(axis=1), self.highest[part].max(axis=1)
             low, high = self.planes.interval(part, codes)
-            fits = (self.block["label"][part, None] == label) == self.same
-            fits &= (high >= self.lowest[part].min(axis=1)[:, None]) & (low <= self.highest[part].max(axis=1)[:, None])
-            fits &= self.block["id"][part, None] != ident
-            a, r = np.nonzero(fits)
-            score = exact_scores(self.block["vec"][part], vec, a, r)
-            for i in range(lists):
-                good = (score >= self.lowest[part][a, i]) & (score <= self.highest[part][a, i])
-                self.list = np.concatenate((self.list, (a[good] + at) * lists + i))
-                self.score = np.concatenate((self.score, score[good]))
-                self.ident = np.concatenate((self.ident, ident[r[good]]))
-            self._shorten()
-
-    def _shorten(self) -> None:
-        best = _top(self.list, self.score, self.ident, self.k)
-        self.list, self.score, self.ident = self.list[best], self.score[best], self.ident[best]
-        full, counts = np.unique(self.list, return_counts=True)
+            fits = (high >= lowest[:, None]) & (low <= highest[:, None])
+            if not self.same:
+                fits &= self.label[part, None] != label
+            a, r, score = exact_scores(self.block["vec"][part], vec, fits, lowest, highest)
+            other = self.block["id"][part][a] != ident[r]
+            a, r, score = a[other] + at, r[other], score[other]
+            pair, which = np.nonzero((score[:, None] >= self.lowest[a]) & (score[:, None] <= self.highest[a]))
+            if len(pair):
+                self._keep(at, a[pair] * lists + which, score[pair], ident[r[pair]])
+
+    def _keep(self, at: int, *found: np.ndarray) -> None:
+        """Enter rows into the lists of the tile at ``at``; a full list then takes no score below its last."""
+        if at in self.kept:
+            found = tuple(map(np.concatenate, zip(self.kept[at], found)))
+        best = _top(*found, self.k)
+        self.kept[at] = group, score, _ = tuple(column[best] for column in found)
+        full, counts = np.unique(group, return_counts=True)
         last = np.cumsum(counts)[counts == self.k] - 1
-        self.lowest.reshape(-1)[full[counts == self.k]] = self.score[last]
+        self.lowest.reshape(-1)[full[counts == self.k]] = score[last]
+
+    def found(self) -> pd.DataFrame:
+        """All rows kept."""
+        return pd.concat([pd.DataFrame(dict(zip(("list", "score", "id"), kept))) for kept in self.kept.values()]
+                         or [pd.DataFrame({"list": [], "score": [], "id": []}, dtype="int64")])
 
 
 FOUND = "list long, id long, score long"
@@ -185,7 +204,7 @@ def _best(rows: DataFrame, block: dict, k: int, lowest: np.ndarray, highest: np.
                 search = search or Search(*load())
                 search.add(batch["vec_id"].to_numpy(), batch["label"].to_numpy(dtype=str), np.stack(batch["vec"]))
         if search:
-            yield pd.DataFrame({"list": search.list, "id": search.ident, "score": search.score})
+            yield search.found()
 
     rank = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("score"), "id"))
     found = rows.select("vec_id", "label", "vec").mapInPandas(find, FOUND)
@@ -194,7 +213,8 @@ def _best(rows: DataFrame, block: dict, k: int, lowest: np.ndarray, highest: np.
 
 def _mine_block(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     """Hard negatives of one block of anchors."""
-    got = anchors.select("vec_id", "label", "vec").toPandas().sort_values("vec_id", ignore_index=True)
+    got = anchors.select("vec_id", "label", "vec").toPandas()
+    got = got.iloc[np.lexsort((got["vec_id"], got["label"].to_numpy(dtype=str)))]
     block = {"id": got["vec_id"].to_numpy(), "label": got["label"].to_numpy(dtype=str), "vec": np.stack(got["vec"])}
     edge, n = np.iinfo(np.int64), len(got)
     found = _best(rows, block, POSITIVES, np.full((n, 1), edge.min), np.full((n, 1), edge.max), True).toPandas()

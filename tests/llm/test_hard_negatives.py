@@ -14,7 +14,7 @@ def every_pair(rows):
     good = [(i, np.floor(256 * np.array(x, dtype=float)).astype(int), label) for i, x, label in rows
             if i is not None and label is not None and x and None not in x and np.isfinite(x).all()]
     out = []
-    for i, x, label in good:
+    for i, x, label in {row[0]: row for row in good}.values():
         if i % 10:
             continue
         scored = sorted((-int(x @ y), j, other) for j, y, other in good if j != i)
@@ -46,6 +46,43 @@ def test_equals_full_comparison(spark, monkeypatch, length, anchors):
     assert sorted(map(tuple, got.collect())) == every_pair(rows)
 
 
+def test_repeated_rows_are_further_candidates(spark):
+    rows = made_up_vectors(120, 9, 4)
+    rows += [rows[i] for i in (7, 8, 9, 20)] + [(i, rows[i][1], (rows[i][2] + 1) % 3) for i in (11, 12, 13)]
+    vectors = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
+    got = H.hard_negatives(vectors, F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, got.collect())) == every_pair(rows)
+
+
+@pytest.mark.parametrize("size", [1, 10 ** 4, 10 ** 7])  # sums that fit single precision, double precision, integers
+def test_exact_scores(size):
+    rng = np.random.default_rng(1)
+    anchors, rows = (rng.integers(-100, 100, (n, 6)) * size for n in (8, 40))
+    product, fits = anchors @ rows.T, rng.random((8, 40)) < 0.7
+    lowest, highest = np.sort(product, axis=1)[:, [5, 30]].T
+    a, r, score = H.exact_scores(anchors, rows, fits, lowest, highest)
+    wanted = fits & (product >= lowest[:, None]) & (product <= highest[:, None])
+    assert (np.argwhere(wanted) == np.column_stack((a, r))).all()
+    assert (score == product[wanted]).all()
+
+
+def test_positives_are_sought_among_rows_of_the_label(monkeypatch):
+    compared, interval = [], H.Planes.interval
+
+    def counted(planes, part, rows):
+        low, high = interval(planes, part, rows)
+        compared.append(low.size)
+        return low, high
+
+    monkeypatch.setattr(H.Planes, "interval", counted)
+    rng = np.random.default_rng(2)
+    block = {"id": np.arange(100), "label": np.repeat(["a", "b", "c", "d"], 25), "vec": rng.integers(-99, 99, (100, 8))}
+    edge = np.iinfo(np.int64)
+    search = H.Search(block, 5, np.full((100, 1), edge.min), np.full((100, 1), edge.max), True)
+    search.add(np.arange(100, 140), np.repeat(["b", "d", "e", "f"], 10), rng.integers(-99, 99, (40, 8)))
+    assert sum(compared) == 2 * 25 * 10  # no rows of other labels, and nothing before the first rows come
+
+
 def test_intervals_hold_every_score():
     rng = np.random.default_rng(3)
     x = np.floor(256 * rng.normal(size=(200, 33)) * rng.exponential(size=(200, 1))).astype(np.int64)
