Hard negatives: bound scores in single precision

Symptom: With fewer pairs to compare, hard_negatives still spent 279 CPU seconds a GB in Python.
Evidence: A profile of the search shows that bounding the scores from the one-bit codes is its largest part. Its tables of pairs were in double precision, though the bounds are only estimates.
Fix: Anchors are scaled to length 1, and bounds are computed in single precision, widened by more than its rounding can lose. Results still come from exact scores.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 455 -> 298 s, shuffle 0.04 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 38 -> 51 MB; at 6 GB of input CPU 7529 -> 1071 s, shuffle 0.71 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 172 -> 273 MB; with hot keys, at 0.6 GB of input CPU 401 -> 294 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 36 -> 42 MB.

@@ -32,6 +32,10 @@ ANCHORS = 50_000
 TILE = 32
 #: Bits for each component of a rotated anchor.
 PLANES = 6
+#: Highest level of a component.
+LEVELS = 2 ** PLANES - 1
+#: Widens intervals by more than single precision can lose, as a share of both lengths.
+ROUNDING = 1e-5
 
 
 def usable(vectors: DataFrame, anchor: Column) -> DataFrame:
@@ -67,43 +71,45 @@ class Codes:
     def __init__(self, vectors: np.ndarray, turn: np.ndarray):
         rotated = vectors @ turn
         self.bits = _pack(rotated > 0)
-        self.ones = np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
-        self.aligned = np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1])
+        self.ones = np.bitwise_count(self.bits).sum(axis=1, dtype=np.int32)
+        aligned = np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1])
         squared = (rotated ** 2).sum(axis=1)
-        self.length = np.sqrt(squared)
-        self.left = np.sqrt(np.maximum(squared - self.aligned ** 2, 0))
+        self.aligned = aligned.astype(np.float32)
+        self.length = np.sqrt(squared).astype(np.float32)
+        self.left = np.sqrt(np.maximum(squared - aligned ** 2, 0)).astype(np.float32)
 
 
 class Planes:
-    """Rotated anchors in ``PLANES`` bits a component, as bit planes."""
+    """Rotated anchors of length 1 in ``PLANES`` bits a component, as bit planes."""
 
     def __init__(self, vectors: np.ndarray, turn: np.ndarray):
         rotated = vectors @ turn
-        self.low = -np.abs(rotated).max(axis=1)
-        self.step = np.maximum(-2 * self.low / (2 ** PLANES - 1), 1e-300)
-        levels = np.rint((rotated - self.low[:, None]) / self.step[:, None]).astype(np.int64)
-        near = self.low[:, None] + self.step[:, None] * levels
-        self.n, self.total = rotated.shape[1], levels.sum(axis=1)
+        length = np.sqrt((rotated ** 2).sum(axis=1, keepdims=True))
+        rotated /= np.maximum(length, 1e-300)
+        highest = np.abs(rotated).max(axis=1, keepdims=True)
+        step = np.maximum(2 * highest / LEVELS, 1e-300)
+        levels = np.rint((rotated + highest) / step).astype(np.int64)
+        near = step * levels - highest
         self.bits = [_pack((levels >> j) & 1 == 1) for j in range(PLANES)]
-        self.length = np.sqrt((rotated ** 2).sum(axis=1))
-        self.squared = (near ** 2).sum(axis=1)
-        self.error = np.sqrt(((rotated - near) ** 2).sum(axis=1))
+        # Columns, to be combined with the rows' values.
+        self.length = length.astype(np.float32)
+        self.step = (step / np.sqrt(rotated.shape[1])).astype(np.float32)
+        self.rest = (LEVELS * rotated.shape[1] / 2 - levels.sum(axis=1, keepdims=True)).astype(np.float32)
+        self.squared = ((near ** 2).sum(axis=1, keepdims=True) + ROUNDING).astype(np.float32)
+        self.error = (np.sqrt(((rotated - near) ** 2).sum(axis=1, keepdims=True)) + ROUNDING).astype(np.float32)
 
     def interval(self, part: slice, rows: Codes) -> tuple[np.ndarray, np.ndarray]:
         """Bounds of the inner products of the anchors in ``part`` with all rows."""
-        shared = np.zeros((len(self.total[part]), len(rows.ones)), dtype=np.int32)
+        shared = np.zeros((len(self.length[part]), len(rows.ones)), dtype=np.int32)
         for j, plane in enumerate(self.bits):
             for word in range(plane.shape[1]):
                 both = np.bitwise_count(plane[part, word, None] & rows.bits[None, :, word])
                 shared += both.astype(np.int32) << j
-        along = (self.low[part, None] * (2 * rows.ones - self.n) + self.step[part, None]
-                 * (2 * shared - self.total[part, None])) / np.sqrt(self.n)
-        across = np.sqrt(np.maximum(self.squared[part, None] - along ** 2, 0))
-        # The last term covers rounding in the rotation.
-        width = (across * rows.left + self.error[part, None] * rows.length
-                 + 1e-9 * self.length[part, None] * rows.length + 1e-6)
+        along = self.step[part] * ((2 * shared - LEVELS * rows.ones).astype(np.float32) + self.rest[part])
+        across = np.sqrt(self.squared[part] - along ** 2)
+        width = across * rows.left + self.error[part] * rows.length
         middle = along * rows.aligned
-        return middle - width, middle + width
+        return self.length[part] * (middle - width), self.length[part] * (middle + width)
 
 
 def exact_scores(anchors: np.ndarray, rows: np.ndarray, fits: np.ndarray, lowest: np.ndarray,
@@ -164,7 +170,7 @@ class Search:
             part = slice(at, min(at + TILE, end))
             lowest, highest = self.lowest[part].min(axis=1), self.highest[part].max(axis=1)
             low, high = self.planes.interval(part, codes)
-            fits = (high >= lowest[:, None]) & (low <= highest[:, None])
+            fits = (high >= lowest.astype(np.float32)[:, None]) & (low <= highest.astype(np.float32)[:, None])
             if not self.same:
                 fits &= self.label[part, None] != label
             a, r, score = exact_scores(self.block["vec"][part], vec, fits, lowest, highest)

@@ -83,13 +83,18 @@ def test_positives_are_sought_among_rows_of_the_label(monkeypatch):
     assert sum(compared) == 2 * 25 * 10  # no rows of other labels, and nothing before the first rows come
 
 
-def test_intervals_hold_every_score():
+@pytest.mark.parametrize("length,scale", [(33, 256), (700, 256), (33, 10 ** 5)])
+def test_intervals_hold_every_score(length, scale):
     rng = np.random.default_rng(3)
-    x = np.floor(256 * rng.normal(size=(200, 33)) * rng.exponential(size=(200, 1))).astype(np.int64)
+    x = np.floor(scale * rng.normal(size=(200, length)) * rng.exponential(size=(200, 1))).astype(np.int64)
     x[7] = 0
-    turn = H.rotation(33)
-    low, high = H.Planes(x[:50], turn).interval(slice(0, 50), H.Codes(x, turn))
+    x[8] = x[9] = scale
+    turn = H.rotation(length)
+    x[10] = np.rint(100 * scale * turn.sum(axis=1))  # rotated, it equals its code
+    planes, rows = H.Planes(x[:50], turn), H.Codes(x, turn)
+    low, high = planes.interval(slice(0, 50), rows)
     exact = x[:50] @ x.T
+    assert low.dtype == high.dtype == np.float32  # half the memory to pass through for every pair
     assert (low <= exact).all() and (exact <= high).all()
 
 
