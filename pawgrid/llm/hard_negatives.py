Hard negatives: read and check the vectors once

Symptom: hard_negatives read its vectors twice, 102564 rows for a table of 51282.
Evidence: The usual number of components was counted on the input. Then the input was read and checked again to write the rows that the search uses.
Fix: Rows are checked and written once, and the usual number of components is counted on the written rows.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 455 -> 298 s, shuffle 0.04 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 38 -> 51 MB; at 6 GB of input CPU 7529 -> 1071 s, shuffle 0.71 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 172 -> 273 MB; with hot keys, at 0.6 GB of input CPU 401 -> 294 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 36 -> 42 MB.

@@ -39,7 +39,7 @@ ROUNDING = 1e-5
 
 
 def usable(vectors: DataFrame, anchor: Column) -> DataFrame:
-    """(vec_id, label, vec, anchor) with vec in integers.
+    """(vec_id, label, vec, anchor) with vec in integers, written once and dealt over the tasks by id.
 
     Rows without id or label, without a vector, with a null or non-finite
     component, or with another number of components than most rows take no part.
@@ -47,11 +47,13 @@ def usable(vectors: DataFrame, anchor: Column) -> DataFrame:
     x = F.col("embedding")
     whole = F.size(x) > 0
     finite = ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    good = vectors.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & whole & finite)
-    length = good.agg(F.mode(F.size("embedding"), True)).first()[0]
-    return good.filter(F.size("embedding") == F.lit(length)).select(
+    good = vectors.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & whole & finite).select(
         F.col("vec_id").cast("long"), F.col("label").cast("string"),
         F.transform("embedding", lambda v: F.floor(v.cast("double") * SCALE)).alias("vec"), anchor.alias("anchor"))
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = materialize(good.repartition(parts, "vec_id"))
+    length = rows.agg(F.mode(F.size("vec"), True)).first()[0]
+    return rows.filter(F.size("vec") == F.lit(length))
 
 
 def rotation(n: int, seed: int = 7) -> np.ndarray:
@@ -255,8 +257,7 @@ def hard_negatives(vectors: DataFrame, anchor: Column) -> DataFrame:
     where they are.
     """
     spark = vectors.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = materialize(usable(vectors, F.coalesce(anchor, F.lit(False))).repartition(parts, "vec_id"))
+    rows = usable(vectors, F.coalesce(anchor, F.lit(False)))
     anchors = rows.filter("anchor").dropDuplicates(["vec_id"])
     blocks = -(-anchors.count() // ANCHORS)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1)))

@@ -46,6 +46,28 @@ def test_equals_full_comparison(spark, monkeypatch, length, anchors):
     assert sorted(map(tuple, got.collect())) == every_pair(rows)
 
 
+def test_vectors_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = made_up_vectors(60, 5, 1)
+    vectors = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA).mapInPandas(count, SCHEMA)
+    assert H.hard_negatives(vectors, F.col("vec_id") % 10 == 0).count() == len(every_pair(rows))
+    assert computed.value == len(rows)
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = made_up_vectors(60, 5, 1)
+    longer = [(i, [9.0] * 6, i % 3) for i in range(100, 130)]
+    vectors = spark.createDataFrame([(*r, "x", "y") for r in rows + longer], SCHEMA)
+    got = H.hard_negatives(vectors, F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, got.collect())) == every_pair(rows)
+
+
 def test_repeated_rows_are_further_candidates(spark):
     rows = made_up_vectors(120, 9, 4)
     rows += [rows[i] for i in (7, 8, 9, 20)] + [(i, rows[i][1], (rows[i][2] + 1) % 3) for i in (11, 12, 13)]
